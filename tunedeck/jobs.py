@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunedeck import schemas
 from tunedeck.operators import star
-from tunedeck.plans import activity, analytics, catalogue, graph, sessions, sketches
+from tunedeck.plans import activity, analytics, catalogue, graph, pipeline, sessions, sketches
+from tunedeck.plans.warehouse import Warehouse
 from tunedeck.sources.inputs import Inputs
 
 
@@ -291,3 +293,85 @@ def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_heavy_hitter_songs(_log(spark, folder))
+
+
+# Warehouse loads ----------------------------------------------------------------
+
+
+def load_event_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw log lines to stg_events by the positional key list; bad lines quarantined."""
+    wh = Warehouse.fresh(spark, "event-staging")
+    wh.create_table(schemas.STG_EVENTS)
+    pipeline.load_event_staging(wh, Inputs(spark, folder))
+    return wh.table(schemas.STG_EVENTS)
+
+
+def load_song_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw catalogue files to stg_songs by key name; bad files quarantined."""
+    wh = Warehouse.fresh(spark, "song-staging")
+    wh.create_table(schemas.STG_SONGS)
+    pipeline.load_song_staging(wh, Inputs(spark, folder))
+    return wh.table(schemas.STG_SONGS)
+
+
+def populate_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed inputs to staging, then the five star tables; counts of the five."""
+    wh = Warehouse.fresh(spark, "populate-star")
+    wh.reset()
+    pipeline.stage_typed_inputs(wh, Inputs(spark, folder))
+    pipeline.populate_star(wh)
+    return wh.row_counts(schemas.STAR_TABLES)
+
+
+def run_elt(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and typed inputs through staging into the star; counts of all seven tables."""
+    wh = Warehouse.fresh(spark, "run-elt")
+    wh.reset()
+    return pipeline.run_elt(wh, Inputs(spark, folder))
+
+
+def rerun_without_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """The end-to-end load run twice with no reset: every write appends."""
+    wh = Warehouse.fresh(spark, "rerun")
+    wh.reset()
+    inputs = Inputs(spark, folder)
+    pipeline.run_elt(wh, inputs)
+    return pipeline.run_elt(wh, inputs)
+
+
+def refresh_star(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Reset and reload, ``runs`` times in a row; the tables equal one run's."""
+    wh = Warehouse.fresh(spark, "refresh")
+    inputs = Inputs(spark, folder)
+    out = None
+    for _ in range(runs):
+        out = pipeline.Refresh(wh, inputs).run()
+    return out
+
+
+def restart_after_stop(spark: SparkSession, folder: str, stop_during: str = "songplay") -> DataFrame:
+    """A refresh that fails part-way through a write, then resumes with the same run id."""
+    wh = Warehouse.fresh(spark, "restart")
+    inputs = Inputs(spark, folder)
+    first = pipeline.Refresh(wh, inputs)
+    try:
+        first.run(stop_during=stop_during)
+    except Exception as stopped:  # the injected failure surfaces as a Spark job error
+        if stop_during not in str(stopped):
+            raise
+    return pipeline.Refresh(wh, inputs, run_id=first.run_id).run()
+
+
+def write_clustered_star(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+    """The star in the clustered layout, read back: counts of the five tables."""
+    wh = Warehouse.fresh(spark, "clustered", buckets=buckets, clustered=True)
+    wh.reset()
+    pipeline.stage_typed_inputs(wh, Inputs(spark, folder))
+    pipeline.populate_star(wh)
+    return wh.row_counts(schemas.STAR_TABLES)
+
+
+def incremental_load_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The split log loaded file date by file date; per-date counts of what each added."""
+    wh = Warehouse.fresh(spark, "daily")
+    return pipeline.DailyLoad(wh, Inputs(spark, folder)).run()

@@ -46,13 +46,15 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(src).alias(dst) for dst, src in mapping.items()])
 
 
-def assignment_cast(df: DataFrame, spec: TableSpec) -> DataFrame:
+def assignment_cast(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the table's columns in stored order, cast to their declared types.
 
     Casting is ANSI: an integer that overflows a smallint raises instead of
-    wrapping, as an insert into the declared type would.
+    wrapping, as an insert into the declared type would. ``keep`` carries extra
+    columns along after the table's columns.
     """
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    return df.select(*cols, *keep)
 
 
 def enforce_not_null(df: DataFrame, columns: Iterable[str], table: str) -> DataFrame:

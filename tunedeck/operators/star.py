@@ -26,13 +26,15 @@ from tunedeck.functions.text import user_number
 from tunedeck.operators.conform import assignment_cast, truncate_to_whole
 
 
-def stage_parsed_events(play_log: DataFrame, whole=schemas.WHOLE) -> DataFrame:
-    """Split log events to typed event staging rows (repeats kept, src_file dropped)."""
-    return assignment_cast(
-        play_log.withColumn("length", truncate_to_whole(F.col("length"), whole))
-        .withColumn("userid", user_number("userid")),
-        schemas.STG_EVENTS,
+def stage_parsed_events(play_log: DataFrame, whole=schemas.WHOLE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split log events to typed event staging rows (repeats kept, src_file dropped).
+
+    ``keep`` names extra input columns to carry along after the staging columns.
+    """
+    typed = play_log.withColumn("length", truncate_to_whole(F.col("length"), whole)).withColumn(
+        "userid", user_number("userid")
     )
+    return assignment_cast(typed, schemas.STG_EVENTS, keep=keep)
 
 
 def stage_song_catalog(song_catalog: DataFrame, whole=schemas.WHOLE) -> DataFrame:
@@ -89,14 +91,15 @@ def build_songplay(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
     )
 
 
-def user_rows(stg_events: DataFrame) -> DataFrame:
-    """User attributes of every play, before de-duplication."""
+def user_rows(stg_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """User attributes of every play, before de-duplication (plus ``keep`` columns)."""
     return plays(stg_events).select(
         F.col("userid").alias("user_id"),
         F.col("firstname").alias("first_name"),
         F.col("lastname").alias("last_name"),
         F.col("gender"),
         F.col("level"),
+        *keep,
     )
 
 

@@ -1,7 +1,7 @@
 """Table specifications for the warehouse: columns, keys, required columns, layout.
 
 Every table is a flat relation. Keys are declared, never enforced (they repeat in
-practice; see ``operators.quality.primary_key_audit``). Required columns are
+practice; see ``plans.analytics.primary_key_audit``). Required columns are
 guarded on write by ``operators.conform.enforce_not_null``.
 """
 
@@ -131,3 +131,14 @@ PLAY_LOG = _struct(
 
 # Page value that marks a song play. Compared exactly: 'nextsong' is not a play.
 PLAY_PAGE = "NextSong"
+
+# Quarantine for records a load sets aside instead of failing the whole load.
+BAD_LOG_LINES = TableSpec(
+    "bad_log_lines", _struct(("src_file", S), ("line_no", I), ("reason", S))
+)
+BAD_SONG_FILES = TableSpec("bad_song_files", _struct(("src_file", S), ("reason", S)))
+PLAYS_WITHOUT_USER = TableSpec(
+    "plays_without_user",
+    _struct(("session_id", L), ("ts", L), ("level", S), ("location", S), ("user_agent", S)),
+)
+QUARANTINE_TABLES: tuple[TableSpec, ...] = (BAD_LOG_LINES, BAD_SONG_FILES, PLAYS_WITHOUT_USER)
