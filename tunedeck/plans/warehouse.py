@@ -73,7 +73,7 @@ class Warehouse:
 
     def exists(self, spec: TableSpec | str) -> bool:
         t = spec if isinstance(spec, str) else spec.name
-        return self.spark.catalog.tableExists(t, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{t}`")
 
     # Schema management -------------------------------------------------------------
 

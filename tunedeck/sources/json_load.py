@@ -61,6 +61,21 @@ def _number_text(text: Column, key: str) -> Column:
     return F.regexp_extract(text, pattern, 1)
 
 
+def _key_text(text: Column, parsed: Column, key: str, dtype: T.DataType) -> Column:
+    """The value of ``key`` as text, numbers exactly as written in the record.
+
+    Integers come back from the parser digit for digit, so only decimal columns,
+    and text columns whose value is a bare number, look the number up in the
+    record's own text; CASE evaluation skips the lookup for every other value.
+    """
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return parsed
+    written = F.nullif(_number_text(text, key), F.lit(""))
+    if isinstance(dtype, T.DecimalType):
+        return F.when(parsed.isNotNull(), F.coalesce(written, parsed))
+    return F.when(parsed.rlike(r"^-?[0-9][0-9.eE+-]*$"), F.coalesce(written, parsed)).otherwise(parsed)
+
+
 def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, ok flag) for one column. '' is null in a numeric column."""
     if isinstance(dtype, T.StringType):
@@ -92,17 +107,11 @@ def _typed_columns(
     top = [k for k in keys if k is not None]
     schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(top)])
     t = F.col(text)
-    parsed = df.select(
-        "*",
-        F.from_json(t, schema).alias("_p"),
-        is_one_object(t).alias("_one"),
-        *[_number_text(t, k).alias(f"_n{i}") for i, k in enumerate(keys) if k is not None],
-    )
+    parsed = df.select("*", F.from_json(t, schema).alias("_p"), is_one_object(t).alias("_one"))
     cols, oks = [], []
     for i, (field, key, path) in enumerate(zip(spec.schema.fields, keys, paths)):
         if key is not None:
-            p = F.col("_p").getField(key)
-            value = F.when(p.isNull(), F.lit(None)).when(F.col(f"_n{i}") != "", F.col(f"_n{i}")).otherwise(p)
+            value = _key_text(t, F.col("_p").getField(key), key, field.dataType)
         else:
             value = F.get_json_object(t, path)
         typed, ok = _convert(value, field.dataType)
