@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunedeck import schemas
 from tunedeck.operators import star
-from tunedeck.plans import activity, analytics, catalogue, graph, pipeline, sessions, sketches
+from tunedeck.plans import (
+    activity,
+    analytics,
+    catalogue,
+    dimensions,
+    graph,
+    models,
+    pipeline,
+    sessions,
+    sketches,
+)
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.sources.inputs import Inputs
 
@@ -375,3 +385,39 @@ def incremental_load_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The split log loaded file date by file date; per-date counts of what each added."""
     wh = Warehouse.fresh(spark, "daily")
     return pipeline.DailyLoad(wh, Inputs(spark, folder)).run()
+
+
+# Slowly changing user dimensions ----------------------------------------------------
+
+
+def users_current_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-row-per-user current table, upserted file date by file date."""
+    return dimensions.users_current_level(Warehouse.fresh(spark, "users-current"), _log(spark, folder))
+
+
+def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Level validity intervals, merged file date by file date, then the whole log again."""
+    return dimensions.users_level_history(Warehouse.fresh(spark, "level-history"), _log(spark, folder))
+
+
+# Models ---------------------------------------------------------------------------
+
+
+def user_listening_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.user_listening_segments(_log(spark, folder))
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_prediction(_log(spark, folder))
+
+
+def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.upgrade_propensity(_log(spark, folder))
+
+
+def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.song_recommendations(_star(spark, folder)["songplay"])
+
+
+def daily_plays_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.daily_plays_forecast(_log(spark, folder))

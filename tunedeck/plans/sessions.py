@@ -77,11 +77,15 @@ def sessionize_by_gap(play_log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
 
 
-def level_changes(play_log: DataFrame) -> DataFrame:
-    """Rows whose level differs from the user's previous row (ts, then 'free' < 'paid')."""
-    rows = play_log.where(has_user("userid") & F.col("level").isNotNull()).select(
+def level_rows(play_log: DataFrame) -> DataFrame:
+    """(user_id, ts, level) of every logged-in row with a level, any page."""
+    return play_log.where(has_user("userid") & F.col("level").isNotNull()).select(
         user_number("userid").alias("user_id"), "ts", "level"
     )
+
+
+def level_changes_from(rows: DataFrame) -> DataFrame:
+    """Rows whose level differs from the user's previous row (ts, then 'free' < 'paid')."""
     prev = with_previous(rows, ["user_id"], ["ts", "level"], ["level"])
     return prev.where(
         F.col("prev_level").isNotNull() & (F.col("level") != F.col("prev_level"))
@@ -93,19 +97,20 @@ def level_changes(play_log: DataFrame) -> DataFrame:
     )
 
 
-def level_spells(play_log: DataFrame) -> DataFrame:
+def level_changes(play_log: DataFrame) -> DataFrame:
+    return level_changes_from(level_rows(play_log))
+
+
+def level_spells_from(rows: DataFrame) -> DataFrame:
     """Each user's spells of constant level as validity intervals.
 
     Spell starts are the user's first row and each level change; there are few
     per user, so ordering them per user is a small window.
     """
-    rows = play_log.where(has_user("userid") & F.col("level").isNotNull()).select(
-        user_number("userid").alias("user_id"), "ts", "level"
-    )
     first = rows.groupBy("user_id").agg(F.min(F.struct("ts", "level")).alias("_f")).select(
         "user_id", F.col("_f.level").alias("level"), F.col("_f.ts").alias("valid_from_ms")
     )
-    changes = level_changes(play_log).select(
+    changes = level_changes_from(rows).select(
         "user_id", F.col("to_level").alias("level"), F.col("changed_ms").alias("valid_from_ms")
     )
     starts = first.unionByName(changes)
@@ -120,6 +125,34 @@ def level_spells(play_log: DataFrame) -> DataFrame:
     )
 
 
+def level_spells(play_log: DataFrame) -> DataFrame:
+    return level_spells_from(level_rows(play_log))
+
+
+def latest_user_rows(play_log: DataFrame) -> DataFrame:
+    """Each user's latest attributes: greatest ts, ties to the greatest (level,
+    first name, last name, gender) with nulls lowest."""
+    rows = play_log.where(has_user("userid")).select(
+        user_number("userid").alias("user_id"),
+        F.struct(
+            F.col("ts").alias("last_seen_ms"),
+            "level",
+            F.col("firstname").alias("first_name"),
+            F.col("lastname").alias("last_name"),
+            "gender",
+        ).alias("_r"),
+    )
+    return latest_of(rows)
+
+
+def latest_of(rows: DataFrame) -> DataFrame:
+    """Reduce (user_id, _r) rows to the greatest _r per user (a mergeable max)."""
+    best = rows.groupBy("user_id").agg(F.max("_r").alias("_r"))
+    return best.select(
+        "user_id", "_r.first_name", "_r.last_name", "_r.gender", "_r.level", "_r.last_seen_ms"
+    )
+
+
 def _distinct_song_plays(play_log: DataFrame) -> DataFrame:
     event_cols = [c for c in PLAY_LOG_COLUMNS if c != "src_file"]
     return (
