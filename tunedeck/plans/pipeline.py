@@ -28,6 +28,7 @@ from tunedeck.functions.calendar import date_in_path
 from tunedeck.operators import star
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.schemas import TableSpec
+from tunedeck.session import ensure_checkpoint_dir
 from tunedeck.sources import json_load
 from tunedeck.sources.inputs import Inputs
 
@@ -63,7 +64,9 @@ def load_event_staging(wh: Warehouse, inputs: Inputs) -> DataFrame:
 
     Returns (good_lines, bad_lines) counted from what was parsed.
     """
-    parsed = parse_log_lines(inputs)
+    ensure_checkpoint_dir(wh.spark)
+    # Parse once: both writes read the checkpointed result.
+    parsed = parse_log_lines(inputs).checkpoint()
     wh.append(schemas.STG_EVENTS, json_load.good_rows(parsed, schemas.STG_EVENTS))
     wh.append(schemas.BAD_LOG_LINES, json_load.bad_rows(parsed, QUARANTINE_LINE_KEYS))
     return parsed.agg(
@@ -73,7 +76,8 @@ def load_event_staging(wh: Warehouse, inputs: Inputs) -> DataFrame:
 
 
 def load_song_staging(wh: Warehouse, inputs: Inputs) -> None:
-    parsed = parse_song_docs(inputs)
+    ensure_checkpoint_dir(wh.spark)
+    parsed = parse_song_docs(inputs).checkpoint()
     wh.append(schemas.STG_SONGS, json_load.good_rows(parsed, schemas.STG_SONGS))
     wh.append(schemas.BAD_SONG_FILES, json_load.bad_rows(parsed, QUARANTINE_FILE_KEYS))
 
@@ -103,18 +107,30 @@ def populate_star(wh: Warehouse) -> None:
     """Append songplay, users, song, artist and time, in that order.
 
     Every build reads the staging tables as stored; time reads the songplay
-    table as written. Plays without a user id are set aside, not loaded to users.
+    table as written. Plays without a user id, and catalogue records without a
+    song or artist id, are set aside rather than failing the whole load.
     """
     ev = wh.table(schemas.STG_EVENTS)
     so = wh.table(schemas.STG_SONGS)
     wh.append(schemas.SONGPLAY, star.build_songplay(ev, so))
     wh.append(schemas.USERS, star.build_users(ev))
     wh.append(schemas.PLAYS_WITHOUT_USER, _plays_without_user(ev))
-    wh.append(schemas.SONG, star.build_song(so))
-    wh.append(schemas.ARTIST, star.build_artist(so))
+    wh.append(schemas.SONG, star.build_song(_with_id(so, "song_id")))
+    wh.append(schemas.ARTIST, star.build_artist(_with_id(so, "artist_id")))
+    wh.append(schemas.SONGS_WITHOUT_ID, _songs_without_id(so))
     wh.append(schemas.TIME, star.build_time(wh.table(schemas.SONGPLAY)))
 
 
+def _with_id(stg_songs: DataFrame, key: str) -> DataFrame:
+    """Catalogue rows that carry the dimension's key; the rest are set aside."""
+    return stg_songs.where(F.col(key).isNotNull())
+
+
+def _songs_without_id(stg_songs: DataFrame) -> DataFrame:
+    """Catalogue records a raw file gave without a song or artist id."""
+    return stg_songs.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
+
+
 def _plays_without_user(ev: DataFrame) -> DataFrame:
     return star.users_without_id(ev).select(
         F.col("sessionid").alias("session_id"), "ts", "level", "location", F.col("useragent").alias("user_agent")
@@ -189,8 +205,9 @@ class Refresh:
             (schemas.SONGPLAY, lambda: star.build_songplay(ev(), so())),
             (schemas.USERS, lambda: star.build_users(ev())),
             (schemas.PLAYS_WITHOUT_USER, lambda: _plays_without_user(ev())),
-            (schemas.SONG, lambda: star.build_song(so())),
-            (schemas.ARTIST, lambda: star.build_artist(so())),
+            (schemas.SONG, lambda: star.build_song(_with_id(so(), "song_id"))),
+            (schemas.ARTIST, lambda: star.build_artist(_with_id(so(), "artist_id"))),
+            (schemas.SONGS_WITHOUT_ID, lambda: _songs_without_id(so())),
             (schemas.TIME, lambda: star.build_time(wh.table(schemas.SONGPLAY))),
         ]
 

@@ -141,4 +141,5 @@ PLAYS_WITHOUT_USER = TableSpec(
     "plays_without_user",
     _struct(("session_id", L), ("ts", L), ("level", S), ("location", S), ("user_agent", S)),
 )
-QUARANTINE_TABLES: tuple[TableSpec, ...] = (BAD_LOG_LINES, BAD_SONG_FILES, PLAYS_WITHOUT_USER)
+SONGS_WITHOUT_ID = TableSpec("songs_without_id", STG_SONGS.schema)
+QUARANTINE_TABLES: tuple[TableSpec, ...] = (BAD_LOG_LINES, BAD_SONG_FILES, PLAYS_WITHOUT_USER, SONGS_WITHOUT_ID)

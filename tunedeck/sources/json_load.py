@@ -101,13 +101,18 @@ def _typed_columns(
     """Add the typed staging columns for a JSON text column and ``_reason``, the
     reason the record is bad (null when good).
 
-    The work is split over three projections (parse, convert, judge) so that each
-    JSON text is parsed once and every generated method stays small.
+    The work is split over three steps (parse, convert, judge) so that each JSON
+    text is parsed once and every generated method stays small. The parse step
+    yields its struct through ``inline``, a generator: the optimizer cannot fold
+    the field reads back into the parse, which would otherwise turn each field
+    read into its own ``from_json`` over the whole text.
     """
     top = [k for k in keys if k is not None]
     schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(top)])
     t = F.col(text)
-    parsed = df.select("*", F.from_json(t, schema).alias("_p"), is_one_object(t).alias("_one"))
+    parsed = df.select(
+        "*", F.inline(F.array(F.struct(F.from_json(t, schema).alias("_p"), is_one_object(t).alias("_one"))))
+    )
     cols, oks = [], []
     for i, (field, key, path) in enumerate(zip(spec.schema.fields, keys, paths)):
         if key is not None:
@@ -117,7 +122,7 @@ def _typed_columns(
         typed, ok = _convert(value, field.dataType)
         cols.append(typed.alias(field.name))
         oks.append(ok.alias(f"_ok{i}"))
-    converted = parsed.select(*[c for c in df.columns], "_one", *cols, *oks)
+    converted = parsed.select(*df.columns, F.inline(F.array(F.struct(F.col("_one"), *cols, *oks))))
     reason = F.when(F.trim(F.coalesce(t, F.lit(""))) == "", F.lit("empty")).when(
         ~F.col("_one"), F.lit("not exactly one JSON object")
     )
@@ -126,6 +131,17 @@ def _typed_columns(
     return converted.withColumn("_reason", reason).drop("_one", *[f"_ok{i}" for i in range(len(keys))])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    Raw text parsing is CPU-bound and needs no co-location, so an input that
+    arrives in fewer partitions than the cluster has cores (a few large files)
+    is redistributed round-robin; a normally split input is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def parse_lines_by_paths(lines: DataFrame, spec: TableSpec, json_paths: Sequence[str]) -> DataFrame:
     """Parse (src_file, line_no, line) rows; adds the staging columns and ``_reason``.
 
@@ -134,7 +150,7 @@ def parse_lines_by_paths(lines: DataFrame, spec: TableSpec, json_paths: Sequence
     if len(json_paths) != len(spec.schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(spec.schema.fields)} columns of {spec.name}")
     keys = [path_to_key(p) for p in json_paths]
-    base = lines.select("src_file", "line_no", "line")
+    base = spread(lines.select("src_file", "line_no", "line"))
     return _typed_columns(base, "line", spec, keys, list(json_paths)).drop("line")
 
 
@@ -152,7 +168,9 @@ def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     parts = F.when(is_one_object(body), F.array(body)).otherwise(
         F.filter(F.split(body, "\n"), lambda p: F.trim(p) != "")
     )
-    exploded = docs.select("src_file", "body", F.explode_outer(parts).alias("_text"))
+    exploded = spread(docs.select("src_file", "body")).select(
+        "src_file", "body", F.explode_outer(parts).alias("_text")
+    )
     judged = _typed_columns(exploded, "_text", spec, keys, paths)
     verdict = F.max("_reason").over(Window.partitionBy("src_file", "body"))
     return judged.withColumn("_reason", F.coalesce(verdict, F.when(F.col("_text").isNull(), F.lit("empty")))).drop(
