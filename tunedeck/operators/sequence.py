@@ -36,6 +36,7 @@ def with_previous(
     cols: Sequence[str],
     chunk: Column | None = None,
     prefix: str = "prev_",
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each c in ``cols``: its value on the previous row of
     the row's group, in ``order`` (ascending), or null on a group's first row.
@@ -43,7 +44,12 @@ def with_previous(
     ``chunk`` must never decrease along ``order`` within a group (default: hour of
     ``order[0]`` as epoch ms). Ties in ``order`` are broken by ``cols`` so that the
     in-chunk order and the cross-chunk summary agree; fully identical rows are
-    interchangeable.
+    interchangeable. With ``keep_chunk`` the result keeps ``_chunk`` and stays
+    partitioned by (group, chunk), so a following per-chunk step needs no shuffle.
+
+    The chunk summary (last row per group and chunk) is aggregated from the input
+    rows with map-side combining; when only the first order column is carried it
+    is a plain hash ``max``.
     """
     chunk = hour_chunk(order[0]) if chunk is None else chunk
     sort_cols = list(dict.fromkeys([*order, *cols]))
@@ -52,45 +58,18 @@ def with_previous(
     inner = base.withColumn("_pos", F.row_number().over(w))
     for c in cols:
         inner = inner.withColumn(prefix + c, F.lag(c).over(w))
-
-    last = base.groupBy(*by, "_chunk").agg(F.max(F.struct(*sort_cols)).alias("_last"))
+    if list(cols) == [order[0]]:
+        last_value = F.struct(F.max(order[0]).alias(order[0]))
+    else:
+        last_value = F.max(F.struct(*sort_cols))
+    last = base.groupBy(*by, "_chunk").agg(last_value.alias("_last"))
     wc = Window.partitionBy(*by).orderBy("_chunk")
-    carried = last.select(
-        *by, "_chunk", F.lag("_last").over(wc).alias("_carry")
-    )
-    joined = inner.join(carried, _join_keys(by), "left")
-    out = joined
+    carried = last.select(*by, "_chunk", F.lag("_last").over(wc).alias("_carry"))
+    out = inner.join(carried, _join_keys(by), "left")
     for c in cols:
         out = out.withColumn(
             prefix + c,
             F.when(F.col("_pos") == 1, F.col(f"_carry.{c}")).otherwise(F.col(prefix + c)),
         )
-    return out.drop("_pos", "_carry", "_chunk")
-
-
-def with_running_sum(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str | Column],
-    value: str,
-    out: str,
-    chunk: Column | None = None,
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the group's rows up to and including
-    this one, in ``order``. Chunked like ``with_previous`` (pass ``chunk`` when
-    ``order[0]`` is not an epoch-ms column name); ``order`` must be a total order
-    up to identical rows."""
-    chunk = hour_chunk(order[0]) if chunk is None else chunk
-    base = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*by, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    inner = base.withColumn("_within", F.sum(value).over(w))
-    totals = base.groupBy(*by, "_chunk").agg(F.sum(value).alias("_total"))
-    wc = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_chunk", F.coalesce(F.sum("_total").over(wc), F.lit(0)).alias("_offset"))
-    return (
-        inner.join(offsets, _join_keys(by), "left")
-        .withColumn(out, F.col("_offset") + F.col("_within"))
-        .drop("_chunk", "_within", "_offset")
-    )
+    out = out.drop("_pos", "_carry")
+    return out if keep_chunk else out.drop("_chunk")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunedeck.functions.text import has_user, user_number
-from tunedeck.operators.sequence import with_previous, with_running_sum
+from tunedeck.operators.sequence import with_previous
 from tunedeck.operators.star import plays
 from tunedeck.schemas import PLAY_LOG_COLUMNS
 
@@ -47,34 +47,57 @@ def session_summary(play_log: DataFrame) -> DataFrame:
     )
 
 
-def assign_gap_sessions(rows: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """Number each user's rows into sessions split by gaps of more than ``gap_ms``.
+def gap_sessions(rows: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Per-user sessions split by gaps of more than ``gap_ms`` between rows.
 
-    Input needs ``user_id`` and ``ts``; adds ``session_no`` (1, 2, ... in time order).
+    Input has ``user_id``, ``ts`` and a boolean ``_play``. One sorted pass per
+    (user, hour) finds each row's previous row and marks session starts; rows are
+    then folded into segments (user, hour, session start within the hour, or none
+    when the hour continues an earlier session) on the same partitioning. A
+    user's segments, at most one per session plus one per active hour, are
+    stitched into sessions by carrying the last start forward, and sessions are
+    numbered in time order. No step holds more than one hour of one user's rows.
     """
-    prev = with_previous(rows, ["user_id"], ["ts"], ["ts"])
-    flagged = prev.withColumn(
-        "_start",
-        F.when(F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_ms), 1).otherwise(0),
-    ).withColumn("_not_start", -F.col("_start"))
-    numbered = with_running_sum(flagged, ["user_id"], ["ts", "_not_start"], "_start", "session_no")
-    return numbered.drop("prev_ts", "_start", "_not_start")
+    prev = with_previous(rows, ["user_id"], ["ts"], ["ts"], keep_chunk=True)
+    is_start = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_ms)
+    w = Window.partitionBy("user_id", "_chunk").orderBy("ts", F.desc("_start")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    marked = prev.withColumn("_start", is_start).withColumn(
+        "_seg", F.max(F.when(F.col("_start"), F.col("ts"))).over(w)
+    )
+    segments = marked.groupBy("user_id", "_chunk", "_seg").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count(F.lit(1)).alias("_events"),
+        F.count(F.when(F.col("_play"), 1)).alias("_plays"),
+    )
+    ws = Window.partitionBy("user_id").orderBy("_chunk", F.col("_seg").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    stitched = segments.withColumn("_session", F.last("_seg", ignorenulls=True).over(ws))
+    sessions_ = stitched.groupBy("user_id", "_session").agg(
+        F.min("_first").alias("start_ms"),
+        F.max("_last").alias("end_ms"),
+        F.sum("_events").cast("bigint").alias("events"),
+        F.sum("_plays").cast("bigint").alias("plays"),
+    )
+    numbered = Window.partitionBy("user_id").orderBy("start_ms")
+    return sessions_.select(
+        "user_id",
+        F.row_number().over(numbered).cast("int").alias("session_no"),
+        "start_ms",
+        "end_ms",
+        "events",
+        "plays",
+    )
 
 
 def sessionize_by_gap(play_log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     rows = play_log.where(has_user("userid")).select(
         user_number("userid").alias("user_id"), "ts", _is_play().alias("_play")
     )
-    return (
-        assign_gap_sessions(rows, gap_ms)
-        .groupBy("user_id", F.col("session_no").cast("int").alias("session_no"))
-        .agg(
-            F.min("ts").alias("start_ms"),
-            F.max("ts").alias("end_ms"),
-            F.count(F.lit(1)).alias("events"),
-            F.count(F.when(F.col("_play"), 1)).alias("plays"),
-        )
-    )
+    return gap_sessions(rows, gap_ms)
 
 
 def level_rows(play_log: DataFrame) -> DataFrame:
