@@ -4,6 +4,7 @@ Each value is DuckDB SQL over the input tables registered as views under their
 names; each key is the name of the function in ``tunedeck.jobs`` it restates.
 """
 
+from tunedeck import steps_sql as o
 from tunedeck.plans import activity_sql as a
 from tunedeck.plans import star_sql as s
 
@@ -58,4 +59,31 @@ REFERENCE_SQL = {
     "co_listened_song_pairs": a.CO_LISTENED_SONG_PAIRS_SQL,
     "catalogue_quality_report": a.CATALOGUE_QUALITY_REPORT_SQL,
     "artist_name_variants": a.ARTIST_NAME_VARIANTS_SQL,
+    "users_current_level": o.USERS_CURRENT_LEVEL_SQL,
+    "users_level_history": o.USERS_LEVEL_HISTORY_SQL,
+}
+
+# Single-operator jobs in ``tunedeck.steps``.
+STEP_SQL = {
+    "filter_plays": o.FILTER_PLAYS_SQL,
+    "project_rename": o.PROJECT_RENAME_SQL,
+    "derive_column": o.DERIVE_COLUMN_SQL,
+    "assignment_cast": o.ASSIGNMENT_CAST_SQL,
+    "enforce_not_null": o.ENFORCE_NOT_NULL_SQL,
+    "match_catalogue": o.MATCH_CATALOGUE_SQL,
+    "distinct_rows": o.DISTINCT_ROWS_SQL,
+    "integer_divide": o.INTEGER_DIVIDE_SQL,
+    "epoch_to_timestamp": o.EPOCH_TO_TIMESTAMP_SQL,
+    "concat_as_text": o.CONCAT_AS_TEXT_SQL,
+    "md5_key": o.MD5_KEY_SQL,
+    "extract_hour": o.EXTRACT_HOUR_SQL,
+    "extract_day": o.EXTRACT_DAY_SQL,
+    "extract_week": o.EXTRACT_WEEK_SQL,
+    "extract_month": o.EXTRACT_MONTH_SQL,
+    "extract_year": o.EXTRACT_YEAR_SQL,
+    "extract_weekday": o.EXTRACT_WEEKDAY_SQL,
+    "insert_select": o.INSERT_SELECT_SQL,
+    "write_by_key": o.WRITE_BY_KEY_SQL,
+    "write_sorted": o.WRITE_SORTED_SQL,
+    "replicate_dimension": o.REPLICATE_DIMENSION_SQL,
 }
