@@ -37,8 +37,12 @@ def test_pagerank_matches_power_iteration(spark, small, log):
         assert got[node] == pytest.approx(r[i], abs=1e-9)
 
 
-def test_components_match_union_find(spark, small, log):
-    got = {r["artist"]: (r["component"], r["component_size"]) for r in jobs.artist_listener_components(spark, small).collect()}
+@pytest.mark.parametrize("heavy_degree", [1000, 8, 3])
+def test_components_match_union_find(spark, small, log, heavy_degree):
+    from tunedeck.plans import graph
+
+    result = graph.artist_listener_components(log, heavy_degree=heavy_degree)
+    got = {r["artist"]: (r["component"], r["component_size"]) for r in result.collect()}
     plays = log.where("page = 'NextSong' AND artist IS NOT NULL")
     artists = {r["artist"] for r in plays.select("artist").distinct().collect()}
     listeners = {}
