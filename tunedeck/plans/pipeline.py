@@ -89,15 +89,36 @@ def stage_typed_inputs(wh: Warehouse, inputs: Inputs) -> None:
 
 
 def load_staging(wh: Warehouse, inputs: Inputs, raw: bool = True, typed: bool = True) -> None:
-    """Events, then songs, from the raw and/or the typed inputs."""
+    """Events, then songs, from the raw and/or the typed inputs.
+
+    Each staging table gets one append holding both sources, and each raw input
+    is parsed once (checkpointed) for its good rows and its quarantine.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    parsed_lines = parse_log_lines(inputs).checkpoint() if raw else None
+    parsed_docs = parse_song_docs(inputs).checkpoint() if raw else None
+    events, songs = [], []
     if typed:
-        wh.append(schemas.STG_EVENTS, star.stage_parsed_events(inputs.play_log))
+        events.append(star.stage_parsed_events(inputs.play_log))
+        songs.append(star.stage_song_catalog(inputs.song_catalog))
     if raw:
-        load_event_staging(wh, inputs)
-    if typed:
-        wh.append(schemas.STG_SONGS, star.stage_song_catalog(inputs.song_catalog))
+        events.append(json_load.good_rows(parsed_lines, schemas.STG_EVENTS))
+        songs.append(json_load.good_rows(parsed_docs, schemas.STG_SONGS))
+    if events:
+        wh.append(schemas.STG_EVENTS, _union(events))
     if raw:
-        load_song_staging(wh, inputs)
+        wh.append(schemas.BAD_LOG_LINES, json_load.bad_rows(parsed_lines, QUARANTINE_LINE_KEYS))
+    if songs:
+        wh.append(schemas.STG_SONGS, _union(songs))
+    if raw:
+        wh.append(schemas.BAD_SONG_FILES, json_load.bad_rows(parsed_docs, QUARANTINE_FILE_KEYS))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 # Star population -------------------------------------------------------------------
