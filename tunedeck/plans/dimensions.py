@@ -88,14 +88,14 @@ def merge_level_history(wh: Warehouse, rows: DataFrame) -> None:
     wh.overwrite(LEVEL_HISTORY, merged)
 
 
-def users_current_level(wh: Warehouse, play_log: DataFrame, days_per_merge: int = 7) -> DataFrame:
+def users_current_level(wh: Warehouse, play_log: DataFrame, days_per_merge: int = 14) -> DataFrame:
     dates = _file_dates(play_log)
     for i in range(0, len(dates), days_per_merge):
         upsert_current_level(wh, _for_dates(play_log, dates[i : i + days_per_merge]))
     return wh.table(USERS_CURRENT)
 
 
-def users_level_history(wh: Warehouse, play_log: DataFrame, days_per_merge: int = 7) -> DataFrame:
+def users_level_history(wh: Warehouse, play_log: DataFrame, days_per_merge: int = 14) -> DataFrame:
     """Merge the log file date by file date in date order, then the whole log again."""
     dates = _file_dates(play_log)
     for i in range(0, len(dates), days_per_merge):

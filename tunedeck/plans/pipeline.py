@@ -6,7 +6,7 @@ write cuts lineage: a lost executor recomputes at most the step it was running.
 
 Two write disciplines are offered:
 
-* ``run_elt`` appends everywhere and clears nothing, as the original job does, so
+* ``run_elt`` appends everywhere and clears nothing, as a plain bulk load does, so
   a second run without a reset compounds;
 * ``refresh`` resets the tables and writes each table once with an overwrite,
   recording every finished step in a journal table. A stopped refresh resumes
@@ -347,7 +347,7 @@ class DailyLoad:
         # The journal entry is written last: a date is loaded once it is recorded.
         wh.append(DAYS_TABLE, per_day)
 
-    def run(self, batch_days: int = 7) -> DataFrame:
+    def run(self, batch_days: int = 14) -> DataFrame:
         """Load every file date in date order, ``batch_days`` dates per pass."""
         self.prepare()
         dates = self.file_dates()

@@ -103,7 +103,7 @@ TIME = TableSpec(
     replicated=True,
 )
 
-# Creation and load order of the warehouse, as the reference job runs it.
+# Creation and load order of the warehouse tables.
 ALL_TABLES: tuple[TableSpec, ...] = (STG_EVENTS, STG_SONGS, SONGPLAY, USERS, SONG, ARTIST, TIME)
 STAR_TABLES: tuple[TableSpec, ...] = (SONGPLAY, USERS, SONG, ARTIST, TIME)
 BY_NAME = {t.name: t for t in ALL_TABLES}
