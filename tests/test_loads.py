@@ -137,3 +137,26 @@ def test_null_start_time_fails_the_write(spark, tmp_path_factory):
     _write_inputs(spark, folder, lines, SONG_DOCS)
     with pytest.raises(Exception, match="required column"):
         jobs.run_elt(spark, folder)
+
+
+def test_daylight_saving_gap_time_in_another_zone(spark, golden):
+    import hashlib
+
+    from tunedeck.operators import star
+    from tunedeck.plans import pipeline
+    from tunedeck.plans.warehouse import Warehouse
+    from tunedeck.sources.inputs import Inputs
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        wh = Warehouse.fresh(spark, "golden-zone")
+        wh.reset()
+        pipeline.run_elt(wh, Inputs(spark, golden))
+        fact = wh.table(schemas.SONGPLAY).where("session_id = 9").collect()
+        assert str(fact[0]["start_time"]) == "2018-03-11 02:30:00"
+        assert fact[0]["songplay_id"] == hashlib.md5(b"92018-03-11 02:30:00").hexdigest()
+        t = star.build_time(wh.table(schemas.SONGPLAY)).where("day = 11 AND month = '3'").collect()
+        assert [(r["hour"], r["week"], r["weekday"]) for r in t] == [(2, 10, "0")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
