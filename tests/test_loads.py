@@ -160,3 +160,23 @@ def test_daylight_saving_gap_time_in_another_zone(spark, golden):
         assert [(r["hour"], r["week"], r["weekday"]) for r in t] == [(2, 10, "0")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_null_session_fails_the_fact_write(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("nullsession"))
+    lines = ['{"page":"NextSong","userId":"1","ts":1541980799999,"song":"x","artist":"y","length":1}']
+    _write_inputs(spark, folder, lines, SONG_DOCS)
+    with pytest.raises(Exception, match="songplay.songplay_id"):
+        jobs.run_elt(spark, folder)
+
+
+def test_catalog_operations(spark, golden):
+    from tunedeck import steps
+
+    created = _counts(steps.create_table(spark, golden))
+    assert set(created) == {s.name for s in schemas.ALL_TABLES}
+    assert created["stg_songs"] == 0 and created["stg_events"] == 0
+    dropped = _counts(steps.drop_table(spark, golden))
+    assert "stg_events" not in dropped and dropped["songplay"] == 0
+    reset = _counts(steps.reset_warehouse(spark, golden))
+    assert set(reset) == {s.name for s in schemas.ALL_TABLES} and set(reset.values()) == {0}

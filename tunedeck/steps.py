@@ -183,3 +183,43 @@ def join_time(fact: DataFrame, time_dim: DataFrame, row_limit: int = BROADCAST_R
 def replicate_dimension(spark: SparkSession, folder: str) -> DataFrame:
     fact = star.build_songplay(_events(spark, folder), _songs(spark, folder))
     return join_time(fact, star.build_time(fact))
+
+
+def _catalog_counts(wh: Warehouse) -> DataFrame:
+    """(table_name, n_rows) for every table the warehouse's catalog holds."""
+    names = {t.name for t in wh.spark.catalog.listTables(wh.database)}
+    specs = [s for s in schemas.ALL_TABLES + schemas.QUARANTINE_TABLES if s.name in names]
+    return wh.row_counts(specs)
+
+
+def create_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the seven tables (again: creation is skipped for existing tables),
+    load the typed inputs into staging, and report the catalog's tables."""
+    wh = Warehouse.fresh(spark, "create")
+    for spec in schemas.ALL_TABLES:
+        wh.create_table(spec)
+    pipeline.stage_typed_inputs(wh, Inputs(spark, folder))
+    for spec in schemas.ALL_TABLES:
+        wh.create_table(spec)
+    return _catalog_counts(wh)
+
+
+def drop_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, drop the two staging tables with their rows, and report the
+    catalog's remaining tables."""
+    wh = Warehouse.fresh(spark, "drop")
+    wh.reset()
+    pipeline.run_elt(wh, Inputs(spark, folder), raw=False)
+    wh.drop_table(schemas.STG_EVENTS)
+    wh.drop_table(schemas.STG_SONGS)
+    return _catalog_counts(wh)
+
+
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, then drop and re-create all seven tables; every table is
+    present and empty afterwards."""
+    wh = Warehouse.fresh(spark, "reset")
+    wh.reset()
+    pipeline.run_elt(wh, Inputs(spark, folder), raw=False)
+    wh.reset()
+    return wh.row_counts()
