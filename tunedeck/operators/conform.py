@@ -26,21 +26,6 @@ def truncate_to_whole(c: Column, whole: T.DecimalType) -> Column:
     return c.cast("bigint").cast(whole)
 
 
-def text_to_whole(c: Column, whole: T.DecimalType) -> Column:
-    """Numeric JSON text to a whole-number decimal, truncating toward zero; '' -> null."""
-    exact = F.nullif(c, F.lit("")).cast(T.DecimalType(38, 18))
-    return truncate_to_whole(exact, whole)
-
-
-def text_to_integral(c: Column, dtype: T.DataType) -> Column:
-    """Integer JSON text ('39' or 39) to an integral type; '' -> null.
-
-    A fraction or an out-of-range value is an error under ANSI casting; loaders
-    test ``try_cast`` first so that such a record is set aside instead.
-    """
-    return F.nullif(c, F.lit("")).cast(dtype)
-
-
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Pick columns and give them target names: {target: source}."""
     return df.select([F.col(src).alias(dst) for dst, src in mapping.items()])

@@ -103,11 +103,6 @@ class Warehouse:
         for s in specs:
             self.create_table(s)
 
-    def catalog_state(self) -> DataFrame:
-        """The tables the catalog holds for this warehouse, as (table_name)."""
-        names = [t.name for t in self.spark.catalog.listTables(self.database)]
-        return self.spark.createDataFrame([(n,) for n in sorted(names)], "table_name string")
-
     # Data -------------------------------------------------------------------------
 
     def table(self, spec: TableSpec | str) -> DataFrame:
