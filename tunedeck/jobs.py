@@ -55,30 +55,37 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_parsed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Split log events as typed staging rows (lengths truncated, user ids numeric)."""
     return _staged(spark, folder)[0]
 
 
 def stage_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed catalogue records as staging rows (coordinates and durations truncated)."""
     return _staged(spark, folder)[1]
 
 
 def build_songplay(spark: SparkSession, folder: str) -> DataFrame:
+    """The song-play fact: one row per play and catalogue match."""
     return _star(spark, folder)["songplay"]
 
 
 def build_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The user dimension: distinct user attributes seen on plays."""
     return _star(spark, folder)["users"]
 
 
 def build_song(spark: SparkSession, folder: str) -> DataFrame:
+    """The song dimension: distinct song records of the whole catalogue."""
     return _star(spark, folder)["song"]
 
 
 def build_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """The artist dimension: distinct artist records, coordinates as whole-number text."""
     return _star(spark, folder)["artist"]
 
 
 def build_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension: calendar parts of every fact row's start time."""
     return _star(spark, folder)["time"]
 
 
@@ -86,26 +93,31 @@ def build_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_played_song(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
+    """Top k songs by fact rows, with titles."""
     t = _star(spark, folder)
     return analytics.most_played_song(t["songplay"], t["song"], k)
 
 
 def most_popular_artist(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
+    """Top k artists by fact rows, with names."""
     t = _star(spark, folder)
     return analytics.most_popular_artist(t["songplay"], t["artist"], k)
 
 
 def most_active_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Top k users by fact rows, matched or not, with names."""
     t = _star(spark, folder)
     return analytics.most_active_users(t["songplay"], t["users"], k)
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with user, song, artist and calendar attributes."""
     t = _star(spark, folder)
     return analytics.star_join(t["songplay"], t["users"], t["song"], t["artist"])
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared keys that repeat in the fact and dimensions."""
     t = _star(spark, folder)
     return analytics.primary_key_audit(
         {
@@ -118,33 +130,40 @@ def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the seven tables after one load of the typed inputs."""
     return analytics.table_row_counts(_star(spark, folder))
 
 
 def catalogue_match_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays matched, unmatched and multiply matched to the catalogue."""
     ev, so = _staged(spark, folder)
     return analytics.catalogue_match_report(ev, so)
 
 
 def song_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct listeners of every matched song."""
     return analytics.song_listeners(_star(spark, folder)["songplay"])
 
 
 def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays of catalogue songs by release decade."""
     t = _star(spark, folder)
     return analytics.plays_by_release_decade(t["songplay"], t["song"])
 
 
 def unmatched_songs_top(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Most played songs the catalogue does not match."""
     ev, so = _staged(spark, folder)
     return analytics.unmatched_songs_top(ev, so, k)
 
 
 def catalogue_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the catalogue's known defects."""
     return catalogue.catalogue_quality_report(Inputs(spark, folder).song_catalog)
 
 
 def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist ids listed under more than one name."""
     return catalogue.artist_name_variants(Inputs(spark, folder).song_catalog)
 
 
@@ -152,110 +171,137 @@ def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artist_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and songs per reported artist."""
     return activity.artist_reach(_log(spark, folder))
 
 
 def top_songs_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most played songs of each day."""
     return activity.top_songs_per_day(_log(spark, folder), k)
 
 
 def top_songs_by_location(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k most played songs of each listener location."""
     return activity.top_songs_by_location(_log(spark, folder), k)
 
 
 def trending_songs_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs whose plays grew most from one ISO week to the next."""
     return activity.trending_songs_week_over_week(_log(spark, folder))
 
 
 def plays_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners per state code of listener locations."""
     return activity.plays_by_state(_log(spark, folder))
 
 
 def user_agent_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and users per device platform."""
     return activity.user_agent_platforms(_log(spark, folder))
 
 
 def plays_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners by hour of day."""
     return activity.plays_by_hour_of_day(_log(spark, folder))
 
 
 def plays_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays by weekday (Sunday first) with their share."""
     return activity.plays_by_weekday(_log(spark, folder))
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Active and paying users and plays per day."""
     return activity.daily_active_users(_log(spark, folder))
 
 
 def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users and plays per ISO week."""
     return activity.weekly_active_users(_log(spark, folder))
 
 
 def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Active and paying users and plays per month."""
     return activity.monthly_active_users(_log(spark, folder))
 
 
 def paid_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's plays at the paid level."""
     return activity.paid_share_by_day(_log(spark, folder))
 
 
 def error_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's requests that returned 404."""
     return activity.error_rate_by_day(_log(spark, folder))
 
 
 def page_view_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and users by page and authentication state."""
     return activity.page_view_counts(_log(spark, folder))
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeat lines per log file."""
     return activity.duplicate_event_report(_log(spark, folder))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per log file that landed after their own day."""
     return activity.late_event_report(_log(spark, folder))
 
 
 def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged event once, with the file it first landed in."""
     return activity.dedupe_events(_log(spark, folder))
 
 
 def user_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's first and last activity, days, sessions and plays."""
     return activity.user_lifetime(_log(spark, folder))
 
 
 def listening_time_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and average reported listening time per user."""
     return activity.listening_time_per_user(_log(spark, folder))
 
 
 def plays_rollup_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays by day with month, year and grand totals (ROLLUP)."""
     return activity.plays_rollup_calendar(_log(spark, folder))
 
 
 def plays_cube_level_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners for all level/gender groupings (CUBE)."""
     return activity.plays_cube_level_gender(_log(spark, folder))
 
 
 def repeat_listens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most repeated song and its share of their plays."""
     return activity.repeat_listens(_log(spark, folder))
 
 
 def new_vs_returning_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISO week, first-time and returning users."""
     return activity.new_vs_returning_weekly(_log(spark, folder))
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of registration-month cohorts."""
     return activity.retention_cohorts(_log(spark, folder))
 
 
 def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who cancelled, with their level and activity before it."""
     return activity.churned_users(_log(spark, folder))
 
 
 def page_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users reaching visit, play, upgrade page and submitted upgrade."""
     return activity.page_funnel(_log(spark, folder))
 
 
 def sample_plays_by_level(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A Bernoulli sample of plays at the same rate in every level."""
     return activity.sample_plays_by_level(_log(spark, folder), fraction, seed)
 
 
@@ -263,30 +309,37 @@ def sample_plays_by_level(spark: SparkSession, folder: str, fraction: float = 0.
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per app session."""
     return sessions.session_summary(_log(spark, folder))
 
 
 def sessionize_by_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user sessions split by gaps of more than thirty minutes."""
     return sessions.sessionize_by_gap(_log(spark, folder))
 
 
 def level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upgrade or downgrade of a user's level."""
     return sessions.level_changes(_log(spark, folder))
 
 
 def next_song_transitions(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
+    """How often one song directly follows another within a session."""
     return sessions.next_song_transitions(_log(spark, folder), min_count)
 
 
 def co_listened_song_pairs(spark: SparkSession, folder: str, min_sessions: int = 5) -> DataFrame:
+    """Song pairs played in many common sessions."""
     return sessions.co_listened_song_pairs(_log(spark, folder), min_sessions)
 
 
 def song_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of songs in the next-song transition graph."""
     return graph.song_graph_rank(_log(spark, folder))
 
 
 def artist_listener_components(spark: SparkSession, folder: str, min_shared: int = 3) -> DataFrame:
+    """Communities of artists connected by shared listeners."""
     return graph.artist_listener_components(_log(spark, folder), min_shared)
 
 
@@ -294,14 +347,17 @@ def artist_listener_components(spark: SparkSession, folder: str, min_shared: int
 
 
 def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct listeners per artist (HyperLogLog++)."""
     return sketches.approx_artist_listeners(_log(spark, folder))
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of session duration."""
     return sessions.approx_session_length_quantiles(_log(spark, folder))
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs with at least one percent of all plays."""
     return sketches.approx_heavy_hitter_songs(_log(spark, folder))
 
 
@@ -404,20 +460,25 @@ def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_listening_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Users clustered into eight listening segments (k-means)."""
     return models.user_listening_segments(_log(spark, folder))
 
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user churn risk from a logistic regression."""
     return models.churn_prediction(_log(spark, folder))
 
 
 def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Free users' likelihood of submitting an upgrade."""
     return models.upgrade_propensity(_log(spark, folder))
 
 
 def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unplayed catalogue songs per user (implicit ALS)."""
     return models.song_recommendations(_star(spark, folder)["songplay"])
 
 
 def daily_plays_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily plays forecast for the fourteen days after the log."""
     return models.daily_plays_forecast(_log(spark, folder))

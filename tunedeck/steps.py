@@ -43,10 +43,12 @@ def coerce_on_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged events whose page is exactly NextSong."""
     return star.plays(_events(spark, folder))
 
 
 def project_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays projected to the user dimension's column names."""
     return conform.project_rename(
         star.plays(_events(spark, folder)),
         {"user_id": "userid", "first_name": "firstname", "last_name": "lastname", "gender": "gender", "level": "level"},
@@ -71,6 +73,7 @@ def enforce_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays left-joined to the catalogue on title, artist and whole length."""
     joined = star.match_catalogue(star.plays(_events(spark, folder)), _songs(spark, folder))
     return joined.select(
         "song", "artist", "length", F.col("_m_song_id").alias("song_id"), F.col("_m_artist_id").alias("artist_id")
@@ -83,14 +86,17 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integer_divide(spark: SparkSession, folder: str) -> DataFrame:
+    """Epoch milliseconds as whole seconds, rounded down."""
     return _events(spark, folder).select("ts", calendar.floor_seconds("ts").alias("seconds"))
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Epoch milliseconds as the zone-less start time."""
     return _events(spark, folder).select("ts", calendar.epoch_ms_to_start_time("ts").alias("start_time"))
 
 
 def concat_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Session id and start time joined as text."""
     p = _timed_plays(spark, folder)
     return p.select(
         "sessionid", "start_time", F.concat(F.col("sessionid").cast("string"), F.col("start_time").cast("string")).alias("text")
@@ -98,6 +104,7 @@ def concat_as_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def md5_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The MD5 song-play key of each play."""
     p = _timed_plays(spark, folder)
     return p.select("sessionid", "start_time", calendar.songplay_key("sessionid", "start_time").alias("songplay_id"))
 
@@ -108,26 +115,32 @@ def _part(spark: SparkSession, folder: str, fn, name: str) -> DataFrame:
 
 
 def extract_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour of each play's start time."""
     return _part(spark, folder, calendar.hour_of, "hour")
 
 
 def extract_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Day of month of each play's start time."""
     return _part(spark, folder, calendar.day_of_month, "day")
 
 
 def extract_week(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO week of each play's start time."""
     return _part(spark, folder, calendar.iso_week, "week")
 
 
 def extract_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Month of each play's start time."""
     return _part(spark, folder, calendar.month_of, "month")
 
 
 def extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year of each play's start time."""
     return _part(spark, folder, calendar.year_of, "year")
 
 
 def extract_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday (Sunday 0) of each play's start time."""
     return _part(spark, folder, calendar.weekday_from_sunday, "weekday")
 
 
@@ -181,6 +194,7 @@ def join_time(fact: DataFrame, time_dim: DataFrame, row_limit: int = BROADCAST_R
 
 
 def replicate_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with calendar columns from the time dimension."""
     fact = star.build_songplay(_events(spark, folder), _songs(spark, folder))
     return join_time(fact, star.build_time(fact))
 
