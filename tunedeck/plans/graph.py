@@ -20,22 +20,32 @@ from tunedeck.session import ensure_checkpoint_dir
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
-    check_every: int = 5,
+    tol: float = 1e-10,
+    max_iter: int = 300,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, w) with string ids.
 
     rank(s) = (1-d)/N + d * (sum_{u->s} rank(u) w(u,s)/out(u) + sum_{u dangling} rank(u)/N).
-    The dangling mass is gathered as one extra aggregate row and attached to every
-    node by an equi-join on a constant key against that single row.
+
+    Because dangling nodes spread their rank uniformly, like the teleport step,
+    the solution is the normalised fixed point of x = (1-d)/N + d * M x, which has
+    no dangling term: each iteration then reads the previous ranks once, so a
+    chain of lazy iterations stays linear in size. Every ``check_every``
+    iterations the ranks are checkpointed and the run stops once the L1 change
+    since the last checkpoint is below ``tol``; one scalar sum normalises the
+    result to 1.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    # Nodes and links are hash-partitioned the same way (node = src) and stored, so
+    # each iteration shuffles only the contributions it aggregates by destination.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))
         .distinct()
+        .repartition(parts, "node")
         .checkpoint()
     )
     n = nodes.count()
@@ -43,46 +53,33 @@ def pagerank(
     links = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src")
         .checkpoint()
     )
-    dangling = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti").checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    last = ranks
     for i in range(1, max_iter + 1):
         contrib = (
-            links.join(ranks.withColumnRenamed("node", "src"), "src")
+            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        mass = (
-            ranks.join(dangling, "node", "left_semi")
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dmass"))
-            .withColumn("_k", F.lit(1))
-        )
-        new = (
-            nodes.withColumn("_k", F.lit(1))
-            .join(F.broadcast(mass), "_k")
-            .join(contrib, "node", "left")
-            .select(
-                "node",
-                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dmass") / n)).alias(
-                    "rank"
-                ),
-            )
+        ranks = nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
+            ranks = ranks.checkpoint()
             delta = (
-                new.join(ranks.withColumnRenamed("rank", "old"), "node")
+                ranks.join(last.withColumnRenamed("rank", "old"), "node")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
                 .collect()[0]["d"]
             )
-            ranks = new
+            last = ranks
             if delta is not None and delta < tol:
                 break
-        else:
-            ranks = new
-    return ranks
+    total = ranks.agg(F.sum("rank").alias("t")).collect()[0]["t"]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def song_graph_rank(play_log: DataFrame) -> DataFrame:
