@@ -53,31 +53,24 @@ def local_session(app: str = "tunedeck", cores: int | str = "*", shuffle_partiti
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, for pandas UDFs.
+    """Make this package importable in Python workers, once per session.
 
-    On a cluster the package is installed on the executors (or passed with
-    ``--py-files``) and this does nothing. When the work folder is on the local
-    file system, as in a local session, the package is zipped there once per
-    session and added with ``addPyFile``.
+    Spark's file server hands the zipped sources to every executor, as it does
+    for ``--py-files``; the local zip is only what it is handed.
     """
     import os
-    import zipfile
+    import shutil
+    import tempfile
 
     flag = "spark.tunedeck.shipped"
-    if spark.conf.get(flag, "false") == "true":
+    if spark.conf.get(flag, "false") == spark.sparkContext.applicationId:
         return
-    root = ensure_checkpoint_dir(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, f"tunedeck-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(base, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set(flag, "true")
+    source = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(source):
+        folder = os.path.realpath(tempfile.mkdtemp(prefix="tunedeck-"))
+        skip = shutil.ignore_patterns("__pycache__")
+        shutil.copytree(source, os.path.join(folder, "sources", "tunedeck"), ignore=skip)
+        spark.sparkContext.addPyFile(
+            shutil.make_archive(os.path.join(folder, "tunedeck-sources"), "zip", os.path.join(folder, "sources"))
+        )
+    spark.conf.set(flag, spark.sparkContext.applicationId)
