@@ -43,7 +43,7 @@ class TreeCodec:
         for rank, token in self._bytes_of.items():
             self._length[rank] = len(token)
         plain = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._memo = WordMemo(lambda words: [plain.encode_ordinary(w) for w in words])
+        self._memo = WordMemo(lambda words: [plain.encode_ordinary(w) for w in words], self._length)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._node(text, 0, len(text)), "<u4")

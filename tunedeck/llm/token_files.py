@@ -51,7 +51,11 @@ def _memo(tokenizer_json: str) -> tuple[WordMemo, int]:
     def encode_many(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordMemo(encode_many), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    # A byte-level vocabulary writes each byte of a token as one character.
+    token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        token_bytes[i] = len(token)
+    return WordMemo(encode_many, token_bytes), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def _serialised(tokenizer_json: str, texts: list[str | None], end_id: int) -> list[bytes]:

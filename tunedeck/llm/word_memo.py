@@ -14,6 +14,8 @@ from itertools import chain
 import numpy as np
 
 _MARK = "\x1f"
+_TEXTS_AT_ONCE = 256
+_WORDS_AT_ONCE = 64
 _WORD = re.compile(r"\s*\S+|\s+\Z")
 # Characters that Python counts as white space and tokenisers do not.
 _UNSURE = re.compile("[\x1c-\x1f]")
@@ -22,12 +24,19 @@ _UNSURE = re.compile("[\x1c-\x1f]")
 class WordMemo:
     """Turns texts into little-endian unsigned 32-bit ids, packed as bytes.
 
-    ``encode_many`` maps a list of strings to a list of id lists. At most
+    ``encode_many`` maps a list of strings to a list of id lists, and
+    ``token_bytes[id]`` is the number of bytes that a token stands for. At most
     ``limit`` words are remembered; the memo then starts afresh.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 600_000):
+    def __init__(
+        self,
+        encode_many: Callable[[list[str]], Sequence[Sequence[int]]],
+        token_bytes: np.ndarray,
+        limit: int = 1_000_000,
+    ):
         self._encode_many = encode_many
+        self._token_bytes = token_bytes
         self._limit = limit
         self._memo: dict[str, bytes] = {}
 
@@ -42,17 +51,38 @@ class WordMemo:
         return parts
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
+        done: list[bytes] = []
+        for i in range(0, len(texts), _TEXTS_AT_ONCE):
+            done += self._encode(texts[i : i + _TEXTS_AT_ONCE])
+        return done
+
+    def _encode(self, texts: Sequence[str]) -> list[bytes]:
         split = [self.words(t) for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._memo))
+        new = set(chain.from_iterable(split)).difference(self._memo)
+        if len(self._memo) + len(new) > self._limit:
+            self._memo = {}
+            new = set(chain.from_iterable(split))
         if new:
-            if len(self._memo) + len(new) > self._limit:
-                self._memo = {}
-                new = list(set(chain.from_iterable(split)))
-            ids = self._encode_many(new)
-            self._memo.update(zip(new, [np.asarray(i, "<u4").tobytes() for i in ids]))
+            self._learn(new)
         find = self._memo.__getitem__
         return [b"".join(map(find, words)) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encodes new words: those that can stand side by side in groups, others alone."""
+        joined = [w for w in new if w and w[0] in " \n" and not w[-1].isspace() and not _UNSURE.search(w)]
+        alone = list(new.difference(joined))
+        for word, ids in zip(alone, self._encode_many(alone)):
+            self._memo[word] = np.asarray(ids, "<u4").tobytes()
+        groups = [joined[i : i + _WORDS_AT_ONCE] for i in range(0, len(joined), _WORDS_AT_ONCE)]
+        for words, ids in zip(groups, self._encode_many(["".join(g) for g in groups])):
+            flat = np.asarray(ids, "<u4")
+            word_ends = np.cumsum([len(w.encode()) for w in words])
+            ends = (np.searchsorted(np.cumsum(self._token_bytes[flat]), word_ends) + 1) * 4
+            data, start = flat.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                self._memo[word] = data[start:end]
+                start = end
+
 
 def _has_odd_space(text: str, _search=re.compile(r"[^\S \n]").search) -> bool:
     """Whether the text holds white space besides spaces and newlines."""
