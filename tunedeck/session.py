@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "_tunedeck_work"
 
@@ -36,6 +36,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df``, written once to the work folder and read back.
+
+    Later reads do not compute it again, and Spark knows its true size when it
+    chooses how to join it.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "tunedeck", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A session for local runs and tests, with adaptive execution on and no UI."""
     return (
