@@ -72,7 +72,8 @@ def _train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample_
     """
     import zstandard
 
-    sample = docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).collect()
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    sample = docs.where(F.length("text") > 0).join(F.broadcast(chosen), "doc_id", "left_semi").select("text").collect()
     arrays = _serialised(tokenizer_json, [r.text for r in sample], end_id)
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, arrays)) // 8), arrays).as_bytes()
