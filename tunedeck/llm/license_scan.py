@@ -48,8 +48,10 @@ def own_licenses(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_C
     their rarity among all sentences of all files.
     """
     spark = files.sparkSession
+    # Generated columns are computed once; plain ones would be repeated in every expression that uses them.
+    once = lambda column: F.explode(F.array(column))
     sentence = F.explode(F.split(F.col("text"), r"\n+|(?<=[.!?;])\s+"))
-    sentences = files.select("path", sentence.alias("sentence")).select("path", _terms(F.col("sentence")).alias("terms"))
+    sentences = files.select("path", sentence.alias("sentence")).select("path", once(_terms(F.col("sentence"))).alias("terms"))
     wanted = notices.where("license is not null and text is not null").select("license", "text").distinct()
     held = wanted.withColumn("term", F.explode(_terms(F.col("text"))))
     vocabulary = [r.term for r in held.select("term").distinct().collect()]  # the notices' words, not the corpus's
@@ -63,9 +65,10 @@ def own_licenses(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_C
     weight_of = F.create_map(*[x for t in vocabulary for x in (F.lit(t), rarity(seen.get(t, 0)))]) if vocabulary else F.lit(None).cast("map<string,double>")
 
     # By the Cauchy-Schwarz inequality no notice is closer than the share of known terms in the sentence.
-    squares = F.aggregate(known, F.lit(0.0), lambda s, t: s + F.pow(weight_of[t], 2))
-    norm = squares + (F.size("terms") - F.size(known)) * F.pow(rarity(0), 2)
-    near = sentences.withColumn("known", known).where(F.size("known") > 0).select("path", "known", squares.alias("share"), norm.alias("norm"))
+    squares = F.aggregate("known", F.lit(0.0), lambda s, t: s + F.pow(weight_of[t], 2))
+    norm = F.col("share") + (F.size("terms") - F.size("known")) * F.pow(rarity(0), 2)
+    matched = sentences.select("path", "terms", once(known).alias("known")).where(F.size("known") > 0)
+    near = matched.select("path", "terms", "known", once(squares).alias("share")).select("path", "known", "share", norm.alias("norm"))
     near = near.where(F.col("share") >= min_cosine**2 * F.col("norm"))
 
     weighed = held.join(F.broadcast(weights), "term")  # one row per word of the notices
