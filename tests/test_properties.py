@@ -178,3 +178,41 @@ def test_models_produce_scores(spark, medium):
 
 def test_broadcast_time_join_keeps_fact_rows(spark, small):
     assert steps.replicate_dimension(spark, small).count() == jobs.build_songplay(spark, small).count()
+
+
+def test_a_long_chain_is_one_component(spark):
+    from tunedeck.plans.graph import connected_components
+
+    names = [f"artist {i * 37 % 150:03d}" for i in range(150)]
+    nodes = spark.createDataFrame([(n,) for n in [*names, "alone"]], "node string")
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
+    got = {r.node: r.label for r in connected_components(nodes, edges).collect()}
+    assert got == {**dict.fromkeys(names, "artist 000"), "alone": "alone"}
+
+
+def test_the_sample_does_not_depend_on_file_splits(spark, medium):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        whole = sorted(map(str, jobs.sample_plays_by_level(spark, medium).collect()))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+        split = sorted(map(str, jobs.sample_plays_by_level(spark, medium).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert whole and whole == split
+
+
+def test_json_texts_of_one_and_of_several_objects(spark):
+    from tunedeck import schemas
+    from tunedeck.sources.json_load import good_rows, is_one_object, parse_documents_by_name
+
+    # Made-up bodies, some deliberately broken.
+    one = ['{"a":1}', ' {"a":{"b":[1,2]}} ', '{"a":"}{"}']
+    other = ['{"a":1}] junk', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":', "", "[1]", '{"a":1},{"a":2}', '"x"']
+    rows = spark.createDataFrame([(t,) for t in one + other], "t string").select("t", is_one_object(F.col("t")).alias("ok")).collect()
+    assert [r.t for r in rows if r.ok] == one
+
+    song = '{"song_id":"%s","extra":{"duration":5.5},"duration":7.5}'
+    bodies = [song % "S1" + song % "S2", song % "S3" + " \n" + song % "S4", song % "S5" + "x"]
+    docs = spark.createDataFrame([(f"f{i}", b) for i, b in enumerate(bodies)], "src_file string, body string")
+    got = good_rows(parse_documents_by_name(docs, schemas.STG_SONGS), schemas.STG_SONGS).collect()
+    assert sorted((r.song_id, int(r.duration)) for r in got) == [("S1", 7), ("S2", 7), ("S3", 7), ("S4", 7)]

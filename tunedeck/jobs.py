@@ -372,6 +372,16 @@ def load_event_staging(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(schemas.STG_EVENTS)
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines and catalogue files that a raw load sets aside, per source file and reason."""
+    wh, inputs = Warehouse.fresh(spark, "quarantine"), Inputs(spark, folder)
+    for spec in (schemas.STG_EVENTS, schemas.STG_SONGS, *schemas.QUARANTINE_TABLES):
+        wh.create_table(spec)
+    pipeline.load_event_staging(wh, inputs)
+    pipeline.load_song_staging(wh, inputs)
+    return pipeline.quarantine_counts(wh, inputs)
+
+
 def load_song_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Raw catalogue files to stg_songs by key name; bad files quarantined."""
     wh = Warehouse.fresh(spark, "song-staging")
@@ -423,8 +433,10 @@ def restart_after_stop(spark: SparkSession, folder: str, stop_during: str = "son
     try:
         first.run(stop_during=stop_during)
     except Exception as stopped:  # the injected failure surfaces as a Spark job error
-        if stop_during not in str(stopped):
+        if f"stopped during {stop_during}" not in str(stopped):
             raise
+    else:
+        raise RuntimeError(f"the refresh was not stopped during {stop_during}")
     return pipeline.Refresh(wh, inputs, run_id=first.run_id).run()
 
 

@@ -474,7 +474,10 @@ def sample_plays_by_level(play_log: DataFrame, fraction: float = 0.01, seed: int
     """Bernoulli sample of plays: each play kept independently with ``fraction``.
 
     Keeping each row with the same probability samples every level (null
-    included) at that rate separately; the draw depends only on the seed and the
-    input's partitioning, so the same input and seed give the same rows.
+    included) at that rate separately. The draw hashes the seed with the row's
+    place in its input file, so it does not depend on how the files are split
+    among tasks; ``play_log`` must be read from Parquet files.
     """
-    return plays(play_log).where(F.rand(seed) < F.lit(fraction)).select(*PLAY_LOG_COLUMNS)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    drawn = F.pmod(place, F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return play_log.where((F.col("page") == "NextSong") & (drawn < fraction)).select(*PLAY_LOG_COLUMNS)

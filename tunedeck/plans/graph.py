@@ -8,10 +8,13 @@ few iterations and the plan never grows without bound.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunedeck.functions.text import has_user
+from tunedeck.operators.components import component_labels
 from tunedeck.operators.star import plays
 from tunedeck.plans.sessions import song_transitions
 from tunedeck.session import ensure_checkpoint_dir
@@ -21,7 +24,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, w) with string ids.
@@ -59,7 +61,7 @@ def pagerank(
     base = (1.0 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     last = ranks
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         contrib = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -68,7 +70,7 @@ def pagerank(
         ranks = nodes.join(contrib, "node", "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             ranks = ranks.checkpoint()
             delta = (
                 ranks.join(last.withColumnRenamed("rank", "old"), "node")
@@ -76,7 +78,7 @@ def pagerank(
                 .collect()[0]["d"]
             )
             last = ranks
-            if delta is not None and delta < tol:
+            if delta is None or delta < tol:
                 break
     total = ranks.agg(F.sum("rank").alias("t")).collect()[0]["t"]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
@@ -102,36 +104,13 @@ def song_graph_rank(play_log: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id reachable from it.
 
-    ``nodes`` has ``node``; ``edges`` has (a, b), taken as undirected. Minimum-label
-    propagation; each round is checkpointed, and it stops when no label changes.
+    ``nodes`` has ``node``; ``edges`` has (a, b), taken as undirected.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        new = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    labels = component_labels(edges.select("a", "b"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def _triples(arr: str):

@@ -82,6 +82,30 @@ def load_song_staging(wh: Warehouse, inputs: Inputs) -> None:
     wh.append(schemas.BAD_SONG_FILES, json_load.bad_rows(parsed, QUARANTINE_FILE_KEYS))
 
 
+def quarantine_counts(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Bad lines per log file and bad catalogue files, by reason: empty, not_json or bad_value."""
+    reason = (
+        F.when(F.col("reason") == "empty", "empty").when(F.startswith("reason", F.lit("bad value")), "bad_value").otherwise("not_json")
+    )
+    lines = wh.table(schemas.BAD_LOG_LINES).groupBy("src_file", reason.alias("reason"))
+    lines = lines.agg(F.count("*").alias("bad"), F.min("line_no").alias("first_line_no"))
+    totals = inputs.log_lines.groupBy("src_file").agg(F.count("*").alias("total"))
+    files = wh.table(schemas.BAD_SONG_FILES).select("src_file", reason.alias("reason")).distinct()
+    one = F.lit(1).cast("bigint")
+    columns = ("table_name", "src_file", "reason", "bad", "first_line_no", "total")
+    return (
+        lines.join(totals, "src_file")
+        .withColumn("table_name", F.lit("stg_events"))
+        .select(*columns)
+        .unionByName(
+            files.select(
+                F.lit("stg_songs").alias("table_name"), "src_file", "reason", one.alias("bad"),
+                F.lit(None).cast("int").alias("first_line_no"), one.alias("total"),
+            )
+        )
+    )
+
+
 def stage_typed_inputs(wh: Warehouse, inputs: Inputs) -> None:
     """Append the already split log and the typed catalogue to staging."""
     wh.append(schemas.STG_EVENTS, star.stage_parsed_events(inputs.play_log))
@@ -251,13 +275,11 @@ class Refresh:
 
 
 def _fail_part_way(df: DataFrame, step: str) -> DataFrame:
-    """Make the write of ``df`` fail in one task after others have written."""
-    tagged = df.withColumn("_pid", F.spark_partition_id())
-    last = df.rdd.getNumPartitions() - 1
-    return tagged.withColumn(
-        "_pid",
-        F.when(F.col("_pid") == last, F.raise_error(F.lit(f"stopped during {step}"))).otherwise(F.col("_pid")),
-    ).drop("_pid")
+    """Make every task that writes ``df`` fail at its second row."""
+    second = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 1
+    first, *others = df.columns
+    broken = F.when(second, F.raise_error(F.lit(f"stopped during {step}"))).otherwise(F.col(first))
+    return df.select(broken.cast(df.schema[first].dataType).alias(first), *others)
 
 
 # Incremental load by file date ---------------------------------------------------------

@@ -42,14 +42,14 @@ def path_to_key(json_path: str) -> str | None:
 def is_one_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (surrounding blanks allowed).
 
-    Wrapping the text in brackets and parsing it as a JSON array rejects cut-off
-    text, trailing garbage and two concatenated objects; the array must then hold
-    one element that is itself an object.
+    The text is parsed as the first element of a JSON array whose second element
+    marks its end. Cut-off text, trailing text and two joined objects all keep
+    the marker from being the second element.
     """
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()))
-    return F.coalesce(
-        (F.size(arr) == 1) & F.startswith(F.ltrim(arr.getItem(0)), F.lit("{")), F.lit(False)
-    )
+    end = "tunedeck-end"
+    arr = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')), T.ArrayType(T.StringType()))
+    whole = (F.size(arr) == 2) & (F.get(arr, F.lit(1)) == end) & F.startswith(F.ltrim(text), F.lit("{"))
+    return F.coalesce(whole, F.lit(False))
 
 
 def _number_text(text: Column, key: str) -> Column:
@@ -70,7 +70,9 @@ def _key_text(text: Column, parsed: Column, key: str, dtype: T.DataType) -> Colu
     """
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         return parsed
-    written = F.nullif(_number_text(text, key), F.lit(""))
+    found = _number_text(text, key)
+    # The text's first number for the key may belong to a nested object.
+    written = F.when(found.try_cast("double") == parsed.try_cast("double"), found)
     if isinstance(dtype, T.DecimalType):
         return F.when(parsed.isNotNull(), F.coalesce(written, parsed))
     return F.when(parsed.rlike(r"^-?[0-9][0-9.eE+-]*$"), F.coalesce(written, parsed)).otherwise(parsed)
@@ -157,7 +159,7 @@ def parse_lines_by_paths(lines: DataFrame, spec: TableSpec, json_paths: Sequence
 def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse (src_file, body) rows into one row per JSON object of each body.
 
-    A body is one object, or several objects one per line. If any part is bad the
+    A body is one object, or several with or without white space between. If any part is bad the
     whole body is bad and loads nothing. Parts are judged row by row; a body's
     verdict is the first bad part's reason over the window of its parts, keyed by
     (src_file, body) so a file listed twice still loads twice.
@@ -166,7 +168,7 @@ def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     paths = [f"$['{k}']" for k in keys]
     body = F.coalesce(F.col("body"), F.lit(""))
     parts = F.when(is_one_object(body), F.array(body)).otherwise(
-        F.filter(F.split(body, "\n"), lambda p: F.trim(p) != "")
+        F.filter(F.split(body, r"(?<=\})\s*(?=\{)|^\s+$"), lambda p: F.trim(p) != "")
     )
     exploded = spread(docs.select("src_file", "body")).select(
         "src_file", "body", F.explode_outer(parts).alias("_text")
