@@ -87,9 +87,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     ensure_checkpoint_dir(spark)
     chosen = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    examples = examples.repartition(min(parts, 16), F.xxhash64("text")).checkpoint()
+    examples = examples.repartition(min(parts, 16), "doc_id").select("text", "toxic").checkpoint()
     totals = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
