@@ -56,9 +56,11 @@ def own_licenses(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_C
     held = wanted.withColumn("term", F.explode(_terms(F.col("text"))))
     vocabulary = [r.term for r in held.select("term").distinct().collect()]  # the notices' words, not the corpus's
     known = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)).cast("array<string>"))
+    # Texts are split once: weighing and matching both read what is stored here.
+    sentences = stored(sentences.select("path", F.size("terms").alias("n_terms"), known.alias("known")), "sentences")
 
-    seen = {r.term: r.n for r in sentences.select(F.explode(known).alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    total = sentences.agg(F.count("*")).first()[0]
+    seen = {r.term: r.n for r in sentences.select(F.explode("known").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
+    total = sentences.count()
     rarity = lambda n: F.log(F.lit((1.0 + total) / (1.0 + n))) + 1
     weights = spark.createDataFrame([(t, seen.get(t, 0)) for t in vocabulary], "term string, n long")
     weights = weights.select("term", (F.log((1.0 + total) / (1.0 + F.col("n"))) + 1).alias("weight"))
@@ -66,9 +68,9 @@ def own_licenses(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_C
 
     # By the Cauchy-Schwarz inequality no notice is closer than the share of known terms in the sentence.
     squares = F.aggregate("known", F.lit(0.0), lambda s, t: s + F.pow(weight_of[t], 2))
-    norm = F.col("share") + (F.size("terms") - F.size("known")) * F.pow(rarity(0), 2)
-    matched = sentences.select("path", "terms", once(known).alias("known")).where(F.size("known") > 0)
-    near = matched.select("path", "terms", "known", once(squares).alias("share")).select("path", "known", "share", norm.alias("norm"))
+    norm = F.col("share") + (F.col("n_terms") - F.size("known")) * F.pow(rarity(0), 2)
+    matched = sentences.where(F.size("known") > 0)
+    near = matched.select("path", "n_terms", "known", once(squares).alias("share")).select("path", "known", "share", norm.alias("norm"))
     near = near.where(F.col("share") >= min_cosine**2 * F.col("norm"))
 
     weighed = held.join(F.broadcast(weights), "term")  # one row per word of the notices
