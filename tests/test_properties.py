@@ -37,11 +37,11 @@ def test_pagerank_matches_power_iteration(spark, small, log):
         assert got[node] == pytest.approx(r[i], abs=1e-9)
 
 
-@pytest.mark.parametrize("heavy_degree", [1000, 8, 3])
-def test_components_match_union_find(spark, small, log, heavy_degree):
+@pytest.mark.parametrize("hubs, min_shared", [(64, 3), (1, 3), (2, 5)])
+def test_components_match_union_find(spark, small, log, hubs, min_shared):
     from tunedeck.plans import graph
 
-    result = graph.artist_listener_components(log, heavy_degree=heavy_degree)
+    result = graph.artist_listener_components(log, min_shared=min_shared, hubs=hubs)
     got = {r["artist"]: (r["component"], r["component_size"]) for r in result.collect()}
     plays = log.where("page = 'NextSong' AND artist IS NOT NULL")
     artists = {r["artist"] for r in plays.select("artist").distinct().collect()}
@@ -59,7 +59,7 @@ def test_components_match_union_find(spark, small, log, heavy_degree):
     names = sorted(listeners)
     for i, a in enumerate(names):
         for b in names[i + 1:]:
-            if len(listeners[a] & listeners[b]) >= 3:
+            if len(listeners[a] & listeners[b]) >= min_shared:
                 parent[find(a)] = find(b)
     groups = {}
     for a in artists:

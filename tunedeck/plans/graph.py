@@ -17,7 +17,7 @@ from tunedeck.functions.text import has_user
 from tunedeck.operators.components import component_labels
 from tunedeck.operators.star import plays
 from tunedeck.plans.sessions import song_transitions
-from tunedeck.session import ensure_checkpoint_dir
+from tunedeck.session import ensure_checkpoint_dir, stored
 
 
 def pagerank(
@@ -113,84 +113,40 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
-def _triples(arr: str):
-    """Every 3-element combination of an array column (in array order)."""
-    h = F.col(arr)
-    n = F.size(h)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 3),
-            lambda i: F.flatten(
-                F.transform(
-                    F.sequence(i + 1, n - 2),
-                    lambda j: F.transform(F.sequence(j + 1, n - 1), lambda k: F.array(h[i], h[j], h[k])),
-                )
-            ),
-        )
-    )
-
+def artist_links(play_log: DataFrame, min_shared: int = 3, hubs: int = 64) -> DataFrame:
+    """Artist pairs (a, b) with at least ``min_shared`` common listeners, enough of
+    them to connect what all such pairs connect.
 
-def artist_links(play_log: DataFrame, min_shared: int = 3, heavy_degree: int = 1000) -> DataFrame:
-    """Artist pairs (a, b) with at least ``min_shared`` common listeners, as edges
-    sufficient for connectivity, without pairing the artists of a heavy listener.
-
-    Listeners with at most ``heavy_degree`` artists are light: each emits the
-    pairs of its artists (bounded by heavy_degree squared). Heavy listeners emit
-    no pairs; each artist instead carries the sorted set of its heavy listeners.
-    A pair met through light listeners adds its heavy overlap by set
-    intersection. A pair linked through heavy listeners alone shares at least
-    ``min_shared`` of them, so for every such combination of heavy listeners the
-    artists holding it form a clique, represented by star edges to its least
-    artist. Artists with fewer than ``min_shared`` listeners cannot link and are
-    pruned first.
+    The ``hubs`` most heard artists are compared with every artist first. Most
+    artists end up in one component that way, and pairs inside it can change
+    nothing, so only pairs with an artist outside it are counted after that.
+    The number of hubs changes the work, never the components.
     """
-    if min_shared != 3:
-        raise ValueError("heavy-listener combinations are enumerated as triples; min_shared must be 3")
     p = plays(play_log).where(F.col("artist").isNotNull() & has_user("userid"))
-    listened = p.select("userid", "artist").distinct()
-    reach = listened.groupBy("artist").agg(F.count(F.lit(1)).alias("_n"))
-    linked = listened.join(reach.where(F.col("_n") >= min_shared).select("artist"), "artist", "left_semi")
-    degree = linked.groupBy("userid").agg(F.count(F.lit(1)).alias("_d"))
-    heavy_users = degree.where(F.col("_d") > heavy_degree).select("userid")
-    light = linked.join(heavy_users, "userid", "left_anti")
-    heavy = linked.join(heavy_users, "userid", "left_semi")
-    hsets = heavy.groupBy("artist").agg(F.array_sort(F.collect_list("userid")).alias("_h"))
-
-    a = light.select("userid", F.col("artist").alias("a"))
-    b = light.select("userid", F.col("artist").alias("b"))
-    light_pairs = (
-        a.join(b, "userid").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_lc"))
-    )
-    ha = hsets.select(F.col("artist").alias("a"), F.col("_h").alias("_ha"))
-    hb = hsets.select(F.col("artist").alias("b"), F.col("_h").alias("_hb"))
-    overlap = F.coalesce(F.size(F.array_intersect(F.col("_ha"), F.col("_hb"))), F.lit(0))
-    via_light = (
-        light_pairs.join(ha, "a", "left")
-        .join(hb, "b", "left")
-        .where(F.col("_lc") + overlap >= min_shared)
-        .select("a", "b")
-    )
-    combos = hsets.where(F.size("_h") >= 3).select("artist", F.explode(_triples("_h")).alias("_t"))
-    roots = combos.groupBy("_t").agg(F.min("artist").alias("_root"))
-    via_heavy = (
-        combos.join(roots, "_t")
-        .where(F.col("artist") != F.col("_root"))
-        .select(F.col("_root").alias("a"), F.col("artist").alias("b"))
-        .distinct()
-    )
-    return via_light.unionByName(via_heavy)
+    heard = stored(p.select("userid", "artist").distinct(), "heard")
+    reach = heard.groupBy("artist").agg(F.count("*").alias("listeners")).where(F.col("listeners") >= min_shared)
+    heard = heard.join(reach, "artist", "left_semi")
 
+    def links_of(artists: DataFrame) -> DataFrame:
+        a = heard.join(artists, "artist", "left_semi").select("userid", F.col("artist").alias("a"))
+        pairs = a.join(heard.select("userid", F.col("artist").alias("b")), "userid").where("a <> b")
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared).select("a", "b")
 
-def artist_listener_components(
-    play_log: DataFrame, min_shared: int = 3, heavy_degree: int = 1000
-) -> DataFrame:
+    near = stored(links_of(reach.orderBy(F.desc("listeners"), "artist").limit(hubs)), "hub-links")
+    labels = connected_components(reach.select(F.col("artist").alias("node")), near)
+    largest = labels.groupBy("label").agg(F.count("*").alias("artists")).orderBy(F.desc("artists"), "label").limit(1)
+    outside = labels.join(largest, "label", "left_anti").select(F.col("node").alias("artist"))
+    return near.unionByName(links_of(outside))
+
+
+def artist_listener_components(play_log: DataFrame, min_shared: int = 3, hubs: int = 64) -> DataFrame:
     """Communities of artists linked by at least ``min_shared`` common listeners.
 
     Every artist with plays appears once: component is the least artist text of
     its component and component_size its number of artists.
     """
     artists = plays(play_log).where(F.col("artist").isNotNull()).select(F.col("artist").alias("node")).distinct()
-    edges = artist_links(play_log, min_shared, heavy_degree)
+    edges = artist_links(play_log, min_shared, hubs)
     labels = connected_components(artists, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
