@@ -27,6 +27,7 @@ def test_clustered_star_reads_back_built_rows(spark, small):
         info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {wh.name(spec)}").collect()}
         assert info.get("Num Buckets") == "4", spec.name
         assert spec.key in info.get("Bucket Columns", ""), spec.name
+        assert wh.table(spec).select("_metadata.file_path").distinct().count() <= 4, spec.name
     info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {wh.name(schemas.SONGPLAY)}").collect()}
     assert "session_id" in info.get("Sort Columns", "")
 

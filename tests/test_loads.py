@@ -8,6 +8,7 @@ user ids, a daylight-saving-gap time and ISO week edges.
 import pytest
 
 from tunedeck import jobs, schemas
+from tunedeck.plans.warehouse import Warehouse
 
 SONG_DOCS = [
     '{"num_songs":1,"song_id":"SO1","title":"Blue Hour","duration":152.92036,"year":0,"artist_id":"AR1",'
@@ -180,3 +181,17 @@ def test_catalog_operations(spark, golden):
     assert "stg_events" not in dropped and dropped["songplay"] == 0
     reset = _counts(steps.reset_warehouse(spark, golden))
     assert set(reset) == {s.name for s in schemas.ALL_TABLES} and set(reset.values()) == {0}
+
+
+def test_jobs_load_one_named_warehouse_in_turn(spark, small):
+    wh = lambda: Warehouse(spark, database="music_test")
+    once = {r.table_name: r.n_rows for r in jobs.table_row_counts(spark, small).collect()}
+    first, second = jobs.build_users(spark, small, wh()).count(), jobs.build_users(spark, small, wh()).count()
+    assert (first, second) == (once["users"], 2 * once["users"])
+    nameless = spark.read.parquet(f"{small}/play_log.parquet").where("page = 'NextSong' and coalesce(userid, '') = ''")
+    assert wh().table(schemas.PLAYS_WITHOUT_USER).count() == 2 * nameless.count()
+    jobs.build_songplay(spark, small, wh())
+    assert jobs.build_time(spark, small, wh()).count() == once["songplay"]
+    assert wh().table(schemas.SONGPLAY).count() == once["songplay"]
+    jobs.refresh_star(spark, small, runs=1, warehouse=wh())
+    assert spark.table("music_test.users").count() < 2 * second  # the refresh starts from empty tables

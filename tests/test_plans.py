@@ -2,6 +2,8 @@
 without a global sort."""
 
 from tunedeck import jobs
+from tunedeck.operators import star
+from tunedeck.sources.inputs import Inputs
 
 
 def _plan(df) -> str:
@@ -9,7 +11,9 @@ def _plan(df) -> str:
 
 
 def test_play_filter_reaches_scan(spark, small):
-    plan = _plan(jobs.build_songplay(spark, small))
+    inputs = Inputs(spark, small)
+    fact = star.build_songplay(star.stage_parsed_events(inputs.play_log), star.stage_song_catalog(inputs.song_catalog))
+    plan = _plan(fact)
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
 
 
@@ -24,3 +28,27 @@ def test_top_k_has_no_global_sort(spark, small):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan or "TopK" in plan
+
+
+def test_star_join_shuffles_the_fact_for_the_match_and_the_users_only(spark, small):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.star_join(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # Exchanges above the scan of the log that carry the user agent, which only fact rows have.
+    assert sum("Exchange hashpartitioning" in line for line in _over_fact(plan)) == 2
+
+
+def _over_fact(plan: str) -> list[str]:
+    """Lines of the plan on the path from its root to the scan that reads user agents."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and "useragent" in line)
+    indent = lambda line: len(line) - len(line.lstrip(" :+-"))
+    path, depth = [], indent(lines[at])
+    for line in reversed(lines[:at]):
+        if indent(line) < depth:
+            path.append(line)
+            depth = indent(line)
+    return path

@@ -1,10 +1,11 @@
 """Run a job from the command line.
 
-    python -m tunedeck JOB INPUT_FOLDER [--output PATH] [--show N]
+    python -m tunedeck JOB INPUT_FOLDER [--database NAME] [--output PATH] [--show N]
 
 JOB is a function of ``tunedeck.jobs`` or ``tunedeck.steps``. With ``--output``
 the result is written as Parquet to PATH (which must not exist yet); otherwise
-the first N rows are shown. Use ``--list`` to see the jobs.
+the first N rows are shown. Load jobs write into the database NAME of the
+session's catalog, which is created if missing; without it they use a new one. Use ``--list`` to see the jobs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tunedeck import jobs, steps
+from tunedeck.plans.warehouse import Warehouse
 
 
 def available() -> dict:
@@ -33,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tunedeck", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("input", nargs="?", help="folder holding the input Parquet tables")
+    parser.add_argument("--database", help="database that a load job writes into")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -45,8 +48,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.input:
         parser.error(f"unknown job {args.job!r} or missing input folder; see --list")
+    job, options = table[args.job], {}
+    if args.database and "warehouse" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} does not load a warehouse")
     spark = SparkSession.builder.appName(f"tunedeck {args.job}").getOrCreate()
-    result = table[args.job](spark, args.input)
+    if args.database:
+        options["warehouse"] = Warehouse(spark, database=args.database)
+    result = job(spark, args.input, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -51,42 +51,58 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).play_log
 
 
+def _appended(wh: Warehouse, spec: schemas.TableSpec, rows: DataFrame) -> DataFrame:
+    """The table as stored once ``rows`` are added to it."""
+    wh.append(spec, rows)
+    return wh.table(spec)
+
+
 # Staging and table builds -------------------------------------------------------
 
 
-def stage_parsed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Split log events as typed staging rows (lengths truncated, user ids numeric)."""
-    return _staged(spark, folder)[0]
+def stage_parsed_events(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append split log events to stg_events as typed rows (lengths truncated, user ids numeric)."""
+    return _appended(warehouse or Warehouse.fresh(spark, "events"), schemas.STG_EVENTS, _staged(spark, folder)[0])
+
 
+def stage_song_catalog(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append typed catalogue records to stg_songs (coordinates and durations truncated)."""
+    return _appended(warehouse or Warehouse.fresh(spark, "songs"), schemas.STG_SONGS, _staged(spark, folder)[1])
 
-def stage_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed catalogue records as staging rows (coordinates and durations truncated)."""
-    return _staged(spark, folder)[1]
 
+def build_songplay(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append to the song-play fact: one row per play and catalogue match."""
+    wh = warehouse or Warehouse.fresh(spark, "songplay")
+    return _appended(wh, schemas.SONGPLAY, star.build_songplay(*_staged(spark, folder)))
 
-def build_songplay(spark: SparkSession, folder: str) -> DataFrame:
-    """The song-play fact: one row per play and catalogue match."""
-    return _star(spark, folder)["songplay"]
 
+def build_users(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append distinct user attributes seen on plays to users; plays without a user id go to plays_without_user."""
+    wh, events = warehouse or Warehouse.fresh(spark, "users"), _staged(spark, folder)[0]
+    wh.append(schemas.PLAYS_WITHOUT_USER, pipeline.plays_without_user(events))
+    return _appended(wh, schemas.USERS, star.build_users(events))
 
-def build_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The user dimension: distinct user attributes seen on plays."""
-    return _star(spark, folder)["users"]
 
+def build_song(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append distinct song records of the whole catalogue to song."""
+    return _appended(warehouse or Warehouse.fresh(spark, "song"), schemas.SONG, star.build_song(_staged(spark, folder)[1]))
 
-def build_song(spark: SparkSession, folder: str) -> DataFrame:
-    """The song dimension: distinct song records of the whole catalogue."""
-    return _star(spark, folder)["song"]
 
+def build_artist(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append distinct artist records to artist, coordinates as whole-number text."""
+    wh = warehouse or Warehouse.fresh(spark, "artist")
+    return _appended(wh, schemas.ARTIST, star.build_artist(_staged(spark, folder)[1]))
 
-def build_artist(spark: SparkSession, folder: str) -> DataFrame:
-    """The artist dimension: distinct artist records, coordinates as whole-number text."""
-    return _star(spark, folder)["artist"]
 
+def build_time(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the calendar parts of every start time to time, read from the songplay table.
 
-def build_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The time dimension: calendar parts of every fact row's start time."""
-    return _star(spark, folder)["time"]
+    A warehouse without plays gets them from the folder first.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "time")
+    if not wh.exists(schemas.SONGPLAY) or wh.table(schemas.SONGPLAY).isEmpty():
+        build_songplay(spark, folder, wh)
+    return _appended(wh, schemas.TIME, star.build_time(wh.table(schemas.SONGPLAY)))
 
 
 # Questions over the star ---------------------------------------------------------
@@ -112,8 +128,7 @@ def most_active_users(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with user, song, artist and calendar attributes."""
-    t = _star(spark, folder)
-    return analytics.star_join(t["songplay"], t["users"], t["song"], t["artist"])
+    return analytics.star_join(*_staged(spark, folder))
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,9 +379,9 @@ def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
 # Warehouse loads ----------------------------------------------------------------
 
 
-def load_event_staging(spark: SparkSession, folder: str) -> DataFrame:
+def load_event_staging(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raw log lines to stg_events by the positional key list; bad lines quarantined."""
-    wh = Warehouse.fresh(spark, "event-staging")
+    wh = warehouse or Warehouse.fresh(spark, "event-staging")
     wh.create_table(schemas.STG_EVENTS)
     pipeline.load_event_staging(wh, Inputs(spark, folder))
     return wh.table(schemas.STG_EVENTS)
@@ -382,27 +397,25 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.quarantine_counts(wh, inputs)
 
 
-def load_song_staging(spark: SparkSession, folder: str) -> DataFrame:
+def load_song_staging(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raw catalogue files to stg_songs by key name; bad files quarantined."""
-    wh = Warehouse.fresh(spark, "song-staging")
+    wh = warehouse or Warehouse.fresh(spark, "song-staging")
     wh.create_table(schemas.STG_SONGS)
     pipeline.load_song_staging(wh, Inputs(spark, folder))
     return wh.table(schemas.STG_SONGS)
 
 
-def populate_star(spark: SparkSession, folder: str) -> DataFrame:
+def populate_star(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Typed inputs to staging, then the five star tables; counts of the five."""
-    wh = Warehouse.fresh(spark, "populate-star")
-    wh.reset()
+    wh = warehouse or Warehouse.fresh(spark, "populate-star")
     pipeline.stage_typed_inputs(wh, Inputs(spark, folder))
     pipeline.populate_star(wh)
     return wh.row_counts(schemas.STAR_TABLES)
 
 
-def run_elt(spark: SparkSession, folder: str) -> DataFrame:
+def run_elt(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raw and typed inputs through staging into the star; counts of all seven tables."""
-    wh = Warehouse.fresh(spark, "run-elt")
-    wh.reset()
+    wh = warehouse or Warehouse.fresh(spark, "run-elt")
     return pipeline.run_elt(wh, Inputs(spark, folder))
 
 
@@ -415,9 +428,9 @@ def rerun_without_reset(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.run_elt(wh, inputs)
 
 
-def refresh_star(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+def refresh_star(spark: SparkSession, folder: str, runs: int = 2, warehouse: Warehouse | None = None) -> DataFrame:
     """Reset and reload, ``runs`` times in a row; the tables equal one run's."""
-    wh = Warehouse.fresh(spark, "refresh")
+    wh = warehouse or Warehouse.fresh(spark, "refresh")
     inputs = Inputs(spark, folder)
     out = None
     for _ in range(runs):
@@ -449,9 +462,9 @@ def write_clustered_star(spark: SparkSession, folder: str, buckets: int = 8) ->
     return wh.row_counts(schemas.STAR_TABLES)
 
 
-def incremental_load_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_load_by_day(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The split log loaded file date by file date; per-date counts of what each added."""
-    wh = Warehouse.fresh(spark, "daily")
+    wh = warehouse or Warehouse.fresh(spark, "daily")
     return pipeline.DailyLoad(wh, Inputs(spark, folder)).run()
 
 

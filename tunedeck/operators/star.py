@@ -50,14 +50,15 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == F.lit(schemas.PLAY_PAGE))
 
 
-def match_catalogue(play_rows: DataFrame, stg_songs: DataFrame) -> DataFrame:
+def match_catalogue(play_rows: DataFrame, stg_songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left outer equi-join of plays to catalogue rows on title, artist and whole length.
 
     Unmatched plays stay with null catalogue columns, null keys never match, and a
     play with n matching catalogue rows gives n rows. The catalogue side is pruned
     to the join keys and the two ids; Spark picks a broadcast-hash join when its
     measured size is under the broadcast threshold and a sort-merge join (with
-    adaptive skew splitting for the hot song) otherwise.
+    adaptive skew splitting for the hot song) otherwise. ``keep`` names extra
+    catalogue columns to carry along.
     """
     cat = stg_songs.select(
         F.col("title").alias("_m_title"),
@@ -65,6 +66,7 @@ def match_catalogue(play_rows: DataFrame, stg_songs: DataFrame) -> DataFrame:
         F.col("duration").alias("_m_duration"),
         F.col("song_id").alias("_m_song_id"),
         F.col("artist_id").alias("_m_artist_id"),
+        *keep,
     )
     cond = (
         (F.col("song") == F.col("_m_title"))
@@ -74,10 +76,13 @@ def match_catalogue(play_rows: DataFrame, stg_songs: DataFrame) -> DataFrame:
     return play_rows.join(cat, cond, "left")
 
 
-def build_songplay(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
-    """One fact row per play and catalogue match (or one with null ids if none)."""
+def build_songplay(stg_events: DataFrame, stg_songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact row per play and catalogue match (or one with null ids if none).
+
+    ``keep`` names extra catalogue columns to carry along after the fact's columns.
+    """
     ev = plays(stg_events).withColumn("start_time", epoch_ms_to_start_time("ts"))
-    joined = match_catalogue(ev, stg_songs)
+    joined = match_catalogue(ev, stg_songs, keep)
     return joined.select(
         songplay_key("sessionid", "start_time").alias("songplay_id"),
         F.col("userid").alias("user_id"),
@@ -88,6 +93,7 @@ def build_songplay(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
         F.col("level"),
         F.col("location"),
         F.col("useragent").alias("user_agent"),
+        *keep,
     )
 
 

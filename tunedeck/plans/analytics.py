@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunedeck.operators.star import calendar_parts, one_row_per_key, plays
+from tunedeck.operators.star import (
+    build_artist,
+    build_song,
+    build_songplay,
+    build_users,
+    calendar_parts,
+    one_row_per_key,
+    plays,
+)
 
 
 def _top_k(counts: DataFrame, key: str, k: int) -> DataFrame:
@@ -74,26 +82,27 @@ def most_active_users(songplay: DataFrame, users: DataFrame, k: int = 10) -> Dat
     )
 
 
-def star_join(songplay: DataFrame, users: DataFrame, song: DataFrame, artist: DataFrame) -> DataFrame:
+def star_join(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
     """Every fact row with user, song, artist and calendar attributes, never multiplied.
 
     Each dimension is first cut to one row per key, so the left joins keep the
-    fact's row count. Calendar parts are computed from start_time directly: they
-    are a pure function of it, so joining the (fact-sized) time table would only
-    add a shuffle.
+    fact's row count. Song and artist labels are attached to the catalogue before
+    plays are matched with it, so the fact is shuffled for the match and for the
+    users at most. Calendar parts are a pure function of start_time.
     """
-    u = one_row_per_key(users, "user_id").select("user_id", "first_name", "last_name", "gender")
-    s = one_row_per_key(song, "song_id").select(
-        "song_id", "title", F.col("year").alias("song_year"), "duration"
+    u = one_row_per_key(build_users(stg_events), "user_id").select("user_id", "first_name", "last_name", "gender")
+    s = one_row_per_key(build_song(stg_songs), "song_id").select(
+        "song_id", F.struct("title", F.col("year").alias("song_year"), "duration").alias("_song")
     )
-    a = one_row_per_key(artist, "artist_id").select(
-        "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location")
+    a = one_row_per_key(build_artist(stg_songs), "artist_id").select(
+        "artist_id", F.struct(F.col("name").alias("artist_name"), F.col("location").alias("artist_location")).alias("_artist")
     )
-    joined = songplay.join(u, "user_id", "left").join(s, "song_id", "left").join(a, "artist_id", "left")
+    labelled = stg_songs.join(s, "song_id", "left").join(a, "artist_id", "left")
+    joined = build_songplay(stg_events, labelled, keep=("_song", "_artist")).join(u, "user_id", "left")
     return joined.select(
         "songplay_id", "start_time", "user_id", "first_name", "last_name", "gender", "level",
-        "song_id", "title", "song_year", "duration", "artist_id", "artist_name",
-        "artist_location", "session_id", "location", "user_agent", *calendar_parts("start_time"),
+        "song_id", "_song.title", "_song.song_year", "_song.duration", "artist_id", "_artist.artist_name",
+        "_artist.artist_location", "session_id", "location", "user_agent", *calendar_parts("start_time"),
     )
 
 

@@ -159,7 +159,7 @@ def populate_star(wh: Warehouse) -> None:
     so = wh.table(schemas.STG_SONGS)
     wh.append(schemas.SONGPLAY, star.build_songplay(ev, so))
     wh.append(schemas.USERS, star.build_users(ev))
-    wh.append(schemas.PLAYS_WITHOUT_USER, _plays_without_user(ev))
+    wh.append(schemas.PLAYS_WITHOUT_USER, plays_without_user(ev))
     wh.append(schemas.SONG, star.build_song(_with_id(so, "song_id")))
     wh.append(schemas.ARTIST, star.build_artist(_with_id(so, "artist_id")))
     wh.append(schemas.SONGS_WITHOUT_ID, _songs_without_id(so))
@@ -176,7 +176,8 @@ def _songs_without_id(stg_songs: DataFrame) -> DataFrame:
     return stg_songs.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
 
 
-def _plays_without_user(ev: DataFrame) -> DataFrame:
+def plays_without_user(ev: DataFrame) -> DataFrame:
+    """Plays that carry no user id, as rows of the table that sets them aside."""
     return star.users_without_id(ev).select(
         F.col("sessionid").alias("session_id"), "ts", "level", "location", F.col("useragent").alias("user_agent")
     )
@@ -249,7 +250,7 @@ class Refresh:
             (schemas.BAD_SONG_FILES, lambda: json_load.bad_rows(parse_song_docs(inputs), QUARANTINE_FILE_KEYS)),
             (schemas.SONGPLAY, lambda: star.build_songplay(ev(), so())),
             (schemas.USERS, lambda: star.build_users(ev())),
-            (schemas.PLAYS_WITHOUT_USER, lambda: _plays_without_user(ev())),
+            (schemas.PLAYS_WITHOUT_USER, lambda: plays_without_user(ev())),
             (schemas.SONG, lambda: star.build_song(_with_id(so(), "song_id"))),
             (schemas.ARTIST, lambda: star.build_artist(_with_id(so(), "artist_id"))),
             (schemas.SONGS_WITHOUT_ID, lambda: _songs_without_id(so())),

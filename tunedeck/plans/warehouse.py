@@ -38,7 +38,10 @@ def _ddl_columns(spec: TableSpec) -> str:
 
 
 class Warehouse:
-    """One database of warehouse tables at ``location``.
+    """One database of warehouse tables, at ``location`` if it is new.
+
+    An existing ``database`` is used as it stands, so that jobs can load into it
+    one after the other. It lasts as long as the session's catalog does.
 
     ``buckets`` sets the bucket count of the clustered layout; size it so one
     bucket of the largest table fits a task comfortably (for example total bytes
@@ -48,17 +51,17 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        location: str | None = None,
         database: str | None = None,
         buckets: int = 8,
         clustered: bool = False,
     ):
         self.spark = spark
         self.clustered = clustered
-        self.location = location.rstrip("/")
         self.database = database or f"tunedeck_{uuid.uuid4().hex[:12]}"
         self.buckets = buckets
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+        place = f" LOCATION '{location.rstrip('/')}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{place}")
 
     @classmethod
     def fresh(
@@ -122,6 +125,8 @@ class Warehouse:
             # Unkeyed sorted table (time): range-partition and sort, so files hold
             # disjoint, ordered start_time ranges with tight min/max statistics.
             out = out.repartitionByRange(*spec.sort_by).sortWithinPartitions(*spec.sort_by)
+        elif self.clustered and spec.key:
+            out = out.repartition(self.buckets, spec.key)  # one task, and so one file, per bucket
         out.write.insertInto(self.name(spec), overwrite=overwrite)
 
     def row_counts(self, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> DataFrame:
