@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunedeck import jobs, steps
-from tunedeck.plans import sessions
+from tunedeck.plans import dimensions, pipeline, sessions
+from tunedeck.plans.warehouse import Warehouse
+from tunedeck.sources.inputs import Inputs
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +162,35 @@ def test_incremental_equals_full_load(spark, small):
     assert (totals[0], totals[1], totals[2]) == (full["stg_events"], full["songplay"], full["users"])
 
 
+def test_daily_load_that_stops_between_writes_ends_like_a_full_load(spark, small, monkeypatch):
+    load = pipeline.DailyLoad(Warehouse.fresh(spark, "daily-stop"), Inputs(spark, small))
+    write = load.wh.overwrite
+
+    def stops(spec, rows):
+        if spec.name == "users":
+            raise RuntimeError("stopped")
+        write(spec, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(load.wh, "overwrite", stops)
+        load.run(batch_days=60)
+    assert load.wh.table("songplay").count() > 0 and not load.loaded_dates()
+    days = load.run(batch_days=60).collect()
+    assert load.run(batch_days=60).count() == len(days)
+    for name in ("stage_parsed_events", "build_songplay", "build_users", "build_time", "build_song", "build_artist"):
+        want = getattr(jobs, name)(spark, small)
+        got = load.wh.table({"stage_parsed_events": "stg_events"}.get(name, name.removeprefix("build_"))).select(want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
+
+
+def test_merging_the_log_again_stores_nothing_new(spark, log):
+    wh = Warehouse.fresh(spark, "merge-again")
+    dimensions.merge_level_history(wh, log)
+    sizes = [wh.table(t).count() for t in ("level_events", "users_level_history")]
+    dimensions.merge_level_history(wh, log)
+    assert [wh.table(t).count() for t in ("level_events", "users_level_history")] == sizes
+
+
 def test_match_report_agrees_with_fact(spark, small):
     report = jobs.catalogue_match_report(spark, small).collect()[0]
     assert report["fact_rows"] == jobs.build_songplay(spark, small).count()

@@ -79,10 +79,10 @@ def match_catalogue(play_rows: DataFrame, stg_songs: DataFrame, keep: tuple[str,
 def build_songplay(stg_events: DataFrame, stg_songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per play and catalogue match (or one with null ids if none).
 
-    ``keep`` names extra catalogue columns to carry along after the fact's columns.
+    ``keep`` names extra columns of either side to carry along after the fact's columns.
     """
     ev = plays(stg_events).withColumn("start_time", epoch_ms_to_start_time("ts"))
-    joined = match_catalogue(ev, stg_songs, keep)
+    joined = match_catalogue(ev, stg_songs, tuple(c for c in keep if c in stg_songs.columns))
     return joined.select(
         songplay_key("sessionid", "start_time").alias("songplay_id"),
         F.col("userid").alias("user_id"),
@@ -151,9 +151,9 @@ def calendar_parts(start_time: str = "start_time") -> list:
     ]
 
 
-def build_time(songplay: DataFrame) -> DataFrame:
-    """Calendar parts for every fact row, with no de-duplication."""
-    return songplay.select(F.col("start_time"), *calendar_parts("start_time"))
+def build_time(songplay: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Calendar parts for every fact row, with no de-duplication (plus ``keep`` columns)."""
+    return songplay.select(F.col("start_time"), *calendar_parts("start_time"), *keep)
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:

@@ -5,9 +5,9 @@
   stored table with any day's rows in any order, or a day twice, gives the same
   table as one pass.
 * ``users_level_history``: validity intervals of each user's level. A day's
-  rows are appended to a level-event table; only the users they touch get their
-  spells recomputed from their stored events, and their old spells are replaced.
-  Repeated rows change no spell, so re-running a date changes nothing.
+  rows that are not stored yet go to a level-event table; only the users they
+  touch get their spells recomputed, and their old spells are replaced. A date
+  that is merged again brings no new row, so it changes nothing.
 
 Each merge is materialised with a reliable checkpoint before the overwrite, so
 a table is never overwritten while it is being read.
@@ -15,17 +15,15 @@ a table is never overwritten while it is being read.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunedeck.functions.calendar import date_in_path
 from tunedeck.functions.text import has_user, user_number
 from tunedeck.plans import sessions
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.schemas import TableSpec, _struct, L, S
 from tunedeck.session import ensure_checkpoint_dir
+from tunedeck.sources.inputs import file_dates, split_by_file_date
 from pyspark.sql import types as T
 
 USERS_CURRENT = TableSpec(
@@ -43,15 +41,6 @@ LEVEL_HISTORY = TableSpec(
 )
 
 
-def _file_dates(play_log: DataFrame) -> list[dt.date]:
-    rows = play_log.select(date_in_path("src_file").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
-
-
-def _for_dates(play_log: DataFrame, dates: list[dt.date]) -> DataFrame:
-    return play_log.where(date_in_path("src_file").isin(dates))
-
-
 def upsert_current_level(wh: Warehouse, rows: DataFrame) -> None:
     """Merge a slice of the log into the one-row-per-user current table."""
     ensure_checkpoint_dir(wh.spark)
@@ -78,27 +67,30 @@ def merge_level_history(wh: Warehouse, rows: DataFrame) -> None:
     ensure_checkpoint_dir(wh.spark)
     wh.create_table(LEVEL_EVENTS)
     wh.create_table(LEVEL_HISTORY)
-    new_events = sessions.level_rows(rows).checkpoint()
-    wh.append(LEVEL_EVENTS, new_events)
+    stored = wh.table(LEVEL_EVENTS)
+    new_events = sessions.level_rows(rows).select(*LEVEL_EVENTS.columns).subtract(stored).checkpoint()
     touched = new_events.select("user_id").distinct()
-    events = wh.table(LEVEL_EVENTS).join(touched, "user_id", "left_semi")
+    events = stored.join(touched, "user_id", "left_semi").unionByName(new_events)
     recomputed = sessions.level_spells_from(events)
     kept = wh.table(LEVEL_HISTORY).join(touched, "user_id", "left_anti")
-    merged = kept.unionByName(recomputed).checkpoint()
-    wh.overwrite(LEVEL_HISTORY, merged)
+    wh.overwrite(LEVEL_HISTORY, kept.unionByName(recomputed).checkpoint())
+    # Events are stored last: until then a merge that stopped finds them new again.
+    wh.append(LEVEL_EVENTS, new_events)
 
 
 def users_current_level(wh: Warehouse, play_log: DataFrame, days_per_merge: int = 14) -> DataFrame:
-    dates = _file_dates(play_log)
+    log = split_by_file_date(play_log)
+    dates = file_dates(log)
     for i in range(0, len(dates), days_per_merge):
-        upsert_current_level(wh, _for_dates(play_log, dates[i : i + days_per_merge]))
+        upsert_current_level(wh, log.where(F.col("file_date").isin(dates[i : i + days_per_merge])))
     return wh.table(USERS_CURRENT)
 
 
 def users_level_history(wh: Warehouse, play_log: DataFrame, days_per_merge: int = 14) -> DataFrame:
     """Merge the log file date by file date in date order, then the whole log again."""
-    dates = _file_dates(play_log)
+    log = split_by_file_date(play_log)
+    dates = file_dates(log)
     for i in range(0, len(dates), days_per_merge):
-        merge_level_history(wh, _for_dates(play_log, dates[i : i + days_per_merge]))
-    merge_level_history(wh, play_log)
+        merge_level_history(wh, log.where(F.col("file_date").isin(dates[i : i + days_per_merge])))
+    merge_level_history(wh, log)
     return wh.table(LEVEL_HISTORY)

@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunedeck import schemas
-from tunedeck.functions.calendar import date_in_path
 from tunedeck.operators import star
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.schemas import TableSpec
 from tunedeck.session import ensure_checkpoint_dir
 from tunedeck.sources import json_load
-from tunedeck.sources.inputs import Inputs
+from tunedeck.sources.inputs import Inputs, file_dates, split_by_file_date
 
 QUARANTINE_LINE_KEYS = ("src_file", "line_no")
 QUARANTINE_FILE_KEYS = ("src_file",)
@@ -294,17 +293,24 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> object:
     return cond
 
 
+DAILY_EVENTS, DAILY_SONGPLAY, DAILY_USERS, DAILY_TIME = (
+    spec.by_file_date() for spec in (schemas.STG_EVENTS, schemas.SONGPLAY, schemas.USERS, schemas.TIME)
+)
+
+
 @dataclass
 class DailyLoad:
-    """Load the split log one file date at a time into a warehouse.
+    """Load the split log by file date into a warehouse of its own.
 
     song and artist are built once from the whole catalogue. For each file date
-    not yet in the ``loaded_days`` journal, its rows are appended to stg_events,
-    its plays' fact rows to songplay, their calendar rows to time, and to users
-    only the user combinations not already stored (compared with nulls equal).
-    A batch of pending dates is loaded in one pass with per-date accounting:
-    because appends are unordered bags and each date's plays match the same
-    static catalogue, this equals loading the dates one by one in date order.
+    not yet in the ``loaded_days`` journal, its rows go to stg_events, its plays'
+    fact rows to songplay, their calendar rows to time, and to users only the
+    user combinations that no loaded date holds (compared with nulls equal).
+
+    These four tables are stored by file date and a load replaces whole dates, so
+    one that stopped anywhere can be run again. Several pending dates are loaded
+    in one pass, which equals loading them one by one: each date's plays match
+    the same catalogue, and a combination belongs to the first date that has it.
     """
 
     wh: Warehouse
@@ -312,68 +318,47 @@ class DailyLoad:
 
     def prepare(self) -> None:
         wh = self.wh
-        for spec in schemas.ALL_TABLES + (DAYS_TABLE,):
+        dimensions = (schemas.STG_SONGS, schemas.SONG, schemas.ARTIST)
+        for spec in (*dimensions, DAILY_EVENTS, DAILY_SONGPLAY, DAILY_USERS, DAILY_TIME, DAYS_TABLE):
             wh.create_table(spec)
-        if wh.table(schemas.STG_SONGS).limit(1).count() == 0:
-            wh.append(schemas.STG_SONGS, star.stage_song_catalog(self.inputs.song_catalog))
-            so = wh.table(schemas.STG_SONGS)
-            wh.append(schemas.SONG, star.build_song(so))
-            wh.append(schemas.ARTIST, star.build_artist(so))
-
-    def file_dates(self) -> list[dt.date]:
-        """Distinct file dates of the log, in order (one per day of the span)."""
-        rows = (
-            self.inputs.play_log.select(date_in_path("src_file").alias("d")).distinct().orderBy("d").collect()
-        )
-        return [r["d"] for r in rows]
-
-    def loaded_dates(self) -> set[dt.date]:
-        return {r["file_date"] for r in self.wh.table(DAYS_TABLE).select("file_date").collect()}
-
-    def load(self, dates: list[dt.date]) -> None:
-        """Load the given file dates that are not loaded yet; loaded dates add nothing."""
-        wh = self.wh
-        pending = sorted(set(dates) - self.loaded_dates())
+        if wh.table(schemas.ARTIST).isEmpty():  # the last of the three to be written
+            wh.overwrite(schemas.STG_SONGS, star.stage_song_catalog(self.inputs.song_catalog))
+            wh.overwrite(schemas.SONG, star.build_song(wh.table(schemas.STG_SONGS)))
+            wh.overwrite(schemas.ARTIST, star.build_artist(wh.table(schemas.STG_SONGS)))
+
+    def loaded_dates(self) -> list[dt.date]:
+        return [r["file_date"] for r in self.wh.table(DAYS_TABLE).select("file_date").collect()]
+
+    def load(self, log: DataFrame, dates: list[dt.date]) -> None:
+        """Load file dates of ``log``, which has a column ``file_date``, and record them last."""
+        wh, keep = self.wh, ("file_date",)
+        loaded = self.loaded_dates()
+        pending = sorted(set(dates) - set(loaded))
         if not pending:
             return
-        log = self.inputs.play_log.withColumn("_fd", date_in_path("src_file")).where(F.col("_fd").isin(pending))
-        typed = star.stage_parsed_events(log, keep=("_fd",))
-        so = wh.table(schemas.STG_SONGS)
-        fact = star.build_songplay(typed, so)
-        existing = wh.table(schemas.USERS)
-        user_cols = schemas.USERS.columns
-        combos = (
-            star.user_rows(typed, keep=("_fd",))
-            .where(F.col("user_id").isNotNull())
-            .groupBy(*user_cols)
-            .agg(F.min("_fd").alias("_fd"))
-        )
-        fresh = combos.join(existing, _null_safe_on(combos, existing, user_cols), "left_anti").checkpoint()
-        fact_dates = star.match_catalogue(star.plays(typed), so).select("_fd")
-        per_day = (
-            typed.groupBy("_fd")
-            .agg(F.count(F.lit(1)).alias("events_loaded"))
-            .join(fact_dates.groupBy("_fd").agg(F.count(F.lit(1)).alias("fact_rows_added")), "_fd", "left")
-            .join(fresh.groupBy("_fd").agg(F.count(F.lit(1)).alias("user_rows_added")), "_fd", "left")
-            .select(
-                F.col("_fd").alias("file_date"),
-                "events_loaded",
-                F.coalesce("fact_rows_added", F.lit(0)).alias("fact_rows_added"),
-                F.coalesce("user_rows_added", F.lit(0)).alias("user_rows_added"),
-            )
-            .checkpoint()
-        )
-        wh.append(schemas.STG_EVENTS, typed.drop("_fd"))
-        wh.append(schemas.SONGPLAY, fact)
-        wh.append(schemas.USERS, fresh.drop("_fd"))
-        wh.append(schemas.TIME, star.build_time(fact))
-        # The journal entry is written last: a date is loaded once it is recorded.
-        wh.append(DAYS_TABLE, per_day)
+
+        def now(spec: TableSpec) -> DataFrame:
+            return wh.table(spec).where(F.col("file_date").isin(pending))
+
+        wh.overwrite(DAILY_EVENTS, star.stage_parsed_events(log.where(F.col("file_date").isin(pending)), keep=keep))
+        wh.overwrite(DAILY_SONGPLAY, star.build_songplay(now(DAILY_EVENTS), wh.table(schemas.STG_SONGS), keep=keep))
+        wh.overwrite(DAILY_TIME, star.build_time(now(DAILY_SONGPLAY), keep=keep))
+        columns = schemas.USERS.columns
+        seen = star.user_rows(now(DAILY_EVENTS), keep=keep).where("user_id is not null").groupBy(*columns).agg(F.min("file_date").alias("file_date"))
+        known = wh.table(DAILY_USERS).where(F.col("file_date").isin(loaded))
+        wh.overwrite(DAILY_USERS, seen.join(known, _null_safe_on(seen, known, columns), "left_anti").checkpoint())
+
+        per_day = now(DAILY_EVENTS).groupBy("file_date").agg(F.count("*").alias("events_loaded"))
+        for spec, name in ((DAILY_SONGPLAY, "fact_rows_added"), (DAILY_USERS, "user_rows_added")):
+            per_day = per_day.join(now(spec).groupBy("file_date").agg(F.count("*").alias(name)), "file_date", "left")
+        wh.append(DAYS_TABLE, per_day.na.fill(0))
 
     def run(self, batch_days: int = 14) -> DataFrame:
         """Load every file date in date order, ``batch_days`` dates per pass."""
+        ensure_checkpoint_dir(self.wh.spark)
         self.prepare()
-        dates = self.file_dates()
+        log = split_by_file_date(self.inputs.play_log)
+        dates = file_dates(log)
         for i in range(0, len(dates), batch_days):
-            self.load(dates[i : i + batch_days])
+            self.load(log, dates[i : i + batch_days])
         return self.wh.table(DAYS_TABLE)

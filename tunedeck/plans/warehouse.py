@@ -91,6 +91,8 @@ class Warehouse:
         if self.clustered and spec.key:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
             layout = f" CLUSTERED BY ({spec.key}){sort} INTO {self.buckets} BUCKETS"
+        if spec.partition_by:  # an overwrite then replaces the partitions it brings and no others
+            layout = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({spec.partition_by}){layout}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({_ddl_columns(spec)}) USING parquet{layout}"
         )

@@ -7,7 +7,7 @@ guarded on write by ``operators.conform.enforce_not_null``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -24,11 +24,17 @@ class TableSpec:
     required: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     replicated: bool = False
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def by_file_date(self) -> TableSpec:
+        """The same table with a last column ``file_date``, stored in a folder per date."""
+        dated = T.StructType([*self.schema.fields, T.StructField("file_date", T.DateType())])
+        return replace(self, schema=dated, partition_by="file_date")
+
 
 def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])

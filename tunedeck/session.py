@@ -36,15 +36,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df``, written once to the work folder and read back.
+def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """``df``, written once to the work folder and read back; in a folder per value of ``partition_by``, its last column.
 
     Later reads do not compute it again, and Spark knows its true size when it
     chooses how to join it.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,10 +6,14 @@ lazy: Catalyst prunes the columns a job uses and pushes its filters into the sca
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunedeck.functions.calendar import date_in_path
+from tunedeck.session import stored
+
 INPUT_TABLES = ("play_log", "log_lines", "log_jsonpaths", "song_catalog", "song_docs")
 
 
@@ -17,6 +21,21 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def split_by_file_date(play_log: DataFrame) -> DataFrame:
+    """The log with a last column ``file_date``, stored in a folder per date.
+
+    A load that works date by date then reads each date's own files only. Long
+    days are spread over several files.
+    """
+    dated = play_log.withColumn("file_date", date_in_path("src_file"))
+    return stored(dated.repartitionByRange("file_date", "ts"), "log-by-date", "file_date")
+
+
+def file_dates(log: DataFrame) -> list[dt.date]:
+    """The file dates of a log split by them, in order: one per day of its span."""
+    return [r["file_date"] for r in log.select("file_date").distinct().orderBy("file_date").collect()]
+
+
 @dataclass
 class Inputs:
     """The raw inputs of one load, as lazily read DataFrames."""
