@@ -27,6 +27,7 @@ from tunedeck.sources.inputs import read_input
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 8192
 FIRST_WINDOW = 32
+WORDS_HELD = 300_000  # by each Python worker: about 60 MB
 _SEAM = re.compile(r"(?<=\S)(?=[ \n])")
 
 
@@ -43,7 +44,7 @@ class TreeCodec:
         for rank, token in self._bytes_of.items():
             self._length[rank] = len(token)
         plain = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._memo = WordMemo(lambda words: [plain.encode_ordinary(w) for w in words], self._length)
+        self._memo = WordMemo(lambda words: [plain.encode_ordinary(w) for w in words], self._length, WORDS_HELD)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._node(text, 0, len(text)), "<u4")
