@@ -10,6 +10,7 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunedeck import schemas
 from tunedeck.operators import star
@@ -23,9 +24,13 @@ from tunedeck.plans import (
     pipeline,
     sessions,
     sketches,
+    upkeep,
 )
 from tunedeck.plans.warehouse import Warehouse
-from tunedeck.sources.inputs import Inputs
+from tunedeck.session import stored
+from tunedeck.sources import json_load
+from tunedeck.sources.files import FileInputs
+from tunedeck.sources.inputs import Inputs, InputsBeforeCatalogueFiles
 
 
 def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -358,6 +363,33 @@ def artist_listener_components(spark: SparkSession, folder: str, min_shared: int
     return graph.artist_listener_components(_log(spark, folder), min_shared)
 
 
+def song_skip_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often listeners cut each song short by starting another."""
+    return sessions.song_skip_rate(_log(spark, folder))
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Most sessions open at the same moment of each day, and when."""
+    return sessions.peak_concurrent_sessions(_log(spark, folder))
+
+
+def recover_missed_matches(spark: SparkSession, folder: str, max_gap: float = 2.0) -> DataFrame:
+    """Catalogue songs of plays that miss an exact match by spelling or length only."""
+    inputs = Inputs(spark, folder)
+    return catalogue.recover_missed_matches(inputs.play_log, inputs.song_catalog, max_gap)
+
+
+def raw_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON keys and value types that the raw log lines and catalogue files carry."""
+    inputs = Inputs(spark, folder)
+    log_keys = [json_load.path_to_key(p) for p in json_load.json_paths_in_order(inputs.log_jsonpaths)]
+    lines = inputs.log_lines.select(F.array("line").alias("objects"))
+    bodies = inputs.song_docs.dropDuplicates(["src_file"]).select(json_load.object_texts(F.col("body")).alias("objects"))
+    return json_load.key_profile(lines, "log_lines", [k for k in log_keys if k]).unionByName(
+        json_load.key_profile(bodies, "song_docs", schemas.STG_SONGS.columns)
+    )
+
+
 # Sketches -----------------------------------------------------------------------
 
 
@@ -462,6 +494,50 @@ def write_clustered_star(spark: SparkSession, folder: str, buckets: int = 8) ->
     return wh.row_counts(schemas.STAR_TABLES)
 
 
+def unique_key_star(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The star with unique keys, so that repeated lines and listings count once; its song plays."""
+    wh = warehouse or Warehouse.fresh(spark, "unique-star")
+    wh.reset()
+    pipeline.stage_typed_inputs(wh, Inputs(spark, folder))
+    pipeline.populate_unique_star(wh)
+    return wh.table(schemas.SONGPLAY)
+
+
+def load_warehouse_from_files(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, logs: str = "log_data/", songs: str = "song_data/"
+) -> DataFrame:
+    """Raw log and catalogue files below a folder, found by path prefix, into all seven tables; the song plays."""
+    wh = warehouse or Warehouse.fresh(spark, "from-files")
+    wh.reset(schemas.ALL_TABLES + schemas.QUARANTINE_TABLES)
+    pipeline.run_elt(wh, FileInputs(spark, folder, logs, songs), typed=False)
+    return wh.table(schemas.SONGPLAY)
+
+
+def erase_cancelled_users(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Erase users who cancelled from a warehouse, which is loaded first if empty; rows per table before and after."""
+    wh = warehouse or Warehouse.fresh(spark, "erasure")
+    if not wh.exists(schemas.STG_EVENTS) or wh.table(schemas.STG_EVENTS).isEmpty():
+        pipeline.run_elt(wh, Inputs(spark, folder), raw=False)
+    before = stored(wh.row_counts().withColumnRenamed("n_rows", "rows_before"), "row-counts")
+    upkeep.erase_cancelled_users(wh)
+    return before.join(wh.row_counts().withColumnRenamed("n_rows", "rows_after"), "table_name")
+
+
+def late_catalogue_update(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Catalogue files that arrive after the load: song plays per song before and after."""
+    wh = warehouse or Warehouse.fresh(spark, "late-catalogue")
+    pipeline.run_elt(wh, InputsBeforeCatalogueFiles(spark, folder))
+
+    def plays(name: str) -> DataFrame:
+        return wh.table(schemas.SONGPLAY).groupBy("song_id").agg(F.count("*").alias(name))
+
+    before = stored(plays("rows_before"), "plays-per-song")
+    upkeep.add_catalogue_files(wh, Inputs(spark, folder).song_docs)
+    both = before.unionByName(plays("rows_after"), allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_after")]
+    return both.groupBy("song_id").agg(*counts)
+
+
 def incremental_load_by_day(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The split log loaded file date by file date; per-date counts of what each added."""
     wh = warehouse or Warehouse.fresh(spark, "daily")

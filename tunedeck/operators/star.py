@@ -170,3 +170,11 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
         .agg(F.min(F.struct(*others)).alias("_least"))
         .select(key, *[F.col(f"_least.{c}").alias(c) for c in others])
     )
+
+
+def one_row_per_play(songplay: DataFrame) -> DataFrame:
+    """One fact row per songplay_id: the first by song, artist, user, level, location and agent, nulls last."""
+    ranked = ("song_id", "artist_id", "user_id", "level", "location", "user_agent")
+    order = [part for c in ranked for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    first = songplay.groupBy("songplay_id").agg(F.min(F.struct(*order, "session_id", "start_time")).alias("_first"))
+    return first.select("songplay_id", "_first.*").select(*schemas.SONGPLAY.columns)

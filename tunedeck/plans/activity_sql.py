@@ -367,3 +367,38 @@ SELECT artist_id, list_sort(list(DISTINCT artist_name)) AS names,
        CAST(count(DISTINCT artist_name) AS INTEGER) AS n_names
 FROM song_catalog WHERE artist_name IS NOT NULL GROUP BY artist_id HAVING count(DISTINCT artist_name) >= 2
 """
+
+SONG_SKIP_RATE_SQL = _with(
+    """
+, p AS (SELECT DISTINCT * EXCLUDE (src_file) FROM log WHERE is_play),
+n AS (SELECT sessionid, ts, lead(ts) OVER (PARTITION BY sessionid ORDER BY ts) AS next_ts
+      FROM (SELECT DISTINCT sessionid, ts FROM p))
+SELECT artist, song, count(*) AS judged, count(*) FILTER ((next_ts - ts) / 1000.0 < length) AS skipped,
+       skipped / judged AS skip_rate
+FROM p JOIN n USING (sessionid, ts)
+WHERE next_ts IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL AND length IS NOT NULL GROUP BY artist, song
+"""
+)
+
+# The most sessions are open at the start of one of them, or at midnight.
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH s AS (SELECT sessionid, min(ts) AS a, max(ts) AS b FROM play_log GROUP BY sessionid),
+d AS (SELECT unnest(range((SELECT min(a) // 86400000 FROM s), (SELECT max(b) // 86400000 + 1 FROM s))) * 86400000 AS ms),
+m AS (SELECT a AS ms FROM s UNION SELECT ms FROM d),
+c AS (SELECT ms, count(*) AS n FROM m JOIN s ON ms BETWEEN a AND b GROUP BY ms)
+SELECT CAST(make_timestamp(ms * 1000) AS DATE) AS day, max(n) AS peak_sessions, arg_min(ms, (-n, ms)) AS peak_ms
+FROM c GROUP BY day
+"""
+
+RECOVER_MISSED_MATCHES_SQL = """
+WITH p AS (SELECT artist, song, length, count(*) AS plays FROM play_log
+           WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL AND length IS NOT NULL GROUP BY ALL),
+missed AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM song_catalog
+           WHERE title = song AND artist_name = artist AND trunc(duration) = trunc(length))),
+fits AS (SELECT m.*, song_id, artist_id, abs(length - duration) AS gap_s FROM missed m JOIN song_catalog c
+         ON trim(lower(nfc_normalize(song))) = trim(lower(nfc_normalize(title)))
+        AND trim(lower(nfc_normalize(artist))) = trim(lower(nfc_normalize(artist_name)))
+        AND abs(length - duration) <= 2)
+SELECT artist, song, length, song_id, artist_id, gap_s, plays FROM fits
+QUALIFY row_number() OVER (PARTITION BY artist, song, length ORDER BY gap_s, song_id, artist_id) = 1
+"""

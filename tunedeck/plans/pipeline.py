@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from tunedeck import schemas
 from tunedeck.operators import star
+from tunedeck.plans.analytics import primary_key_audit
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.schemas import TableSpec
 from tunedeck.session import ensure_checkpoint_dir
 from tunedeck.sources import json_load
+from tunedeck.sources.files import FileInputs
 from tunedeck.sources.inputs import Inputs, file_dates, split_by_file_date
 
 QUARANTINE_LINE_KEYS = ("src_file", "line_no")
@@ -49,12 +51,12 @@ DAYS_TABLE = TableSpec(
 # Staging loads ---------------------------------------------------------------------
 
 
-def parse_log_lines(inputs: Inputs) -> DataFrame:
+def parse_log_lines(inputs: Inputs | FileInputs) -> DataFrame:
     paths = json_load.json_paths_in_order(inputs.log_jsonpaths)
     return json_load.parse_lines_by_paths(inputs.log_lines, schemas.STG_EVENTS, paths)
 
 
-def parse_song_docs(inputs: Inputs) -> DataFrame:
+def parse_song_docs(inputs: Inputs | FileInputs) -> DataFrame:
     return json_load.parse_documents_by_name(inputs.song_docs, schemas.STG_SONGS)
 
 
@@ -111,7 +113,7 @@ def stage_typed_inputs(wh: Warehouse, inputs: Inputs) -> None:
     wh.append(schemas.STG_SONGS, star.stage_song_catalog(inputs.song_catalog))
 
 
-def load_staging(wh: Warehouse, inputs: Inputs, raw: bool = True, typed: bool = True) -> None:
+def load_staging(wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, typed: bool = True) -> None:
     """Events, then songs, from the raw and/or the typed inputs.
 
     Each staging table gets one append holding both sources, and each raw input
@@ -159,18 +161,18 @@ def populate_star(wh: Warehouse) -> None:
     wh.append(schemas.SONGPLAY, star.build_songplay(ev, so))
     wh.append(schemas.USERS, star.build_users(ev))
     wh.append(schemas.PLAYS_WITHOUT_USER, plays_without_user(ev))
-    wh.append(schemas.SONG, star.build_song(_with_id(so, "song_id")))
-    wh.append(schemas.ARTIST, star.build_artist(_with_id(so, "artist_id")))
-    wh.append(schemas.SONGS_WITHOUT_ID, _songs_without_id(so))
+    wh.append(schemas.SONG, star.build_song(with_id(so, "song_id")))
+    wh.append(schemas.ARTIST, star.build_artist(with_id(so, "artist_id")))
+    wh.append(schemas.SONGS_WITHOUT_ID, songs_without_id(so))
     wh.append(schemas.TIME, star.build_time(wh.table(schemas.SONGPLAY)))
 
 
-def _with_id(stg_songs: DataFrame, key: str) -> DataFrame:
+def with_id(stg_songs: DataFrame, key: str) -> DataFrame:
     """Catalogue rows that carry the dimension's key; the rest are set aside."""
     return stg_songs.where(F.col(key).isNotNull())
 
 
-def _songs_without_id(stg_songs: DataFrame) -> DataFrame:
+def songs_without_id(stg_songs: DataFrame) -> DataFrame:
     """Catalogue records a raw file gave without a song or artist id."""
     return stg_songs.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
 
@@ -182,7 +184,28 @@ def plays_without_user(ev: DataFrame) -> DataFrame:
     )
 
 
-def run_elt(wh: Warehouse, inputs: Inputs, raw: bool = True, typed: bool = True) -> DataFrame:
+def populate_unique_star(wh: Warehouse) -> None:
+    """Write the star with one row per declared key, then check keys and references.
+
+    Fails if a key repeats or a play names a user, song or artist without a row.
+    """
+    ev, so = wh.table(schemas.STG_EVENTS), wh.table(schemas.STG_SONGS)
+    wh.overwrite(schemas.SONGPLAY, star.one_row_per_play(star.build_songplay(ev, so)))
+    dimensions = {schemas.USERS: star.build_users(ev), schemas.SONG: star.build_song(so), schemas.ARTIST: star.build_artist(so)}
+    for spec, rows in dimensions.items():
+        wh.overwrite(spec, star.one_row_per_key(rows, spec.key))
+    plays = wh.table(schemas.SONGPLAY)
+    wh.overwrite(schemas.TIME, star.build_time(plays))
+    repeated = primary_key_audit({s.name: (wh.table(s), s.key) for s in (schemas.SONGPLAY, *dimensions)})
+    if not repeated.isEmpty():
+        raise ValueError(f"repeated keys in {wh.database}: {repeated.take(5)}")
+    for spec in dimensions:
+        unknown = plays.where(F.col(spec.key).isNotNull()).join(wh.table(spec), spec.key, "left_anti")
+        if not unknown.isEmpty():
+            raise ValueError(f"plays in {wh.database} without a row in {spec.name}: {unknown.take(5)}")
+
+
+def run_elt(wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, typed: bool = True) -> DataFrame:
     """Load staging, then populate the star; appends only. Returns row counts."""
     load_staging(wh, inputs, raw=raw, typed=typed)
     populate_star(wh)
@@ -250,9 +273,9 @@ class Refresh:
             (schemas.SONGPLAY, lambda: star.build_songplay(ev(), so())),
             (schemas.USERS, lambda: star.build_users(ev())),
             (schemas.PLAYS_WITHOUT_USER, lambda: plays_without_user(ev())),
-            (schemas.SONG, lambda: star.build_song(_with_id(so(), "song_id"))),
-            (schemas.ARTIST, lambda: star.build_artist(_with_id(so(), "artist_id"))),
-            (schemas.SONGS_WITHOUT_ID, lambda: _songs_without_id(so())),
+            (schemas.SONG, lambda: star.build_song(with_id(so(), "song_id"))),
+            (schemas.ARTIST, lambda: star.build_artist(with_id(so(), "artist_id"))),
+            (schemas.SONGS_WITHOUT_ID, lambda: songs_without_id(so())),
             (schemas.TIME, lambda: star.build_time(wh.table(schemas.SONGPLAY))),
         ]
 

@@ -59,6 +59,9 @@ REFERENCE_SQL = {
     "co_listened_song_pairs": a.CO_LISTENED_SONG_PAIRS_SQL,
     "catalogue_quality_report": a.CATALOGUE_QUALITY_REPORT_SQL,
     "artist_name_variants": a.ARTIST_NAME_VARIANTS_SQL,
+    "song_skip_rate": a.SONG_SKIP_RATE_SQL,
+    "peak_concurrent_sessions": a.PEAK_CONCURRENT_SESSIONS_SQL,
+    "recover_missed_matches": a.RECOVER_MISSED_MATCHES_SQL,
     "users_current_level": o.USERS_CURRENT_LEVEL_SQL,
     "users_level_history": o.USERS_LEVEL_HISTORY_SQL,
 }

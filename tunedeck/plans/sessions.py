@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunedeck.functions.calendar import event_date
 from tunedeck.functions.text import has_user, user_number
-from tunedeck.operators.sequence import with_previous
+from tunedeck.operators.sequence import HOUR_MS, hour_chunk, with_previous
 from tunedeck.operators.star import plays
 from tunedeck.schemas import PLAY_LOG_COLUMNS
 
@@ -251,3 +252,51 @@ def approx_session_length_quantiles(play_log: DataFrame, accuracy: int = 10_000)
     return q.select(F.inline(pairs)).select(
         F.col("p").cast("double").alias("p"), F.col("duration_s").cast("double").alias("duration_s")
     )
+
+
+def song_skip_rate(play_log: DataFrame) -> DataFrame:
+    """Share of each song's plays cut short by the session's next play.
+
+    The next play is the one with the least greater ts, so the steps are taken
+    between the distinct play times of a session. Its last play is not judged.
+    """
+    p = plays(play_log).select(*[c for c in PLAY_LOG_COLUMNS if c != "src_file"]).distinct()
+    times = plays(play_log).select("sessionid", "ts").distinct()
+    steps = with_previous(times, ["sessionid"], ["ts"], ["ts"]).where("prev_ts is not null")
+    nexts = steps.select("sessionid", F.col("prev_ts").alias("ts"), F.col("ts").alias("_next"))
+    known = p.where("artist is not null and song is not null and length is not null")
+    skipped = (F.col("_next") - F.col("ts")) / F.lit(1000.0) < F.col("length")
+    return (
+        known.join(nexts, ["sessionid", "ts"])
+        .groupBy("artist", "song")
+        .agg(F.count("*").alias("judged"), F.count(F.when(skipped, 1)).alias("skipped"))
+        .withColumn("skip_rate", F.col("skipped") / F.col("judged"))
+    )
+
+
+def peak_concurrent_sessions(play_log: DataFrame) -> DataFrame:
+    """Most sessions open at one millisecond of each day, and the earliest such millisecond.
+
+    A session is cut at full hours. Within an hour the number of open sessions is
+    a running sum over its distinct start and end times, so no task sorts more
+    than one hour, however long the log is.
+    """
+    spans = play_log.groupBy("sessionid").agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"))
+    hours = F.sequence(hour_chunk("_from"), hour_chunk("_to"))
+    cut = spans.where("_from is not null").select("_from", "_to", F.explode(hours).alias("_hour"))
+    opens = F.struct(F.greatest("_from", F.col("_hour") * HOUR_MS).alias("ms"), F.lit(1).alias("change"))
+    closes = F.struct((F.col("_to") + 1).alias("ms"), F.lit(-1).alias("change"))
+    changes = (
+        cut.select("_hour", F.inline(F.array(opens, closes)))
+        .where(hour_chunk("ms") == F.col("_hour"))
+        .groupBy("_hour", "ms")
+        .agg(F.sum("change").alias("change"))
+    )
+    running = F.sum("change").over(Window.partitionBy("_hour").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0))
+    peak = F.max(F.struct(F.col("_open"), (-F.col("ms")).alias("_earliest")))
+    return (
+        changes.withColumn("_open", running)
+        .groupBy(event_date("ms").alias("day"))
+        .agg(peak.alias("_peak"))
+        .select("day", F.col("_peak._open").alias("peak_sessions"), (-F.col("_peak._earliest")).alias("peak_ms"))
+    )

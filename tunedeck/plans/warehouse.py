@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,14 @@ class Warehouse:
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         self._write(spec, df, overwrite=True)
 
+    def replace(self, spec: TableSpec, df: DataFrame) -> None:
+        """Give the table new rows, which may be read from the table itself; its old files go."""
+        new = replace(spec, name=f"{spec.name}_new")
+        self.drop_table(new)
+        self.append(new, df)
+        self.drop_table(spec)
+        self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(spec)}")
+
     def _write(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> None:
         if not self.exists(spec):
             self.create_table(spec)

@@ -1,8 +1,8 @@
 """Session helpers: the shared work folder and a configured session for local runs.
 
 Jobs never choose where a cluster keeps its intermediate data. They read the
-folder the cluster names in ``spark.checkpoint.dir``; only when that is unset
-(a local run or a test) do they set one, under the session's warehouse folder.
+folder the cluster names in ``spark.checkpoint.dir``. Where that is unset, they
+use one under the session's warehouse folder, unless only one machine would see it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{warehouse}/{_WORK_SUBDIR}"
 
 

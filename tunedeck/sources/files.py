@@ -1,49 +1,66 @@
-"""Reading raw JSON files from a folder tree (any Hadoop file system URI).
-
-A source is a path prefix: every file below it is read, at any depth, as the
-bulk load of a warehouse would. Folders are not ``key=value`` partitions, so
-recursive file lookup is used instead of partition discovery. Each file is read
-whole (``wholetext``) so that lines keep their line numbers; log files are
-produced in bounded chunks (one per day and chunk number), so a file always
-fits a task.
+"""Raw text files found by path prefix, in any file system that Spark reads.
+
+A prefix selects every file at any depth whose path starts with it, and may end
+inside a name: ``log_data/2018/1`` selects October to December. Folders are not
+``key=value`` partitions, so files are looked up recursively. Each file is read
+whole, so that lines keep their numbers; logs arrive in bounded chunks, each of
+which fits a task.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _relative(path_col, root: str):
-    """The file path below ``root``, whatever URI form the file system reports."""
-    bare = root.split("://", 1)[-1].split(":", 1)[-1] if root.startswith(("file:", "hdfs:", "s3")) else root
-    bare = bare.rstrip("/")
-    return F.regexp_extract(path_col, "^.*?" + _java_quote(bare) + "/(.*)$", 1)
-
+def scan_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """(src_file, body) of every file whose path below ``root`` starts with ``prefix``.
 
-def _java_quote(text: str) -> str:
-    return "\\Q" + text + "\\E"
-
-
-def scan_files(spark: SparkSession, prefix: str, suffix: str = ".json") -> DataFrame:
-    """(src_file, body) for every file under ``prefix`` whose name ends with ``suffix``."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .text(prefix)
+    A final newline ends the text and is not part of it.
+    """
+    root = root.rstrip("/")
+    raw = spark.read.text(f"{root}/{prefix}*", wholetext=True, recursiveFileLookup=True)
+    below = "^.*?\\Q" + re.sub("^[a-z0-9]+:/*", "/", root) + "\\E/"
+    return raw.select(
+        F.regexp_replace("_metadata.file_path", below, "").alias("src_file"),
+        F.regexp_replace("value", "\\n\\z", "").alias("body"),
     )
-    return raw.select(_relative(F.col("_metadata.file_path"), prefix).alias("src_file"), F.col("value").alias("body"))
 
 
-def scan_lines(spark: SparkSession, prefix: str, suffix: str = ".json") -> DataFrame:
-    """(src_file, line_no, line) for every line of every file under ``prefix``.
+def scan_lines(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """(src_file, line_no, line) of every line of these files.
 
-    A final newline does not make an extra empty line; other empty lines are kept
-    so that a load can set them aside.
+    Empty lines are kept, so that a load can set them aside.
     """
-    files = scan_files(spark, prefix, suffix)
-    body = F.regexp_replace(F.col("body"), "\\n$", "")
-    return files.select("src_file", F.posexplode(F.split(body, "\\n")).alias("pos", "line")).select(
+    lines = F.posexplode(F.split("body", "\\n")).alias("pos", "line")
+    return scan_files(spark, root, prefix).select("src_file", lines).select(
         "src_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+@dataclass
+class FileInputs:
+    """The raw inputs of a load, as files below ``root``."""
+
+    spark: SparkSession
+    root: str
+    logs: str = "log_data/"
+    songs: str = "song_data/"
+    json_paths: str = "log_jsonpaths.json"
+
+    @property
+    def log_lines(self) -> DataFrame:
+        return scan_lines(self.spark, self.root, self.logs)
+
+    @property
+    def song_docs(self) -> DataFrame:
+        return scan_files(self.spark, self.root, self.songs)
+
+    @property
+    def log_jsonpaths(self) -> DataFrame:
+        """The key list of a file such as ``{"jsonpaths": ["$['artist']", "$['auth']"]}``."""
+        paths = F.from_json("body", "jsonpaths array<string>")["jsonpaths"]
+        return scan_files(self.spark, self.root, self.json_paths).select(F.posexplode(paths).alias("col_pos", "json_path"))

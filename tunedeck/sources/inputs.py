@@ -65,3 +65,11 @@ class Inputs:
     @property
     def song_docs(self) -> DataFrame:
         return self.table("song_docs")
+
+
+class InputsBeforeCatalogueFiles(Inputs):
+    """The same inputs before any raw catalogue file has arrived."""
+
+    @property
+    def song_docs(self) -> DataFrame:
+        return super().song_docs.limit(0)

@@ -156,6 +156,14 @@ def parse_lines_by_paths(lines: DataFrame, spec: TableSpec, json_paths: Sequence
     return _typed_columns(base, "line", spec, keys, list(json_paths)).drop("line")
 
 
+def object_texts(body: Column) -> Column:
+    """The texts of a body's JSON objects, one after the other with or without white space between."""
+    body = F.coalesce(body, F.lit(""))
+    return F.when(is_one_object(body), F.array(body)).otherwise(
+        F.filter(F.split(body, r"(?<=\})\s*(?=\{)|^\s+$"), lambda p: F.trim(p) != "")
+    )
+
+
 def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse (src_file, body) rows into one row per JSON object of each body.
 
@@ -166,12 +174,8 @@ def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """
     keys = [f.name for f in spec.schema.fields]
     paths = [f"$['{k}']" for k in keys]
-    body = F.coalesce(F.col("body"), F.lit(""))
-    parts = F.when(is_one_object(body), F.array(body)).otherwise(
-        F.filter(F.split(body, r"(?<=\})\s*(?=\{)|^\s+$"), lambda p: F.trim(p) != "")
-    )
     exploded = spread(docs.select("src_file", "body")).select(
-        "src_file", "body", F.explode_outer(parts).alias("_text")
+        "src_file", "body", F.explode_outer(object_texts(F.col("body"))).alias("_text")
     )
     judged = _typed_columns(exploded, "_text", spec, keys, paths)
     verdict = F.max("_reason").over(Window.partitionBy("src_file", "body"))
@@ -200,3 +204,37 @@ def json_paths_in_order(log_jsonpaths: DataFrame) -> list[str]:
     """The positional key list as a Python list (a fixed, tiny metadata table)."""
     rows = log_jsonpaths.orderBy("col_pos").select("json_path").collect()
     return [r["json_path"] for r in rows]
+
+
+def key_profile(texts: DataFrame, source: str, loaded_keys: Sequence[str]) -> DataFrame:
+    """Top-level keys and value types of the JSON objects in ``texts``, a column of arrays named ``objects``.
+
+    Arrays with a text that is not exactly one object are left out. ``is_loaded``
+    tells whether a key is one of ``loaded_keys``.
+    """
+    good = texts.where((F.size("objects") > 0) & F.forall("objects", is_one_object))
+    values = F.expr("cast(try_parse_json(_text) as map<string, variant>)")
+    kinds = F.transform_values(values, lambda _, v: F.coalesce(F.schema_of_variant(v), F.lit("VOID")))
+    # One entry without a key counts the object itself.
+    entries = F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("value"))),
+        F.coalesce(F.map_entries(kinds), F.array()),
+    )
+    kind = F.regexp_extract("value", "^[A-Z]*", 0)
+    value_type = (
+        F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+        .when(kind == "ARRAY", "array").when(kind == "OBJECT", "object").otherwise("number")
+    )
+    counts = (
+        good.select(F.explode("objects").alias("_text"))
+        .select(F.inline(entries))
+        .groupBy(F.col("key").alias("json_key"), value_type.alias("value_type"))
+        .agg(F.count("*").alias("objects"))
+        .withColumn("source", F.lit(source))
+    )
+    everything = F.max(F.when(F.col("json_key").isNull(), F.col("objects"))).over(Window.partitionBy("source"))
+    return (
+        counts.withColumn("all_objects", everything)
+        .where("json_key is not null")
+        .select("source", "json_key", "value_type", "objects", "all_objects", F.col("json_key").isin(*loaded_keys).alias("is_loaded"))
+    )
