@@ -197,8 +197,9 @@ def test_match_report_agrees_with_fact(spark, small):
 
 
 def test_models_produce_scores(spark, medium):
-    churn = jobs.churn_prediction(spark, medium)
-    assert churn.where("churn_score < 0 OR churn_score > 1").count() == 0
+    for scores, name in ((jobs.churn_prediction(spark, medium), "churn_score"), (jobs.upgrade_propensity(spark, medium), "upgrade_score")):
+        found = scores.collect()
+        assert found and all(0 <= r[name] <= 1 for r in found) and len({r.user_id for r in found}) == len(found)
     recs = jobs.song_recommendations(spark, medium)
     assert recs.groupBy("user_id").count().where("count <> 10").count() == 0
     fact = jobs.build_songplay(spark, medium).where("song_id IS NOT NULL").select("user_id", "song_id")
@@ -247,3 +248,26 @@ def test_json_texts_of_one_and_of_several_objects(spark):
     docs = spark.createDataFrame([(f"f{i}", b) for i, b in enumerate(bodies)], "src_file string, body string")
     got = good_rows(parse_documents_by_name(docs, schemas.STG_SONGS), schemas.STG_SONGS).collect()
     assert sorted((r.song_id, int(r.duration)) for r in got) == [("S1", 7), ("S2", 7), ("S3", 7), ("S4", 7)]
+
+
+def test_models_rank_users_by_what_came_before_the_outcome(spark):
+    from tunedeck.plans import models
+
+    # A made-up log of five fortnights. Users who meet many errors in one leave or upgrade in the next.
+    fortnight, rows = 14 * 86_400_000, []
+    for user in range(300):
+        bad_from = user % 10 if user % 10 < 5 else None
+        for period in range(5):
+            if bad_from is not None and period > bad_from:
+                rows += [(str(user), (period * fortnight + 5000), page) for page in ("Submit Upgrade", "Cancellation Confirmation")]
+                break
+            errors = 8 if period == bad_from else user % 3
+            rows += [(str(user), period * fortnight + 1000 * n + user, "Error" if n < errors else "NextSong") for n in range(20)]
+    rows.append(("", 5 * fortnight - 1, "Home"))
+    log = spark.createDataFrame(rows, "userid string, ts bigint, page string").selectExpr("*", "'free' as level", "1L as sessionid")
+    for model in (models.churn_prediction, models.upgrade_propensity):
+        scores = {r[0]: r for r in model(log).collect()}
+        at_risk = [r[1] for user, r in scores.items() if user % 10 == 4]
+        others = [r[1] for user, r in scores.items() if user % 10 >= 5]
+        assert len(at_risk) == 30 and len(others) == 150 and min(at_risk) > max(others)
+        assert next(iter(scores.values())).holdout_auc > 0.95
