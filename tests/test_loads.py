@@ -5,6 +5,8 @@ catalogue duplicates, case-sensitive matching, null join keys, quoted and empty
 user ids, a daylight-saving-gap time and ISO week edges.
 """
 
+import json
+
 import pytest
 
 from tunedeck import jobs, schemas
@@ -132,12 +134,20 @@ def test_fact_ids_and_calendar(spark, golden):
     assert ("2018-03-11 02:30:00", 10, 2018, "0") in weeks
 
 
-def test_null_start_time_fails_the_write(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("nullts"))
-    lines = ['{"page":"NextSong","userId":"1","sessionId":7,"song":"x","artist":"y","length":1}']
-    _write_inputs(spark, folder, lines, SONG_DOCS)
-    with pytest.raises(Exception, match="required column"):
-        jobs.run_elt(spark, folder)
+@pytest.mark.parametrize("key, column", [("ts", "songplay.songplay_id"), ("sessionId", "songplay.songplay_id")])
+def test_play_without_a_key_fails_its_write_but_not_a_load(spark, tmp_path_factory, key, column):
+    from tunedeck.operators import star
+
+    folder = str(tmp_path_factory.mktemp("without-key"))
+    record = {"page": "NextSong", "userId": "1", "sessionId": 7, "ts": 1541980799999, "song": "x", "artist": "y", "length": 1}
+    del record[key]
+    _write_inputs(spark, folder, [json.dumps(record), LOG_LINES[0]], SONG_DOCS)
+    wh = Warehouse.fresh(spark, "without-key")
+    counts = _counts(jobs.run_elt(spark, folder, wh))
+    assert (counts["stg_events"], counts["songplay"], counts["time"], counts["users"]) == (2, 1, 1, 2)
+    assert wh.table(schemas.PLAYS_WITHOUT_KEY).count() == 1
+    with pytest.raises(Exception, match=f"required column {column}"):
+        wh.append(schemas.SONGPLAY, star.build_songplay(wh.table(schemas.STG_EVENTS), wh.table(schemas.STG_SONGS)))
 
 
 def test_daylight_saving_gap_time_in_another_zone(spark, golden):
@@ -163,14 +173,6 @@ def test_daylight_saving_gap_time_in_another_zone(spark, golden):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_null_session_fails_the_fact_write(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("nullsession"))
-    lines = ['{"page":"NextSong","userId":"1","ts":1541980799999,"song":"x","artist":"y","length":1}']
-    _write_inputs(spark, folder, lines, SONG_DOCS)
-    with pytest.raises(Exception, match="songplay.songplay_id"):
-        jobs.run_elt(spark, folder)
-
-
 def test_catalog_operations(spark, golden):
     from tunedeck import steps
 

@@ -153,12 +153,14 @@ def populate_star(wh: Warehouse) -> None:
     """Append songplay, users, song, artist and time, in that order.
 
     Every build reads the staging tables as stored; time reads the songplay
-    table as written. Plays without a user id, and catalogue records without a
-    song or artist id, are set aside rather than failing the whole load.
+    table as written. Plays without a session, time or user id, and catalogue
+    records without a song or artist id, are missing from the table that requires
+    the value only, and are set aside rather than failing the whole load.
     """
     ev = wh.table(schemas.STG_EVENTS)
     so = wh.table(schemas.STG_SONGS)
-    wh.append(schemas.SONGPLAY, star.build_songplay(ev, so))
+    wh.append(schemas.SONGPLAY, star.build_songplay(with_play_key(ev), so))
+    wh.append(schemas.PLAYS_WITHOUT_KEY, plays_without_key(ev))
     wh.append(schemas.USERS, star.build_users(ev))
     wh.append(schemas.PLAYS_WITHOUT_USER, plays_without_user(ev))
     wh.append(schemas.SONG, star.build_song(with_id(so, "song_id")))
@@ -167,6 +169,15 @@ def populate_star(wh: Warehouse) -> None:
     wh.append(schemas.TIME, star.build_time(wh.table(schemas.SONGPLAY)))
 
 
+def with_play_key(events: DataFrame) -> DataFrame:
+    """Events with a session and a time, which make up a song play's key."""
+    return events.where("sessionid is not null and ts is not null")
+
+
+def plays_without_key(events: DataFrame) -> DataFrame:
+    return star.plays(events).where("sessionid is null or ts is null")
+
+
 def with_id(stg_songs: DataFrame, key: str) -> DataFrame:
     """Catalogue rows that carry the dimension's key; the rest are set aside."""
     return stg_songs.where(F.col(key).isNotNull())
@@ -270,7 +281,8 @@ class Refresh:
             (schemas.BAD_LOG_LINES, lambda: json_load.bad_rows(parse_log_lines(inputs), QUARANTINE_LINE_KEYS)),
             (schemas.STG_SONGS, staged_songs),
             (schemas.BAD_SONG_FILES, lambda: json_load.bad_rows(parse_song_docs(inputs), QUARANTINE_FILE_KEYS)),
-            (schemas.SONGPLAY, lambda: star.build_songplay(ev(), so())),
+            (schemas.SONGPLAY, lambda: star.build_songplay(with_play_key(ev()), so())),
+            (schemas.PLAYS_WITHOUT_KEY, lambda: plays_without_key(ev())),
             (schemas.USERS, lambda: star.build_users(ev())),
             (schemas.PLAYS_WITHOUT_USER, lambda: plays_without_user(ev())),
             (schemas.SONG, lambda: star.build_song(with_id(so(), "song_id"))),

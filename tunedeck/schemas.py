@@ -146,5 +146,8 @@ PLAYS_WITHOUT_USER = TableSpec(
     "plays_without_user",
     _struct(("session_id", L), ("ts", L), ("level", S), ("location", S), ("user_agent", S)),
 )
+PLAYS_WITHOUT_KEY = TableSpec("plays_without_key", STG_EVENTS.schema)
 SONGS_WITHOUT_ID = TableSpec("songs_without_id", STG_SONGS.schema)
-QUARANTINE_TABLES: tuple[TableSpec, ...] = (BAD_LOG_LINES, BAD_SONG_FILES, PLAYS_WITHOUT_USER, SONGS_WITHOUT_ID)
+QUARANTINE_TABLES: tuple[TableSpec, ...] = (
+    BAD_LOG_LINES, BAD_SONG_FILES, PLAYS_WITHOUT_USER, PLAYS_WITHOUT_KEY, SONGS_WITHOUT_ID,
+)
