@@ -78,5 +78,23 @@ def test_groups_equal_brute_force(spark, tile_rows):
     assert len(set(want.values())) < len(docs)
 
 
+def test_null_and_repeated_ids_leave_links_as_they_are(spark):
+    rng = random.Random(2)
+    texts = []
+    for _ in range(30):
+        base = [f"w{rng.randrange(300)}" for _ in range(300)]
+        texts += [" ".join(base), " ".join([*base[:-1], "changed"])]
+    docs = [(None if i % 3 == 0 or i < 4 else i // 2 * 2 % 50, t) for i, t in enumerate(texts)]
+    prints = [_plain_fingerprint(t, 4) for t in texts]
+    root = _plain_components([(f, f) for f in sorted(set(prints))], 4)
+    least = {}
+    for (doc_id, _), f in zip(docs, prints):
+        least[root[f]] = min((i for i in (least.get(root[f]), doc_id) if i is not None), default=None)
+    got = simhash_groups(spark.createDataFrame(docs, "doc_id long, text string"), 4, 4).collect()
+    want = [(doc_id, f, least[root[f]]) for (doc_id, _), f in zip(docs, prints)]
+    assert len(least) < len(set(prints)) and None in least.values()
+    assert sorted(map(str, ((r.doc_id, r.fp % 2**64, r.component_id) for r in got))) == sorted(map(str, want))
+
+
 def test_no_documents(spark):
     assert simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -102,23 +102,23 @@ def tile_links(a: np.ndarray, b: np.ndarray | None, radius: int) -> tuple[np.nda
 
 
 def _tile_pairs(classes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
-    """Pairs of tiles of ``classes`` (fp, id) whose population counts differ by at most ``radius``."""
+    """Pairs of tiles of distinct fingerprints (fp) whose population counts differ by at most ``radius``."""
     spark = classes.sparkSession
     counted = classes.withColumn("pop", F.bit_count("fp"))
     sizes = counted.groupBy("pop").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     tiles = (
         counted.join(F.broadcast(sizes), "pop")  # at most 65 rows
         .groupBy("pop", F.pmod(F.xxhash64("fp"), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list("fp").alias("fps"), F.collect_list("id").alias("ids"))
+        .agg(F.collect_list("fp").alias("fps"))
     )
-    names = ("pop", "tile", "fps", "ids")
+    names = ("pop", "tile", "fps")
     a = tiles.select(*(F.col(c).alias(f"{c}_a") for c in names), F.explode(F.sequence(F.lit(0), F.lit(radius))).alias("apart"))
     a = a.withColumn("pop_b", F.col("pop_a") + F.col("apart"))
     b = tiles.select(*(F.col(c).alias(f"{c}_b") for c in names))
     pairs = a.join(b, "pop_b").where("apart > 0 or tile_a <= tile_b")
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return pairs.repartition(spread, "pop_a", "tile_a", "pop_b", "tile_b").select(
-        (F.expr("apart = 0 and tile_a = tile_b")).alias("same"), "fps_a", "ids_a", "fps_b", "ids_b"
+        (F.expr("apart = 0 and tile_a = tile_b")).alias("same"), "fps_a", "fps_b"
     )
 
 
@@ -128,9 +128,10 @@ def simhash_groups(
     """Groups of documents linked by fingerprints at most ``radius`` bits apart.
 
     Takes (doc_id, text) and returns doc_id, fp (the fingerprint as a long) and
-    component_id, the least doc_id that links lead to. Documents with equal
-    fingerprints are compared once. Null and empty texts have fingerprint 0 and
-    link like any other. Other columns are left out.
+    component_id, the least doc_id that links lead to, or null if none there has
+    one. Links join fingerprints, so null and repeated ids do not disturb them.
+    Documents with equal fingerprints are compared once. Null and empty texts have
+    fingerprint 0 and link like any other. Other columns are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -143,18 +144,19 @@ def simhash_groups(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                same, *columns = (batch.column(c)[i] for c in range(5))
-                fps_a, ids_a, fps_b, ids_b = (c.values.to_numpy() for c in columns)
+                same, *columns = (batch.column(c)[i] for c in range(3))
+                fps_a, fps_b = (c.values.to_numpy() for c in columns)
                 same = same.as_py()
-                ids = ids_a if same else np.concatenate([ids_a, ids_b])
+                fps = fps_a if same else np.concatenate([fps_a, fps_b])
                 a, b = tile_links(fps_a.view("<u8"), None if same else fps_b.view("<u8"), radius)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(fps[a]), pa.array(fps[b])], names=["a", "b"])
 
     prints = docs.select("doc_id", simhash("text").alias("fp")).checkpoint()
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("id"))
     links = _tile_pairs(classes, radius, tile_rows).mapInArrow(compare, "a long, b long")
-    labels = component_labels(links).withColumnRenamed("node", "id")
-    groups = classes.join(labels, "id", "left").select("fp", F.coalesce("label", "id").alias("component_id"))
+    labels = component_labels(links).withColumnRenamed("node", "fp")
+    members = classes.join(labels, "fp", "left").select("fp", "id", F.coalesce("label", "fp").alias("label"))
+    groups = members.join(members.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("fp", "component_id")
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
