@@ -11,6 +11,11 @@ PAGES = {
     f"<body><div id=main><h2>Title</h2><div><p>{LONG}</p><ul><li>one<li>two, three</ul></div></div><div class='side-bar sidebar'><p>{LONG}</p></div>"
     f"<section id='comments'><p>{LONG}</p></section><form><p>{LONG}</p></form><script>if (a<b) '<p>no</p>'</script></body>":
         f"Title\n{LONG.strip()}\none\ntwo, three",
+    f"<body><div class='layout has-sidebar'><div class=menu>{'<a href=x>A page of the site</a> ' * 99}</div><article><p>{LONG}</p></article>"
+    f"<div class=sidebar><p>Other, news.</p></div></div></body>": LONG.strip(),
+    f"<body><form><div id='content-with-comments'><p>{LONG}</p><p>{LONG}</p><div id=comments><p>{LONG}</p></div></div></form></body>":
+        f"{LONG.strip()}\n{LONG.strip()}",
+    f"<body><article><div class='text share-enabled'><p>{LONG}</p></div></article><div id=comments><p>{LONG * 3}</p></div></body>": LONG.strip(),
     "<p>only &lt;this&gt; &eacute; 5 < 6 &am": "only <this> é 5 < 6 &am",
     "no markup at all": "no markup at all",
     "<article><!-- <p>gone</p> --><p>kept</p><div class=\"cookie-notice\">ok?</div></article>": "kept",

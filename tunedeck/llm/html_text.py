@@ -4,7 +4,8 @@ Text that belongs together sits under the same path of tags. For every path
 from the root to a text, the text length and punctuation per text node are
 counted; paths are smoothed with those that share their parents, both ratios
 are fused, and paths well below the page's level are dropped. Elements that are
-page furniture by their tag, role or class never count.
+page furniture by their tag, role or class do not count, unless they are wrapped
+around the article or most of the text.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ _INLINE = {
     "time", "tt", "u", "var",
 }
 _FURNITURE_TAGS = {
-    "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video",
+    "nav", "footer", "aside", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video",
     "head",
 }
 # Words in class, id or role that mark page furniture.
@@ -57,16 +58,52 @@ _FURNITURE_WORDS = {
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
+def _furniture(tag: str, attributes: str, inside_article: bool) -> int:
+    """2 for page furniture, 1 for what is furniture unless it wraps the article, 0 for anything else."""
     if tag in _FURNITURE_TAGS or tag == "header" and not inside_article:
-        return True
+        return 2
+    if tag == "form":
+        return 1
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(
+        return 0
+    return int(any(
         word in _FURNITURE_WORDS
         for value in _ROLE.findall(attributes)
         for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())
+    ))
+
+
+def _hidden(tags: list[str], parents: list[int], marks: list[int], sizes: list[int]) -> list[bool]:
+    """Whether each element is or lies in page furniture. Element 0 is the page; parents come before children.
+
+    ``marks`` are those of _furniture, ``sizes`` the characters outside links.
+    An element marked 1 is open, and its children are judged by themselves, if it
+    contains the article or most of the article's text. Where no article can be
+    seen from outside, one with most of the page's text is open too.
+    """
+    n, below = len(tags), list(sizes)
+    for i in range(n - 1, 0, -1):
+        below[parents[i]] += below[i]
+    worst = list(marks)
+    for i in range(1, n):
+        worst[i] = max(worst[i], worst[parents[i]])
+    if not any(m == 1 for m in worst):
+        return [m == 2 for m in worst]
+    find = lambda mark: next(
+        (max(found, key=below.__getitem__) for tag in ("article", "main") if (found := [i for i in range(n) if tags[i] == tag and worst[i] == mark and below[i]])), 0
     )
+    seen = find(0)
+    article = seen or find(1)
+    around, i = set(), article
+    while i:
+        i = parents[i]
+        around.add(i)
+    inside, hidden = [i == article for i in range(n)], [False] * n
+    for i in range(1, n):
+        inside[i] = inside[i] or inside[parents[i]]
+        most = inside[i] and 2 * below[i] > below[article] or not seen and 2 * below[i] > below[0]
+        hidden[i] = hidden[parents[i]] or marks[i] == 2 or marks[i] == 1 and i not in around and not most
+    return hidden
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
@@ -75,14 +112,20 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     References are decoded and white space is one space. Inline elements and
     line breaks do not end a block; block elements do.
     """
-    stack: list[tuple[str, bool]] = []  # open block elements, and whether they are or lie in furniture
-    blocks, held, at, raw = [], [], 0, None
+    tags, parents, marks, sizes = [""], [0], [0], [0]  # of every block element; the first is the page
+    stack: list[tuple[str, int, bool]] = []  # open elements: tag, number, and whether they are or lie in furniture of mark 2
+    blocks, held, at, raw, linked = [], [], 0, None, False
 
     def end_block() -> None:
         text = _SPACE.sub(" ", unescape("".join(held)).replace("\xa0", " ")).strip() if held else ""
         held.clear()
         if text:
-            blocks.append((tuple(tag for tag, _ in stack), text))
+            blocks.append((stack[-1][1] if stack else 0, tuple(tag for tag, *_ in stack), text))
+
+    def hold(text: str) -> None:
+        held.append(text)
+        if not linked:
+            sizes[stack[-1][1] if stack else 0] += len(text.strip())
 
     for token in _TOKEN.finditer(html):
         closing, tag = token[1], (token[2] or "").lower()
@@ -92,9 +135,11 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if token.start() < at:
             continue
-        if at < token.start() and not (stack and stack[-1][1]):
-            held.append(html[at : token.start()])
+        if at < token.start() and not (stack and stack[-1][2]):
+            hold(html[at : token.start()])
         at = token.end()
+        if tag == "a":
+            linked = not closing
         if not tag or tag in _INLINE:
             continue
         if tag in _RAW:
@@ -106,8 +151,9 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         end_block()
         if tag in _VOID:
             continue
+        linked = False  # a link that is never closed ends with its block
         if closing:
-            names = [name for name, _ in stack]
+            names = [name for name, *_ in stack]
             if tag in names:
                 del stack[len(names) - 1 - names[::-1].index(tag) :]
             continue
@@ -115,13 +161,17 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             stack.pop()
         while stack and stack[-1][0] in _CLOSES.get(tag, ()):
             stack.pop()
-        inside = any(name in ("article", "main") for name, _ in stack)
-        hidden = bool(stack and stack[-1][1]) or _is_furniture(tag, token[3] or "", inside)
-        stack.append((tag, hidden))
-    if not raw and not (stack and stack[-1][1]):
-        held.append(html[at:])
+        mark = _furniture(tag, token[3] or "", any(name in ("article", "main") for name, *_ in stack))
+        parents.append(stack[-1][1] if stack else 0)
+        stack.append((tag, len(tags), mark == 2 or bool(stack and stack[-1][2])))
+        tags.append(tag)
+        marks.append(mark)
+        sizes.append(0)
+    if not raw and not (stack and stack[-1][2]):
+        hold(html[at:])
     end_block()
-    return blocks
+    hidden = _hidden(tags, parents, marks, sizes)
+    return [(path, text) for i, path, text in blocks if not hidden[i]]
 
 
 def main_text(html: str | None) -> str:
