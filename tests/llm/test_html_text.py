@@ -25,6 +25,24 @@ PAGES = {
 }
 
 
+CELLS = [f"cell {i}" for i in range(60)]
+SHORT = {
+    "table": "<table><tbody>" + "".join(f"<tr><td>{c}</td></tr>" for c in CELLS) + "</tbody></table>",
+    "nested list": "<ul><li><ul><li><ul>" + "".join(f"<li>{c}</li>" for c in CELLS) + "</ul></li></ul></li></ul>",
+    "list in a div": "<div><div><ul>" + "".join(f"<li>{c}</li>" for c in CELLS) + "</ul></div></div>",
+}
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div><div>{}</div></div>", "<main><section>{}</section></main>"])
+@pytest.mark.parametrize("kind", SHORT)
+def test_short_text_among_paragraphs_stays(kind, around):
+    links = "<div><table><tr><td><ul><li><a href=x>Other page</a></ul></table></div>"
+    page = f"<body>{links}{around.format(f'<p>{LONG}</p>' * 10 + SHORT[kind])}</body>"
+    text = main_text(page).split("\n")
+    assert text[-70:] == [LONG.strip()] * 10 + CELLS
+    assert len(text) == 70 or around.startswith("<div>")
+
+
 @pytest.mark.parametrize("html", PAGES)
 def test_main_text(html):
     assert main_text(html) == PAGES[html]

@@ -3,7 +3,8 @@
 Text that belongs together sits under the same path of tags. For every path
 from the root to a text, the text length and punctuation per text node are
 counted; paths are smoothed with those that share their parents, both ratios
-are fused, and paths well below the page's level are dropped. Elements that are
+are fused, and paths well below the page's level are dropped, unless they lie
+below an element that holds the article's paragraphs. Elements that are
 page furniture by their tag, role or class do not count, unless they are wrapped
 around the article or most of the text.
 """
@@ -23,6 +24,8 @@ from tunedeck.sources.inputs import read_input
 
 # A path stays if its fused ratio reaches this share of the page's text-weighted mean.
 KEEP_SHARE = 0.1
+# Paths from this share of that mean on are the article's paragraphs.
+PARAGRAPH_SHARE = 0.5
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*+>""", re.S
@@ -174,6 +177,14 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return [(path, text) for i, path, text in blocks if not hidden[i]]
 
 
+def _paragraph_holders(paths: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The parents of the given paths, and the article or main element around each."""
+    holders = {path[:-1] for path in paths}
+    for path in paths:
+        holders.update(path[: i + 1] for i, tag in enumerate(path) if tag in ("article", "main") and not {"article", "main"} & {*path[i + 1 :]})
+    return holders
+
+
 def main_text(html: str | None) -> str:
     """The page's article, one block a line; empty for a null or empty page."""
     blocks = text_blocks(html or "")
@@ -196,10 +207,13 @@ def main_text(html: str | None) -> str:
         fused[path] = ratio(length[path], marks[path], nodes[path]) + ratio(*parent) / 2 + ratio(*grandparent) / 4
     total = sum(length.values())
     level = sum(fused[p] * length[p] for p in nodes) / total if total else 0.0
+    holders = _paragraph_holders([p for p in nodes if fused[p] >= PARAGRAPH_SHARE * level])
+    # Cells, list items and captions are short, however deep they lie, but belong to the paragraphs around them.
+    stays = {p: fused[p] >= KEEP_SHARE * level or any(p[:i] in holders for i in range(len(p))) for p in nodes}
     kept, below = [], False
     for path, text in reversed(blocks):
         heading = bool(path) and path[-1] in _HEADINGS
-        keep = fused[path] >= KEEP_SHARE * level or heading and below
+        keep = stays[path] or heading and below
         if keep:
             kept.append(text)
         below = keep
