@@ -1,4 +1,4 @@
-from tunedeck.llm.license_scan import NOTICES, license_of_files
+from tunedeck.llm.license_scan import NOTICES, license_of_files, own_licenses
 
 FILES = {
     "a/LICENSE": "Some preface here.\nReleased under the MIT License.\nAnd more words that follow it",
@@ -33,3 +33,11 @@ def test_nearest_licence_file_counts(spark):
     }
     assert license_of_files(files.limit(0), notices).count() == 0
     assert license_of_files(files, notices.limit(0)).where("license is not null").count() == 0
+
+
+def test_common_words_weigh_little_on_large_data(spark):
+    prose = "\n".join(["its authors wrote this by hand"] * 500)
+    files = [(f"{i}.txt", prose) for i in range(400)] + [("notice.txt", "Released under the MIT License by its authors.")]
+    notices = spark.createDataFrame([("MIT", "Released under the MIT License")], "license string, text string")
+    found = own_licenses(spark.createDataFrame(files, "path string, text string"), notices, 0.9).collect()
+    assert [(r.path, r.license) for r in found] == [("notice.txt", "MIT")]

@@ -7,6 +7,8 @@ directory above it that has a licence file. Everything is DataFrame operations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,22 +58,42 @@ def own_licenses(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_C
     held = wanted.withColumn("term", F.explode(_terms(F.col("text"))))
     vocabulary = [r.term for r in held.select("term").distinct().collect()]  # the notices' words, not the corpus's
     known = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)).cast("array<string>"))
-    # Texts are split once: weighing and matching both read what is stored here.
-    sentences = stored(sentences.select("path", F.size("terms").alias("n_terms"), known.alias("known")), "sentences")
+    # Texts are split once: counting, weighing and matching read what is stored here.
+    sentences = stored(sentences.select("path", "terms", known.alias("known")), "sentences")
+    counts = stored(sentences.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")), "terms")
 
-    seen = {r.term: r.n for r in sentences.select(F.explode("known").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
+    seen = {r.term: r.n for r in counts.join(F.broadcast(held.select("term").distinct()), "term").collect()}
     total = sentences.count()
-    rarity = lambda n: F.log(F.lit((1.0 + total) / (1.0 + n))) + 1
-    weights = spark.createDataFrame([(t, seen.get(t, 0)) for t in vocabulary], "term string, n long")
-    weights = weights.select("term", (F.log((1.0 + total) / (1.0 + F.col("n"))) + 1).alias("weight"))
-    weight_of = F.create_map(*[x for t in vocabulary for x in (F.lit(t), rarity(seen.get(t, 0)))]) if vocabulary else F.lit(None).cast("map<string,double>")
-
-    # By the Cauchy-Schwarz inequality no notice is closer than the share of known terms in the sentence.
+    rarity = lambda n: F.log((1.0 + total) / (1.0 + n)) + 1  # 1 at least
+    weight = {t: math.log((1 + total) / (1 + seen.get(t, 0))) + 1 for t in vocabulary}
+    weights = spark.createDataFrame(list(weight.items()), "term string, weight double")
+    weight_of = F.create_map(*[F.lit(x) for item in weight.items() for x in item]) if weight else F.lit(None).cast("map<string,double>")
+
+    # By the Cauchy-Schwarz inequality a sentence near a notice has one of the notice's rarest
+    # words: those without which the rest is too short to reach the cosine.
+    telling = set()
+    for row in held.groupBy("license", "text").agg(F.collect_set("term").alias("terms")).collect():
+        rest = sum(weight[t] ** 2 for t in row.terms)
+        least = min_cosine**2 * rest * (1 - 1e-9)
+        for term in sorted(row.terms, key=lambda t: (-weight[t], t)):
+            if rest < least:
+                break
+            telling.add(term)
+            rest -= weight[term] ** 2
+    # Nor is any notice closer than the share of known terms in the sentence, whose other terms weigh 1 at least.
     squares = F.aggregate("known", F.lit(0.0), lambda s, t: s + F.pow(weight_of[t], 2))
-    norm = F.col("share") + (F.col("n_terms") - F.size("known")) * F.pow(rarity(0), 2)
-    matched = sentences.where(F.size("known") > 0)
-    near = matched.select("path", "n_terms", "known", once(squares).alias("share")).select("path", "known", "share", norm.alias("norm"))
-    near = near.where(F.col("share") >= min_cosine**2 * F.col("norm"))
+    matched = sentences.where(F.arrays_overlap("known", F.array(*map(F.lit, sorted(telling))).cast("array<string>")))
+    near = matched.select("path", "terms", "known", once(squares).alias("share"))
+    near = near.where(F.col("share") >= min_cosine**2 * (F.col("share") + F.size("terms") - F.size("known")) * (1 - 1e-9))
+    near = stored(near.distinct(), "near")
+    norms = (
+        near.select("terms").distinct()
+        .select("terms", F.explode("terms").alias("term"))
+        .join(counts, "term")
+        .groupBy("terms")
+        .agg(F.sum(F.pow(rarity(F.col("n")), 2)).alias("norm"))
+    )
+    near = near.join(norms, "terms").select("path", "known", "norm")
 
     weighed = held.join(F.broadcast(weights), "term")  # one row per word of the notices
     lengths = weighed.groupBy("license", "text").agg(F.sum(F.pow("weight", 2)).alias("notice_norm"))
