@@ -11,6 +11,7 @@ import pytest
 
 from tunedeck import jobs, schemas
 from tunedeck.plans.warehouse import Warehouse
+from tunedeck.sources import json_load
 
 SONG_DOCS = [
     '{"num_songs":1,"song_id":"SO1","title":"Blue Hour","duration":152.92036,"year":0,"artist_id":"AR1",'
@@ -102,6 +103,47 @@ def test_bad_records_are_set_aside(spark, golden_with_bad):
     assert jobs.load_song_staging(spark, golden_with_bad).count() == 5 + 2
 
 
+def _staged_lines(spark, lines):
+    frame = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "src_file string, line_no int, line string")
+    paths = [f"$['{k}']" for k in schemas.EVENT_JSON_KEYS]
+    return json_load.parse_lines_by_paths(frame, schemas.STG_EVENTS, paths).orderBy("line_no").collect()
+
+
+def test_only_strict_json_objects_load(spark):
+    good = ['{"page":"a"}', ' {"page":"a"}\t', '{"x":{"page":1},"page":"a"}']
+    bad = ["{'page':'a'}", '{"page":"a"} x', '{"page":"a"},{"page":"a"}', '["a"]', '{page:"a"}', '{"page":"a"', "7", '{"length":NaN}']
+    rows = _staged_lines(spark, [*good, *bad, "", " \t", None])
+    assert [r._reason for r in rows] == [None] * 3 + ["not exactly one JSON object"] * len(bad) + ["empty"] * 3
+    assert [r.page for r in rows[:3]] == ["a"] * 3
+
+
+def test_numbers_keep_their_text(spark):
+    texts = ["1508672143156.0", "5", "1.50", "-0.0", "1E3", "12345678901234567890"]
+    nested = '{"x":{"registration":5},"registration":%s,"y":[{"registration":6}]}'
+    assert [r.registration for r in _staged_lines(spark, [nested % t for t in texts])] == texts
+    assert [r.registration for r in _staged_lines(spark, ['{"registration":"%s"}' % t for t in texts])] == texts
+
+
+def test_documents_of_several_objects(spark):
+    bodies = {
+        '{"title":"a} {b"}{"title":"c"}': ["a} {b", "c"], '{"title":"a"}\n\n{"title":"b"}\n': ["a", "b"], '{"title":"}{"}': ["}{"],
+        '{"title":"a"}{"title":"b"': None, '{"title":"a"} x {"title":"b"}': None, '{"title":"a"}{"year":"b"}': None, "": None, "\n": None,
+    }
+    frame = spark.createDataFrame([(b, b) for b in bodies], "src_file string, body string")
+    rows = json_load.parse_documents_by_name(frame, schemas.STG_SONGS).collect()
+    for body, titles in bodies.items():
+        got = [r for r in rows if r.src_file == body]
+        assert [r.title for r in got] == (titles or [None]), body
+        assert all((r._reason is None) == (titles is not None) for r in got), body
+
+
+def test_loads_count_good_and_bad(spark, golden_with_bad):
+    wh = Warehouse.fresh(spark, "totals")
+    jobs.load_event_staging(spark, golden_with_bad, wh)
+    jobs.load_song_staging(spark, golden_with_bad, wh)
+    assert sorted(map(tuple, wh.table(schemas.LOAD_TOTALS).collect())) == [("stg_events", 8, 4), ("stg_songs", 7, 2)]
+
+
 def test_staged_values(spark, golden):
     ev = {r["ts"]: r for r in jobs.load_event_staging(spark, golden).collect()}
     e1 = ev[1541980799999]

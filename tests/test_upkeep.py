@@ -7,6 +7,7 @@ import pytest
 
 from tunedeck import jobs, schemas
 from tunedeck.plans import pipeline, upkeep
+from tunedeck.plans.versions import VersionedWarehouse
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.sources.inputs import Inputs
 
@@ -21,19 +22,20 @@ def rows(table):
 
 
 def test_late_catalogue_files_end_like_a_load_with_them(spark, odd):
-    late, whole = Warehouse.fresh(spark, "late"), Warehouse.fresh(spark, "whole")
+    late, whole = VersionedWarehouse.fresh(spark, "late"), Warehouse.fresh(spark, "whole")
     counts = jobs.late_catalogue_update(spark, odd, late).collect()
     assert any(r.rows_after > r.rows_before for r in counts)
     pipeline.run_elt(whole, Inputs(spark, odd))
     for again in (False, True):
         if again:
-            upkeep.add_catalogue_files(late, Inputs(spark, odd).song_docs)
+            with late.change() as change:
+                upkeep.add_catalogue_files(change, Inputs(spark, odd).song_docs)
         for spec in (*schemas.ALL_TABLES, schemas.BAD_SONG_FILES, schemas.SONGS_WITHOUT_ID):
             assert rows(late.table(spec)) == rows(whole.table(spec)), (spec.name, again)
 
 
 def test_erasure_leaves_exactly_the_other_users(spark, odd):
-    wh = Warehouse.fresh(spark, "erasure-test")
+    wh = VersionedWarehouse.fresh(spark, "erasure-test")
     pipeline.run_elt(wh, Inputs(spark, odd), raw=False)
     events = wh.table(schemas.STG_EVENTS).collect()
     gone = {e.userid for e in events if e.page == "Cancellation Confirmation"} - {None}

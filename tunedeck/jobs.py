@@ -9,6 +9,8 @@ they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ from tunedeck.plans import (
     sketches,
     upkeep,
 )
+from tunedeck.plans.versions import VersionedWarehouse
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.session import stored
 from tunedeck.sources import json_load
-from tunedeck.sources.files import FileInputs
 from tunedeck.sources.inputs import Inputs, InputsBeforeCatalogueFiles
 
 
@@ -38,7 +40,10 @@ def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return star.stage_parsed_events(src.play_log), star.stage_song_catalog(src.song_catalog)
 
 
-def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, folder: str | None, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
+    """The seven tables: those of a stored warehouse, or built from the folder."""
+    if warehouse:
+        return {spec.name: warehouse.table(spec) for spec in schemas.ALL_TABLES}
     ev, so = _staged(spark, folder)
     fact = star.build_songplay(ev, so)
     return {
@@ -113,21 +118,21 @@ def build_time(spark: SparkSession, folder: str, warehouse: Warehouse | None = N
 # Questions over the star ---------------------------------------------------------
 
 
-def most_played_song(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
+def most_played_song(spark: SparkSession, folder: str | None, k: int = 1, warehouse: Warehouse | None = None) -> DataFrame:
     """Top k songs by fact rows, with titles."""
-    t = _star(spark, folder)
+    t = _star(spark, folder, warehouse)
     return analytics.most_played_song(t["songplay"], t["song"], k)
 
 
-def most_popular_artist(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
+def most_popular_artist(spark: SparkSession, folder: str | None, k: int = 1, warehouse: Warehouse | None = None) -> DataFrame:
     """Top k artists by fact rows, with names."""
-    t = _star(spark, folder)
+    t = _star(spark, folder, warehouse)
     return analytics.most_popular_artist(t["songplay"], t["artist"], k)
 
 
-def most_active_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def most_active_users(spark: SparkSession, folder: str | None, k: int = 10, warehouse: Warehouse | None = None) -> DataFrame:
     """Top k users by fact rows, matched or not, with names."""
-    t = _star(spark, folder)
+    t = _star(spark, folder, warehouse)
     return analytics.most_active_users(t["songplay"], t["users"], k)
 
 
@@ -136,9 +141,9 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.star_join(*_staged(spark, folder))
 
 
-def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def primary_key_audit(spark: SparkSession, folder: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Declared keys that repeat in the fact and dimensions."""
-    t = _star(spark, folder)
+    t = _star(spark, folder, warehouse)
     return analytics.primary_key_audit(
         {
             "songplay": (t["songplay"], "songplay_id"),
@@ -149,9 +154,9 @@ def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, folder: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Row counts of the seven tables after one load of the typed inputs."""
-    return analytics.table_row_counts(_star(spark, folder))
+    return analytics.table_row_counts(_star(spark, folder, warehouse))
 
 
 def catalogue_match_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,14 +165,14 @@ def catalogue_match_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.catalogue_match_report(ev, so)
 
 
-def song_listeners(spark: SparkSession, folder: str) -> DataFrame:
+def song_listeners(spark: SparkSession, folder: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Plays and distinct listeners of every matched song."""
-    return analytics.song_listeners(_star(spark, folder)["songplay"])
+    return analytics.song_listeners(_star(spark, folder, warehouse)["songplay"])
 
 
-def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
+def plays_by_release_decade(spark: SparkSession, folder: str | None, warehouse: Warehouse | None = None) -> DataFrame:
     """Plays of catalogue songs by release decade."""
-    t = _star(spark, folder)
+    t = _star(spark, folder, warehouse)
     return analytics.plays_by_release_decade(t["songplay"], t["song"])
 
 
@@ -504,35 +509,83 @@ def unique_key_star(spark: SparkSession, folder: str, warehouse: Warehouse | Non
 
 
 def load_warehouse_from_files(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, logs: str = "log_data/", songs: str = "song_data/"
+    spark: SparkSession, folder: str, warehouse: VersionedWarehouse | None = None, logs: str = "log_data/", songs: str = "song_data/"
 ) -> DataFrame:
     """Raw log and catalogue files below a folder, found by path prefix, into all seven tables; the song plays."""
-    wh = warehouse or Warehouse.fresh(spark, "from-files")
-    wh.reset(schemas.ALL_TABLES + schemas.QUARANTINE_TABLES)
-    pipeline.run_elt(wh, FileInputs(spark, folder, logs, songs), typed=False)
+    wh = warehouse or VersionedWarehouse.fresh(spark, "from-files")
+    with wh.change() as change:
+        change.reset(upkeep.TABLES)
+        upkeep.add_new_files(change, folder, logs, songs)
     return wh.table(schemas.SONGPLAY)
 
 
-def erase_cancelled_users(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def add_new_files(
+    spark: SparkSession, folder: str, warehouse: VersionedWarehouse | None = None, logs: str = "log_data/", songs: str = "song_data/"
+) -> DataFrame:
+    """Add the raw files that a warehouse loaded from files does not hold yet; rows per table."""
+    wh = warehouse or VersionedWarehouse.fresh(spark, "new-files")
+    with wh.change() as change:
+        upkeep.add_new_files(change, folder, logs, songs)
+    return wh.row_counts()
+
+
+def erase_cancelled_users(spark: SparkSession, folder: str, warehouse: VersionedWarehouse | None = None) -> DataFrame:
     """Erase users who cancelled from a warehouse, which is loaded first if empty; rows per table before and after."""
-    wh = warehouse or Warehouse.fresh(spark, "erasure")
+    wh = warehouse or VersionedWarehouse.fresh(spark, "erasure")
     if not wh.exists(schemas.STG_EVENTS) or wh.table(schemas.STG_EVENTS).isEmpty():
-        pipeline.run_elt(wh, Inputs(spark, folder), raw=False)
+        with wh.change() as first:
+            pipeline.run_elt(first, Inputs(spark, folder), raw=False)
     before = stored(wh.row_counts().withColumnRenamed("n_rows", "rows_before"), "row-counts")
     upkeep.erase_cancelled_users(wh)
     return before.join(wh.row_counts().withColumnRenamed("n_rows", "rows_after"), "table_name")
 
 
-def late_catalogue_update(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ask_stored_warehouse(spark: SparkSession, folder: str, warehouse: VersionedWarehouse | None = None) -> DataFrame:
+    """The top song, the top artist and the ten most active users, from the tables of a warehouse alone.
+
+    Without a warehouse, one is stored first, without the users who cancelled.
+    """
+    if warehouse is None:
+        warehouse = VersionedWarehouse.fresh(spark, "stored")
+        erase_cancelled_users(spark, folder, warehouse)
+    later = VersionedWarehouse(spark.newSession(), database=warehouse.database)
+    return analytics.closing_questions(*[later.table(s) for s in (schemas.SONGPLAY, schemas.SONG, schemas.ARTIST, schemas.USERS)])
+
+
+def publish_new_version(spark: SparkSession, folder: str, warehouse: VersionedWarehouse | None = None) -> DataFrame:
+    """Rebuild a warehouse while others read it, then restore it: rows per table that a reader counts at each moment."""
+    wh, inputs = warehouse or VersionedWarehouse.fresh(spark, "versions"), Inputs(spark, folder)
+    reader = VersionedWarehouse(spark.newSession(), database=wh.database)
+
+    def seen(moment: str) -> DataFrame:
+        return stored(reader.row_counts().select(F.lit(moment).alias("moment"), "table_name", "n_rows"), f"seen-{moment}")
+
+    with wh.change() as first:
+        first.reset()
+        pipeline.run_elt(first, inputs, raw=False)
+    moments = [seen("before")]
+    with wh.change() as rebuilt:
+        rebuilt.reset()
+        pipeline.run_elt(rebuilt, inputs)
+        moments.append(seen("during"))
+    moments.append(seen("after"))
+    wh.restore()
+    moments.append(seen("rolled_back"))
+    return reduce(DataFrame.unionByName, moments)
+
+
+def late_catalogue_update(spark: SparkSession, folder: str, warehouse: VersionedWarehouse | None = None) -> DataFrame:
     """Catalogue files that arrive after the load: song plays per song before and after."""
-    wh = warehouse or Warehouse.fresh(spark, "late-catalogue")
-    pipeline.run_elt(wh, InputsBeforeCatalogueFiles(spark, folder))
+    wh = warehouse or VersionedWarehouse.fresh(spark, "late-catalogue")
+    with wh.change() as first:
+        pipeline.run_elt(first, InputsBeforeCatalogueFiles(spark, folder))
 
     def plays(name: str) -> DataFrame:
         return wh.table(schemas.SONGPLAY).groupBy("song_id").agg(F.count("*").alias(name))
 
     before = stored(plays("rows_before"), "plays-per-song")
-    upkeep.add_catalogue_files(wh, Inputs(spark, folder).song_docs)
+    with wh.change() as change:
+        upkeep.add_catalogue_files(change, Inputs(spark, folder).song_docs)
     both = before.unionByName(plays("rows_after"), allowMissingColumns=True)
     counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_after")]
     return both.groupBy("song_id").agg(*counts)

@@ -9,7 +9,7 @@ bounded take-ordered, never a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunedeck.operators.star import (
@@ -82,6 +82,24 @@ def most_active_users(songplay: DataFrame, users: DataFrame, k: int = 10) -> Dat
     )
 
 
+def closing_questions(songplay: DataFrame, song: DataFrame, artist: DataFrame, users: DataFrame) -> DataFrame:
+    """The most played song, the most popular artist and the ten most active users, as one ranked list."""
+    name = F.concat("first_name", F.lit(" "), "last_name")
+    answers = [
+        ("most_played_song", most_played_song(songplay, song), "song_id", F.col("title")),
+        ("most_popular_artist", most_popular_artist(songplay, artist), "artist_id", F.col("name")),
+        ("most_active_users", most_active_users(songplay, users), "user_id", name),
+    ]
+    ranked = [
+        top.select(
+            F.lit(question).alias("question"), F.row_number().over(Window.orderBy(F.desc("plays"), key)).alias("rank"),
+            F.col(key).cast("string").alias("id"), label.alias("label"), "plays",
+        )
+        for question, top, key, label in answers  # each ranks ten rows at most
+    ]
+    return ranked[0].unionByName(ranked[1]).unionByName(ranked[2])
+
+
 def star_join(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
     """Every fact row with user, song, artist and calendar attributes, never multiplied.
 

@@ -19,8 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunedeck import schemas
@@ -28,7 +29,7 @@ from tunedeck.operators import star
 from tunedeck.plans.analytics import primary_key_audit
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.schemas import TableSpec
-from tunedeck.session import ensure_checkpoint_dir
+from tunedeck.session import ensure_checkpoint_dir, stored
 from tunedeck.sources import json_load
 from tunedeck.sources.files import FileInputs
 from tunedeck.sources.inputs import Inputs, file_dates, split_by_file_date
@@ -60,25 +61,29 @@ def parse_song_docs(inputs: Inputs | FileInputs) -> DataFrame:
     return json_load.parse_documents_by_name(inputs.song_docs, schemas.STG_SONGS)
 
 
-def load_event_staging(wh: Warehouse, inputs: Inputs) -> DataFrame:
-    """Append good log lines to stg_events and bad ones to quarantine.
+def parsed_once(wh: Warehouse, parsed: DataFrame, table: TableSpec) -> DataFrame:
+    """Parsed records, stored, so that good and bad ones are written without parsing again.
 
-    Returns (good_lines, bad_lines) counted from what was parsed.
+    How many are good and bad is counted while they are stored and added to ``load_totals``.
     """
-    ensure_checkpoint_dir(wh.spark)
-    # Parse once: both writes read the checkpointed result.
-    parsed = parse_log_lines(inputs).checkpoint()
+    seen, bad = Observation(), F.col("_reason").isNotNull()
+    counted = parsed.observe(seen, F.count_if(~bad).alias("good"), F.count_if(bad).alias("bad"))
+    rows = stored(counted, f"parsed-{table.name}")
+    totals = [(table.name, seen.get["good"], seen.get["bad"])]
+    wh.append(schemas.LOAD_TOTALS, wh.spark.createDataFrame(totals, schemas.LOAD_TOTALS.schema))
+    return rows
+
+
+def load_event_staging(wh: Warehouse, inputs: Inputs | FileInputs) -> None:
+    """Append good log lines to stg_events and bad ones to quarantine; ``load_totals`` gets the counts."""
+    parsed = parsed_once(wh, parse_log_lines(inputs), schemas.STG_EVENTS)
     wh.append(schemas.STG_EVENTS, json_load.good_rows(parsed, schemas.STG_EVENTS))
     wh.append(schemas.BAD_LOG_LINES, json_load.bad_rows(parsed, QUARANTINE_LINE_KEYS))
-    return parsed.agg(
-        F.count(F.when(F.col("_reason").isNull(), 1)).alias("good_lines"),
-        F.count(F.when(F.col("_reason").isNotNull(), 1)).alias("bad_lines"),
-    )
 
 
-def load_song_staging(wh: Warehouse, inputs: Inputs) -> None:
-    ensure_checkpoint_dir(wh.spark)
-    parsed = parse_song_docs(inputs).checkpoint()
+def load_song_staging(wh: Warehouse, inputs: Inputs | FileInputs) -> None:
+    """Append the records of good catalogue files to stg_songs and bad files to quarantine; ``load_totals`` gets the counts."""
+    parsed = parsed_once(wh, parse_song_docs(inputs), schemas.STG_SONGS)
     wh.append(schemas.STG_SONGS, json_load.good_rows(parsed, schemas.STG_SONGS))
     wh.append(schemas.BAD_SONG_FILES, json_load.bad_rows(parsed, QUARANTINE_FILE_KEYS))
 
@@ -117,11 +122,10 @@ def load_staging(wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, t
     """Events, then songs, from the raw and/or the typed inputs.
 
     Each staging table gets one append holding both sources, and each raw input
-    is parsed once (checkpointed) for its good rows and its quarantine.
+    is parsed once for its good rows and its quarantine.
     """
-    ensure_checkpoint_dir(wh.spark)
-    parsed_lines = parse_log_lines(inputs).checkpoint() if raw else None
-    parsed_docs = parse_song_docs(inputs).checkpoint() if raw else None
+    parsed_lines = parsed_once(wh, parse_log_lines(inputs), schemas.STG_EVENTS) if raw else None
+    parsed_docs = parsed_once(wh, parse_song_docs(inputs), schemas.STG_SONGS) if raw else None
     events, songs = [], []
     if typed:
         events.append(star.stage_parsed_events(inputs.play_log))
@@ -258,17 +262,19 @@ class Refresh:
     def steps(self):
         inputs, wh = self.inputs, self.wh
 
+        @cache
+        def lines():
+            return parsed_once(wh, parse_log_lines(inputs), schemas.STG_EVENTS)
+
+        @cache
+        def docs():
+            return parsed_once(wh, parse_song_docs(inputs), schemas.STG_SONGS)
+
         def staged_events():
-            parsed = parse_log_lines(inputs)
-            return star.stage_parsed_events(inputs.play_log).unionByName(
-                json_load.good_rows(parsed, schemas.STG_EVENTS)
-            )
+            return star.stage_parsed_events(inputs.play_log).unionByName(json_load.good_rows(lines(), schemas.STG_EVENTS))
 
         def staged_songs():
-            parsed = parse_song_docs(inputs)
-            return star.stage_song_catalog(inputs.song_catalog).unionByName(
-                json_load.good_rows(parsed, schemas.STG_SONGS)
-            )
+            return star.stage_song_catalog(inputs.song_catalog).unionByName(json_load.good_rows(docs(), schemas.STG_SONGS))
 
         def ev():
             return wh.table(schemas.STG_EVENTS)
@@ -278,9 +284,9 @@ class Refresh:
 
         return [
             (schemas.STG_EVENTS, staged_events),
-            (schemas.BAD_LOG_LINES, lambda: json_load.bad_rows(parse_log_lines(inputs), QUARANTINE_LINE_KEYS)),
+            (schemas.BAD_LOG_LINES, lambda: json_load.bad_rows(lines(), QUARANTINE_LINE_KEYS)),
             (schemas.STG_SONGS, staged_songs),
-            (schemas.BAD_SONG_FILES, lambda: json_load.bad_rows(parse_song_docs(inputs), QUARANTINE_FILE_KEYS)),
+            (schemas.BAD_SONG_FILES, lambda: json_load.bad_rows(docs(), QUARANTINE_FILE_KEYS)),
             (schemas.SONGPLAY, lambda: star.build_songplay(with_play_key(ev()), so())),
             (schemas.PLAYS_WITHOUT_KEY, lambda: plays_without_key(ev())),
             (schemas.USERS, lambda: star.build_users(ev())),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,17 +119,13 @@ class Warehouse:
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         self._write(spec, df, overwrite=True)
 
-    def replace(self, spec: TableSpec, df: DataFrame) -> None:
-        """Give the table new rows, which may be read from the table itself; its old files go."""
-        new = replace(spec, name=f"{spec.name}_new")
-        self.drop_table(new)
-        self.append(new, df)
-        self.drop_table(spec)
-        self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(spec)}")
-
     def _write(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> None:
         if not self.exists(spec):
             self.create_table(spec)
+        self._laid_out(spec, df).write.insertInto(self.name(spec), overwrite=overwrite)
+
+    def _laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Rows in the table's columns, dealt to tasks as the clustered layout asks."""
         out = conform(df, spec)
         if self.clustered and spec.sort_by and not spec.key:
             # Unkeyed sorted table (time): range-partition and sort, so files hold
@@ -138,7 +133,7 @@ class Warehouse:
             out = out.repartitionByRange(*spec.sort_by).sortWithinPartitions(*spec.sort_by)
         elif self.clustered and spec.key:
             out = out.repartition(self.buckets, spec.key)  # one task, and so one file, per bucket
-        out.write.insertInto(self.name(spec), overwrite=overwrite)
+        return out
 
     def row_counts(self, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> DataFrame:
         parts = [

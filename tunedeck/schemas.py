@@ -148,6 +148,8 @@ PLAYS_WITHOUT_USER = TableSpec(
 )
 PLAYS_WITHOUT_KEY = TableSpec("plays_without_key", STG_EVENTS.schema)
 SONGS_WITHOUT_ID = TableSpec("songs_without_id", STG_SONGS.schema)
+# Per raw load: how many records went to a staging table, and how many were set aside.
+LOAD_TOTALS = TableSpec("load_totals", _struct(("table_name", S), ("good", L), ("bad", L)))
 QUARANTINE_TABLES: tuple[TableSpec, ...] = (
     BAD_LOG_LINES, BAD_SONG_FILES, PLAYS_WITHOUT_USER, PLAYS_WITHOUT_KEY, SONGS_WITHOUT_ID,
 )

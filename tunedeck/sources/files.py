@@ -2,62 +2,107 @@
 
 A prefix selects every file at any depth whose path starts with it, and may end
 inside a name: ``log_data/2018/1`` selects October to December. Folders are not
-``key=value`` partitions, so files are looked up recursively. Each file is read
-whole, so that lines keep their numbers; logs arrive in bounded chunks, each of
-which fits a task.
+``key=value`` partitions, so files are looked up recursively. A prefix that
+selects no file gives no rows.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunedeck.session import stored
 
-def scan_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """(src_file, body) of every file whose path below ``root`` starts with ``prefix``.
+
+def _found(spark: SparkSession, format: str, paths: str | list[str], schema: str, **options: str) -> DataFrame:
+    """Files at these paths or under a pattern, or no rows if there is none."""
+    try:
+        if paths:
+            return spark.read.format(format).options(recursiveFileLookup="true", **options).load(paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], f"{schema}, _metadata struct<file_path:string,file_block_start:bigint>")
+
+
+def _below(root: str, path: Column) -> Column:
+    """The part of a path below ``root``, whatever scheme and host either names."""
+    return F.regexp_replace(path, "^.*?\\Q" + re.sub("^[a-z0-9]+:/*", "/", root.rstrip("/")) + "\\E/", "")
+
+
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """(src_file, path, length) of every file whose path below ``root`` starts with ``prefix``; none is opened."""
+    files = _found(spark, "binaryFile", f"{root.rstrip('/')}/{prefix}*", "path string, length long")
+    return files.select(_below(root, F.col("_metadata.file_path")).alias("src_file"), "path", "length")
+
+
+def scan_files(spark: SparkSession, root: str, prefix: str = "", paths: list[str] | None = None) -> DataFrame:
+    """(src_file, body) of these files, each read whole; ``paths`` names them instead of a prefix.
 
     A final newline ends the text and is not part of it.
     """
-    root = root.rstrip("/")
-    raw = spark.read.text(f"{root}/{prefix}*", wholetext=True, recursiveFileLookup=True)
-    below = "^.*?\\Q" + re.sub("^[a-z0-9]+:/*", "/", root) + "\\E/"
+    raw = _found(spark, "text", f"{root.rstrip('/')}/{prefix}*" if paths is None else paths, "value string", wholetext="true")
     return raw.select(
-        F.regexp_replace("_metadata.file_path", below, "").alias("src_file"),
-        F.regexp_replace("value", "\\n\\z", "").alias("body"),
+        _below(root, F.col("_metadata.file_path")).alias("src_file"), F.regexp_replace("value", "\\n\\z", "").alias("body")
     )
 
 
-def scan_lines(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """(src_file, line_no, line) of every line of these files.
+def scan_lines(spark: SparkSession, root: str, prefix: str = "", paths: list[str] | None = None) -> DataFrame:
+    """(src_file, line_no, line) of every line of these files, empty lines included.
 
-    Empty lines are kept, so that a load can set them aside.
+    A large file is read in many tasks, one per block. Lines are stored as they are
+    read; a line's number is its place in its block plus the lines of all blocks
+    before it.
     """
-    lines = F.posexplode(F.split("body", "\\n")).alias("pos", "line")
-    return scan_files(spark, root, prefix).select("src_file", lines).select(
-        "src_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    raw = _found(spark, "text", f"{root.rstrip('/')}/{prefix}*" if paths is None else paths, "value string", lineSep="\n")
+    lines = stored(
+        raw.select(
+            _below(root, F.col("_metadata.file_path")).alias("src_file"), F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"),
+        ),
+        "scanned-lines",
+    )
+    before = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("src_file", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_held"))
+    starts = blocks.select("src_file", "_block", (F.coalesce(F.sum("_held").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return lines.join(starts, ["src_file", "_block"]).select(
+        "src_file", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), "line"
     )
 
 
-@dataclass
+@dataclass(frozen=True)
 class FileInputs:
-    """The raw inputs of a load, as files below ``root``."""
+    """The raw inputs of a load, as files below ``root``.
+
+    ``known_logs`` and ``known_songs`` (src_file) name files to leave out.
+    """
 
     spark: SparkSession
     root: str
     logs: str = "log_data/"
     songs: str = "song_data/"
     json_paths: str = "log_jsonpaths.json"
+    known_logs: DataFrame | None = None
+    known_songs: DataFrame | None = None
 
-    @property
+    def _new(self, prefix: str, known: DataFrame | None) -> list[str] | None:
+        """Paths of the files that are not known: a list like the one Spark keeps of the files it reads."""
+        if known is not None:
+            new = list_files(self.spark, self.root, prefix).join(known, "src_file", "left_anti")
+            return [r["path"] for r in new.select("path").collect()]
+
+    @cached_property
     def log_lines(self) -> DataFrame:
-        return scan_lines(self.spark, self.root, self.logs)
+        return scan_lines(self.spark, self.root, self.logs, self._new(self.logs, self.known_logs))
 
-    @property
+    @cached_property
     def song_docs(self) -> DataFrame:
-        return scan_files(self.spark, self.root, self.songs)
+        return scan_files(self.spark, self.root, self.songs, self._new(self.songs, self.known_songs))
 
     @property
     def log_jsonpaths(self) -> DataFrame:

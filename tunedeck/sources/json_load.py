@@ -2,9 +2,9 @@
 
 Two binding modes, as a warehouse bulk load offers them:
 
-* by a positional key list (``load_lines_by_paths``): staging column n takes the
+* by a positional key list (``parse_lines_by_paths``): staging column n takes the
   value at the n-th JSON path;
-* by key name (``load_documents_by_name``): each staging column takes the
+* by key name (``parse_documents_by_name``): each staging column takes the
   top-level key of the same name, exactly and case-sensitively.
 
 Parsing is ``from_json`` with an all-text schema, evaluated on the executors with
@@ -26,6 +26,7 @@ from tunedeck.operators.conform import truncate_to_whole
 from tunedeck.schemas import TableSpec
 
 _WHOLE_LIMIT = 10**18
+_END = "tunedeck-end"
 
 
 def path_to_key(json_path: str) -> str | None:
@@ -39,26 +40,38 @@ def path_to_key(json_path: str) -> str | None:
     return next(g for g in m.groups() if g is not None)
 
 
-def is_one_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object (surrounding blanks allowed).
+def _elements(text: Column, element: T.DataType) -> Column:
+    """The text as the first element of a JSON array, followed by one that marks its end.
 
-    The text is parsed as the first element of a JSON array whose second element
-    marks its end. Cut-off text, trailing text and two joined objects all keep
-    the marker from being the second element.
+    Cut-off text, trailing text and two joined objects all keep the mark from
+    being the second element. Only strict JSON is read.
     """
-    end = "tunedeck-end"
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')), T.ArrayType(T.StringType()))
-    whole = (F.size(arr) == 2) & (F.get(arr, F.lit(1)) == end) & F.startswith(F.ltrim(text), F.lit("{"))
-    return F.coalesce(whole, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')), T.ArrayType(element), strict)
+
+
+def _is_one(text: Column, elements: Column, mark: Column) -> Column:
+    return F.coalesce((F.size(elements) == 2) & mark & text.rlike(r"^\s*\{"), F.lit(False))
+
+
+def is_one_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object (surrounding blanks allowed)."""
+    elements = _elements(text, T.StringType())
+    return _is_one(text, elements, F.get(elements, F.lit(1)) == f'{{"{_END}":""}}')
 
 
-def _number_text(text: Column, key: str) -> Column:
-    """The literal text of a JSON number given for ``key``, or '' when the value is
-    not a bare number. ``from_json`` re-renders numbers read as text (a value
-    written 1508672143156.0 comes back as 1.508672143156E12), so numbers are taken
-    from the record's own text."""
-    pattern = '"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.regexp_extract(text, pattern, 1)
+def _number_text(text: Column, key: str, parsed: Column) -> Column:
+    """The literal text of a number given for ``key``; null if there is none equal to ``parsed``.
+
+    ``from_json`` re-renders numbers read as text (a value written 1508672143156.0
+    comes back as 1.508672143156E12), so numbers are taken from the record's own
+    text. A nested object may give a number for the same key, before or after.
+    """
+    pattern = F.lit('"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)')
+    value = parsed.try_cast("double")
+    first = F.regexp_extract(text, '"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    equal = F.filter(F.regexp_extract_all(text, pattern), lambda n: n.try_cast("double") == value)
+    return F.when(first.try_cast("double") == value, first).otherwise(F.get(equal, F.lit(0)))
 
 
 def _key_text(text: Column, parsed: Column, key: str, dtype: T.DataType) -> Column:
@@ -70,9 +83,7 @@ def _key_text(text: Column, parsed: Column, key: str, dtype: T.DataType) -> Colu
     """
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         return parsed
-    found = _number_text(text, key)
-    # The text's first number for the key may belong to a nested object.
-    written = F.when(found.try_cast("double") == parsed.try_cast("double"), found)
+    written = _number_text(text, key, parsed)
     if isinstance(dtype, T.DecimalType):
         return F.when(parsed.isNotNull(), F.coalesce(written, parsed))
     return F.when(parsed.rlike(r"^-?[0-9][0-9.eE+-]*$"), F.coalesce(written, parsed)).otherwise(parsed)
@@ -97,91 +108,94 @@ def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return typed, v.isNull() | typed.isNotNull()
 
 
-def _typed_columns(
-    df: DataFrame, text: str, spec: TableSpec, keys: Sequence[str | None], paths: Sequence[str]
-) -> DataFrame:
-    """Add the typed staging columns for a JSON text column and ``_reason``, the
-    reason the record is bad (null when good).
+def _record_type(keys: Sequence[str | None]) -> T.StructType:
+    """All-text fields for the top-level keys, and the mark of a record's end."""
+    return T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys([*(k for k in keys if k), _END])])
 
-    The work is split over three steps (parse, convert, judge) so that each JSON
-    text is parsed once and every generated method stays small. The parse step
-    yields its struct through ``inline``, a generator: the optimizer cannot fold
-    the field reads back into the parse, which would otherwise turn each field
-    read into its own ``from_json`` over the whole text.
-    """
-    top = [k for k in keys if k is not None]
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(top)])
-    t = F.col(text)
-    parsed = df.select(
-        "*", F.inline(F.array(F.struct(F.from_json(t, schema).alias("_p"), is_one_object(t).alias("_one"))))
-    )
-    cols, oks = [], []
-    for i, (field, key, path) in enumerate(zip(spec.schema.fields, keys, paths)):
-        if key is not None:
-            value = _key_text(t, F.col("_p").getField(key), key, field.dataType)
-        else:
-            value = F.get_json_object(t, path)
-        typed, ok = _convert(value, field.dataType)
-        cols.append(typed.alias(field.name))
-        oks.append(ok.alias(f"_ok{i}"))
-    converted = parsed.select(*df.columns, F.inline(F.array(F.struct(F.col("_one"), *cols, *oks))))
-    reason = F.when(F.trim(F.coalesce(t, F.lit(""))) == "", F.lit("empty")).when(
-        ~F.col("_one"), F.lit("not exactly one JSON object")
-    )
-    for i, field in enumerate(spec.schema.fields):
-        reason = reason.when(~F.col(f"_ok{i}"), F.lit(f"bad value for {field.name}"))
-    return converted.withColumn("_reason", reason).drop("_one", *[f"_ok{i}" for i in range(len(keys))])
 
+def _values(text: Column, record: Column, spec: TableSpec, keys: Sequence[str | None], paths: Sequence[str]) -> list[tuple[Column, Column]]:
+    """(typed value, ok flag) of every staging column of one record."""
+    found = []
+    for field, key, path in zip(spec.schema.fields, keys, paths):
+        value = F.get_json_object(text, path) if key is None else _key_text(text, record.getField(key), key, field.dataType)
+        found.append(_convert(value, field.dataType))
+    return found
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism.
 
-    Raw text parsing is CPU-bound and needs no co-location, so an input that
-    arrives in fewer partitions than the cluster has cores (a few large files)
-    is redistributed round-robin; a normally split input is left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def _reason(text: Column, one: Column, oks: Sequence[Column], spec: TableSpec) -> Column:
+    """Why a record is bad; null when it is good."""
+    reason = F.when(~F.coalesce(text, F.lit("")).rlike(r"\S"), F.lit("empty")).when(~one, F.lit("not exactly one JSON object"))
+    for field, ok in zip(spec.schema.fields, oks):
+        reason = reason.when(~ok, F.lit(f"bad value for {field.name}"))
+    return reason
 
 
 def parse_lines_by_paths(lines: DataFrame, spec: TableSpec, json_paths: Sequence[str]) -> DataFrame:
     """Parse (src_file, line_no, line) rows; adds the staging columns and ``_reason``.
 
     ``json_paths`` lists the path feeding each staging column, in column order.
+
+    The work is split over three steps (parse, convert, judge) so that each line
+    is parsed once and every generated method stays small. The first two yield
+    their structs through ``inline``, a generator: the optimizer cannot fold field
+    reads back into the parse, which would turn each into its own ``from_json``.
     """
     if len(json_paths) != len(spec.schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(spec.schema.fields)} columns of {spec.name}")
-    keys = [path_to_key(p) for p in json_paths]
-    base = spread(lines.select("src_file", "line_no", "line"))
-    return _typed_columns(base, "line", spec, keys, list(json_paths)).drop("line")
+    keys, t = [path_to_key(p) for p in json_paths], F.col("line")
+    parsed = lines.select("src_file", "line_no", "line", F.inline(F.array(F.struct(_elements(t, _record_type(keys)).alias("_all")))))
+    record, mark = F.get("_all", F.lit(0)), F.get("_all", F.lit(1)).getField(_END)
+    values = _values(t, record, spec, keys, json_paths)
+    converted = parsed.select("src_file", "line_no", "line", F.inline(F.array(F.struct(
+        _is_one(t, F.col("_all"), mark == "").alias("_one"),
+        *[v.alias(f.name) for f, (v, _) in zip(spec.schema.fields, values)],
+        *[ok.alias(f"_ok{i}") for i, (_, ok) in enumerate(values)],
+    ))))
+    oks = [F.col(f"_ok{i}") for i in range(len(values))]
+    return converted.select("src_file", "line_no", *spec.columns, _reason(t, F.col("_one"), oks, spec).alias("_reason"))
 
 
 def object_texts(body: Column) -> Column:
-    """The texts of a body's JSON objects, one after the other with or without white space between."""
-    body = F.coalesce(body, F.lit(""))
-    return F.when(is_one_object(body), F.array(body)).otherwise(
-        F.filter(F.split(body, r"(?<=\})\s*(?=\{)|^\s+$"), lambda p: F.trim(p) != "")
-    )
+    """The texts of a body's JSON objects, one after the other with or without white space between.
+
+    The body is cut wherever one object may end and the next begin, and pieces are
+    joined again until they make an object, since a text value may hold ``} {``
+    too. What is left over comes last.
+    """
+    pieces = F.split(F.coalesce(body, F.lit("")), r"(?<=\})(?=\s*\{)")
+    start = F.struct(F.array().cast("array<string>").alias("whole"), F.lit("").alias("open"))
+
+    def join(so_far: Column, piece: Column) -> Column:
+        text = F.concat(so_far["open"], piece)
+        done = F.struct(F.array_append(so_far["whole"], text).alias("whole"), F.lit("").alias("open"))
+        return F.when(is_one_object(text), done).otherwise(F.struct(so_far["whole"].alias("whole"), text.alias("open")))
+
+    return F.aggregate(pieces, start, join, lambda end: F.filter(F.array_append(end["whole"], end["open"]), lambda p: p.rlike(r"\S")))
 
 
 def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse (src_file, body) rows into one row per JSON object of each body.
 
-    A body is one object, or several with or without white space between. If any part is bad the
-    whole body is bad and loads nothing. Parts are judged row by row; a body's
-    verdict is the first bad part's reason over the window of its parts, keyed by
-    (src_file, body) so a file listed twice still loads twice.
+    If any part of a body is bad, the whole body is: it gives one row, with the
+    reason. A body is judged in its own row, so nothing is shuffled, and a file
+    listed twice loads twice.
     """
     keys = [f.name for f in spec.schema.fields]
-    paths = [f"$['{k}']" for k in keys]
-    exploded = spread(docs.select("src_file", "body")).select(
-        "src_file", "body", F.explode_outer(object_texts(F.col("body"))).alias("_text")
-    )
-    judged = _typed_columns(exploded, "_text", spec, keys, paths)
-    verdict = F.max("_reason").over(Window.partitionBy("src_file", "body"))
-    return judged.withColumn("_reason", F.coalesce(verdict, F.when(F.col("_text").isNull(), F.lit("empty")))).drop(
-        "_text", "body"
-    )
+    parsed = F.transform(object_texts(F.col("body")), lambda t: F.struct(t.alias("text"), _elements(t, _record_type(keys)).alias("all")))
+
+    def judged(part: Column) -> Column:
+        text, record = part["text"], F.get(part["all"], F.lit(0))
+        values = _values(text, record, spec, keys, keys)
+        one = _is_one(text, part["all"], F.get(part["all"], F.lit(1)).getField(_END) == "")
+        columns = [v.alias(f.name) for f, (v, _) in zip(spec.schema.fields, values)]
+        return F.struct(*columns, _reason(text, one, [ok for _, ok in values], spec).alias("_bad"))
+
+    rows = docs.select("src_file", F.inline(F.array(F.struct(parsed.alias("_parts")))))
+    rows = rows.select("src_file", F.inline(F.array(F.struct(F.transform("_parts", judged).alias("_rows")))))
+    verdict = F.when(F.size("_rows") == 0, F.lit("empty")).otherwise(F.array_max("_rows._bad"))
+    rows = rows.withColumn("_reason", verdict)
+    loaded = rows.select("src_file", "_reason", F.explode_outer(F.when(F.col("_reason").isNull(), F.col("_rows"))).alias("_row"))
+    return loaded.select("src_file", *[F.col(f"_row.{c}").alias(c) for c in spec.columns], "_reason")
 
 
 def good_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -189,10 +203,7 @@ def good_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def bad_rows(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One quarantine row per bad record: its keys and the reason.
-
-    A bad document can span several parsed parts; its parts collapse to one row.
-    """
+    """One quarantine row per bad record: its keys and the reason. A file listed twice gives one."""
     return (
         parsed.where(F.col("_reason").isNotNull())
         .select(*keys, F.col("_reason").alias("reason"))
