@@ -1,9 +1,12 @@
 """The clustered layout: keyed tables bucketed and sorted, time range-sorted,
 and every table reads back exactly the built rows."""
 
-from tunedeck import jobs, schemas
+import os
+
+from tunedeck import jobs, schemas, steps
 from tunedeck.plans import pipeline
 from tunedeck.plans.warehouse import Warehouse
+from tunedeck.sources.files import bucket_count
 from tunedeck.sources.inputs import Inputs
 
 
@@ -57,3 +60,30 @@ def test_refresh_twice_leaves_identical_tables(spark, small):
     for s in schemas.ALL_TABLES:
         again = wh.table(s).collect()
         assert sorted(map(str, first[s.name])) == sorted(map(str, again)), s.name
+
+
+def test_fact_and_time_join_where_they_lie(spark, small):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = steps.replicate_dimension(spark, small, buckets=4)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = joined.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert len(rows) == jobs.build_songplay(spark, small).count()
+    assert all(r.hour == r.start_time.hour and r.year == r.start_time.year for r in rows)
+
+
+def test_buckets_follow_the_input(spark, small, medium):
+    sizes = [bucket_count(spark, folder, bucket_bytes=20_000) for folder in (small, medium)]
+    assert 1 < sizes[0] * 3 < sizes[1] and bucket_count(spark, small) == 1
+    for folder, n in zip((small, medium), sizes):
+        assert abs(n - os.path.getsize(f"{folder}/play_log.parquet") / 20_000) <= 1
+
+
+def test_clustered_star_counts(spark, small):
+    counts = {r.table_name: r.n_rows for r in jobs.write_clustered_star(spark, small).collect()}
+    built = {r.table_name: r.n_rows for r in jobs.table_row_counts(spark, small).collect()}
+    assert counts == {t.name: built[t.name] for t in schemas.STAR_TABLES}

@@ -32,6 +32,7 @@ from tunedeck.plans.versions import VersionedWarehouse
 from tunedeck.plans.warehouse import Warehouse
 from tunedeck.session import stored
 from tunedeck.sources import json_load
+from tunedeck.sources.files import bucket_count
 from tunedeck.sources.inputs import Inputs, InputsBeforeCatalogueFiles
 
 
@@ -490,9 +491,9 @@ def restart_after_stop(spark: SparkSession, folder: str, stop_during: str = "son
     return pipeline.Refresh(wh, inputs, run_id=first.run_id).run()
 
 
-def write_clustered_star(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+def write_clustered_star(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """The star in the clustered layout, read back: counts of the five tables."""
-    wh = Warehouse.fresh(spark, "clustered", buckets=buckets, clustered=True)
+    wh = Warehouse.fresh(spark, "clustered", buckets=buckets or bucket_count(spark, folder), clustered=True)
     wh.reset()
     pipeline.stage_typed_inputs(wh, Inputs(spark, folder))
     pipeline.populate_star(wh)

@@ -41,6 +41,16 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return files.select(_below(root, F.col("_metadata.file_path")).alias("src_file"), "path", "length")
 
 
+def bucket_count(spark: SparkSession, folder: str, table: str = "play_log", bucket_bytes: int = 64 << 20) -> int:
+    """How many buckets keep one bucket of a table built from this input within a task.
+
+    Follows the size of the input's compressed files; tables that are joined in
+    place need the same count.
+    """
+    total = list_files(spark, folder, f"{table}.parquet").agg(F.sum("length")).first()[0] or 0
+    return total // bucket_bytes + 1
+
+
 def scan_files(spark: SparkSession, root: str, prefix: str = "", paths: list[str] | None = None) -> DataFrame:
     """(src_file, body) of these files, each read whole; ``paths`` names them instead of a prefix.
 

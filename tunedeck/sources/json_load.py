@@ -16,7 +16,7 @@ failing the whole load.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,10 +89,10 @@ def _key_text(text: Column, parsed: Column, key: str, dtype: T.DataType) -> Colu
     return F.when(parsed.rlike(r"^-?[0-9][0-9.eE+-]*$"), F.coalesce(written, parsed)).otherwise(parsed)
 
 
-def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, ok flag) for one column. '' is null in a numeric column."""
+def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
+    """(typed value, ok flag) for one column; text is always ok. '' is null in a numeric column."""
     if isinstance(dtype, T.StringType):
-        return value, F.lit(True)
+        return value, None
     v = F.nullif(value, F.lit(""))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         typed = v.try_cast(dtype)
@@ -113,20 +113,20 @@ def _record_type(keys: Sequence[str | None]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys([*(k for k in keys if k), _END])])
 
 
-def _values(text: Column, record: Column, spec: TableSpec, keys: Sequence[str | None], paths: Sequence[str]) -> list[tuple[Column, Column]]:
-    """(typed value, ok flag) of every staging column of one record."""
-    found = []
-    for field, key, path in zip(spec.schema.fields, keys, paths):
-        value = F.get_json_object(text, path) if key is None else _key_text(text, record.getField(key), key, field.dataType)
-        found.append(_convert(value, field.dataType))
-    return found
+def _values(text: Column, record: Column, spec: TableSpec, keys: Sequence[str | None], paths: Sequence[str]) -> Column:
+    """A struct with the value of every staging column as text."""
+    found = [
+        F.get_json_object(text, path) if key is None else _key_text(text, record.getField(key), key, field.dataType)
+        for field, key, path in zip(spec.schema.fields, keys, paths)
+    ]
+    return F.struct(*[v.alias(c) for c, v in zip(spec.columns, found)])
 
 
-def _reason(text: Column, one: Column, oks: Sequence[Column], spec: TableSpec) -> Column:
+def _reason(text: Column, one: Column, oks: dict[str, Column]) -> Column:
     """Why a record is bad; null when it is good."""
     reason = F.when(~F.coalesce(text, F.lit("")).rlike(r"\S"), F.lit("empty")).when(~one, F.lit("not exactly one JSON object"))
-    for field, ok in zip(spec.schema.fields, oks):
-        reason = reason.when(~ok, F.lit(f"bad value for {field.name}"))
+    for column, ok in oks.items():
+        reason = reason.when(~ok, F.lit(f"bad value for {column}"))
     return reason
 
 
@@ -135,24 +135,27 @@ def parse_lines_by_paths(lines: DataFrame, spec: TableSpec, json_paths: Sequence
 
     ``json_paths`` lists the path feeding each staging column, in column order.
 
-    The work is split over three steps (parse, convert, judge) so that each line
-    is parsed once and every generated method stays small. The first two yield
-    their structs through ``inline``, a generator: the optimizer cannot fold field
-    reads back into the parse, which would turn each into its own ``from_json``.
+    The work is split over steps (parse, pick values, convert, judge) so that each
+    line is parsed once and expressions stay small. Steps hand over their structs
+    through ``inline``, a generator: the optimizer cannot fold field reads back
+    into the parse, which would turn each into its own ``from_json``.
     """
     if len(json_paths) != len(spec.schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(spec.schema.fields)} columns of {spec.name}")
-    keys, t = [path_to_key(p) for p in json_paths], F.col("line")
-    parsed = lines.select("src_file", "line_no", "line", F.inline(F.array(F.struct(_elements(t, _record_type(keys)).alias("_all")))))
-    record, mark = F.get("_all", F.lit(0)), F.get("_all", F.lit(1)).getField(_END)
-    values = _values(t, record, spec, keys, json_paths)
-    converted = parsed.select("src_file", "line_no", "line", F.inline(F.array(F.struct(
-        _is_one(t, F.col("_all"), mark == "").alias("_one"),
-        *[v.alias(f.name) for f, (v, _) in zip(spec.schema.fields, values)],
-        *[ok.alias(f"_ok{i}") for i, (_, ok) in enumerate(values)],
-    ))))
-    oks = [F.col(f"_ok{i}") for i in range(len(values))]
-    return converted.select("src_file", "line_no", *spec.columns, _reason(t, F.col("_one"), oks, spec).alias("_reason"))
+    keys, line = [path_to_key(p) for p in json_paths], F.col("line")
+
+    def step(rows: DataFrame, *columns: Column) -> DataFrame:
+        return rows.select("src_file", "line_no", "line", F.inline(F.array(F.struct(*columns))))
+
+    parsed = step(lines, _elements(line, _record_type(keys)).alias("_all"))
+    one = _is_one(line, F.col("_all"), F.get("_all", F.lit(1)).getField(_END) == "")
+    picked = step(parsed, one.alias("_one"), _values(line, F.get("_all", F.lit(0)), spec, keys, json_paths).alias("_v"))
+    converted = {f.name: _convert(F.col(f"_v.{f.name}"), f.dataType) for f in spec.schema.fields}
+    typed = [v.alias(c) for c, (v, _) in converted.items()]
+    oks = {c: ok for c, (_, ok) in converted.items() if ok is not None}
+    judged = step(picked, "_one", *typed, *[ok.alias(f"_ok_{c}") for c, ok in oks.items()])
+    reason = _reason(line, F.col("_one"), {c: F.col(f"_ok_{c}") for c in oks})
+    return judged.select("src_file", "line_no", *spec.columns, reason.alias("_reason"))
 
 
 def object_texts(body: Column) -> Column:
@@ -180,18 +183,26 @@ def parse_documents_by_name(docs: DataFrame, spec: TableSpec) -> DataFrame:
     reason. A body is judged in its own row, so nothing is shuffled, and a file
     listed twice loads twice.
     """
-    keys = [f.name for f in spec.schema.fields]
-    parsed = F.transform(object_texts(F.col("body")), lambda t: F.struct(t.alias("text"), _elements(t, _record_type(keys)).alias("all")))
-
-    def judged(part: Column) -> Column:
-        text, record = part["text"], F.get(part["all"], F.lit(0))
-        values = _values(text, record, spec, keys, keys)
-        one = _is_one(text, part["all"], F.get(part["all"], F.lit(1)).getField(_END) == "")
-        columns = [v.alias(f.name) for f, (v, _) in zip(spec.schema.fields, values)]
-        return F.struct(*columns, _reason(text, one, [ok for _, ok in values], spec).alias("_bad"))
-
-    rows = docs.select("src_file", F.inline(F.array(F.struct(parsed.alias("_parts")))))
-    rows = rows.select("src_file", F.inline(F.array(F.struct(F.transform("_parts", judged).alias("_rows")))))
+    keys = spec.columns
+
+    def step(rows: DataFrame, part: Callable[[Column], Column]) -> DataFrame:
+        return rows.select("src_file", F.inline(F.array(F.struct(F.transform("_parts", part).alias("_parts")))))
+
+    def parse(text: Column) -> Column:
+        return F.struct(text.alias("text"), _elements(text, _record_type(keys)).alias("all"))
+
+    def pick(part: Column) -> Column:
+        one = _is_one(part["text"], part["all"], F.get(part["all"], F.lit(1)).getField(_END) == "")
+        values = _values(part["text"], F.get(part["all"], F.lit(0)), spec, keys, keys)
+        return F.struct(part["text"].alias("text"), one.alias("one"), values.alias("values"))
+
+    def convert(part: Column) -> Column:
+        converted = {f.name: _convert(part["values"][f.name], f.dataType) for f in spec.schema.fields}
+        reason = _reason(part["text"], part["one"], {c: ok for c, (_, ok) in converted.items() if ok is not None})
+        return F.struct(*[v.alias(c) for c, (v, _) in converted.items()], reason.alias("_bad"))
+
+    texts = docs.select("src_file", F.inline(F.array(F.struct(object_texts(F.col("body")).alias("_parts")))))
+    rows = step(step(step(texts, parse), pick), convert).withColumnRenamed("_parts", "_rows")
     verdict = F.when(F.size("_rows") == 0, F.lit("empty")).otherwise(F.array_max("_rows._bad"))
     rows = rows.withColumn("_reason", verdict)
     loaded = rows.select("src_file", "_reason", F.explode_outer(F.when(F.col("_reason").isNull(), F.col("_rows"))).alias("_row"))

@@ -1,8 +1,8 @@
 """Single building blocks of the load, each run on its own over the whole input:
 the play filter, renaming projection, derived start time, assignment casts,
 not-null guards, the catalogue match, whole-row distinct, the key and time
-expressions, keyed and sorted storage, and the size-checked copy of the time
-dimension for joins.
+expressions, keyed and sorted storage, and the join of the fact with the time
+dimension.
 
 They take (spark, folder of input tables) like ``tunedeck.jobs`` and exist so
 that each block can be inspected, timed and tested in isolation.
@@ -10,6 +10,8 @@ that each block can be inspected, timed and tested in isolation.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ from tunedeck.functions import calendar
 from tunedeck.operators import conform, star
 from tunedeck.plans import pipeline
 from tunedeck.plans.warehouse import Warehouse
+from tunedeck.sources.files import bucket_count
 from tunedeck.sources.inputs import Inputs
 
-# Largest time dimension, in rows, that is copied to every executor for a join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# The fact and the time dimension, both placed by the start time on which they join.
+PLAYS_BY_TIME = replace(schemas.SONGPLAY, name="songplay_by_time", key="start_time", sort_by=("start_time",))
+TIME_BY_TIME = replace(schemas.TIME, name="time_by_time", key="start_time")
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +166,9 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(schemas.USERS)
 
 
-def write_by_key(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+def write_by_key(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """The fact stored bucketed by songplay_id and sorted by session and time; read back."""
-    wh = Warehouse.fresh(spark, "by-key", buckets=buckets, clustered=True)
+    wh = Warehouse.fresh(spark, "by-key", buckets=buckets or bucket_count(spark, folder), clustered=True)
     wh.create_table(schemas.SONGPLAY)
     wh.append(schemas.SONGPLAY, star.build_songplay(_events(spark, folder), _songs(spark, folder)))
     return wh.table(schemas.SONGPLAY)
@@ -179,24 +183,23 @@ def write_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(schemas.TIME)
 
 
-def join_time(fact: DataFrame, time_dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_time(fact: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Attach calendar columns to fact rows from the time dimension.
 
     The dimension is first cut to one row per start_time (its columns are a
-    function of start_time), so the join never multiplies fact rows. It is
-    copied to every executor only when that cut is proven small: its row count
-    is measured first, and above ``row_limit`` the join falls back to a shuffle.
+    function of start_time), so the join never multiplies fact rows. Where both
+    are stored by start_time, neither moves; Spark copies the dimension to every
+    executor instead if it is small.
     """
-    one_per_time = time_dim.dropDuplicates(["start_time"])
-    n = one_per_time.count()
-    side = F.broadcast(one_per_time) if n <= row_limit else one_per_time
-    return fact.join(side, "start_time", "left")
+    return fact.join(time_dim.dropDuplicates(["start_time"]), "start_time", "left")
 
 
-def replicate_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with calendar columns from the time dimension."""
-    fact = star.build_songplay(_events(spark, folder), _songs(spark, folder))
-    return join_time(fact, star.build_time(fact))
+def replicate_dimension(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+    """Fact rows with calendar columns, from a fact and a time dimension stored side by side by start time."""
+    wh = Warehouse.fresh(spark, "by-time", buckets=buckets or bucket_count(spark, folder), clustered=True)
+    wh.append(PLAYS_BY_TIME, star.build_songplay(_events(spark, folder), _songs(spark, folder)))
+    wh.append(TIME_BY_TIME, star.build_time(wh.table(PLAYS_BY_TIME)))
+    return join_time(wh.table(PLAYS_BY_TIME), wh.table(TIME_BY_TIME))
 
 
 def _catalog_counts(wh: Warehouse) -> DataFrame:
