@@ -1,14 +1,17 @@
 """Finds the licence of every file of a source tree.
 
-Each sentence of a file is compared with licence notices by the cosine of
-sparse TF-IDF vectors. A file without a notice takes the licence of the nearest
-directory above it that has a licence file. Everything is DataFrame operations.
+Licence files and the headers of all other files are compared with licence
+templates, full texts and short notices alike, by the cosine of sparse TF-IDF
+vectors. A file that names no licence takes that of the nearest directory at or
+above it that has a licence file. Everything is DataFrame operations.
+
+A word weighs by the number of templates that have it, since what tells licences
+apart is what their texts do not share; words that no template has weigh most.
+A file's licence thus depends on its own text alone, however large the tree.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,98 +37,78 @@ NOTICES = [
 ]
 
 
+# A header is a sentence or paragraph, anywhere in a file, that speaks of a licence.
+HEADER = r"(?i)licen[sc]e|copyright|copying|redistribut|permission|public domain"
+LICENSE_FILE = r"^(LICEN[SC]E|COPYING)([.\-_].*)?$"
+
+
 def _terms(text: Column) -> Column:
-    """The distinct lower-case terms of a text; version numbers stay whole."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)|(?<!\d)\.")), "")
+    """The lower-case terms of a text, repeats included; version numbers stay whole."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)|(?<!\d)\."), "")
 
 
 def _directory(path: Column) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
 
-def own_licenses(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, license, cosine) of files (path, text) that hold one of the notices (license, text).
+def _is_license_file(path: Column) -> Column:
+    return F.upper(F.regexp_extract(path, "[^/]*$", 0)).rlike(LICENSE_FILE)
+
+
+def _weighed(texts: DataFrame, words: DataFrame, templates: int) -> DataFrame:
+    """(id, term, weight) of texts (id, text): one plus the logarithm of the term's count, times its rarity."""
+    counted = texts.select("id", F.explode(_terms(F.col("text"))).alias("term")).repartition("id").groupBy("id", "term").count()
+    rarity = F.log((1.0 + templates) / (1 + F.coalesce("held", F.lit(0)))) + 1
+    return counted.join(words, "term", "left").select("id", "term", ((1 + F.log("count")) * rarity).alias("weight"))
 
-    A file's best notice counts, ties to the lesser licence name. Terms weigh by
-    their rarity among all sentences of all files.
+
+def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """(path, license, cosine) of files (path, text) with a text close to one of the templates (license, text).
+
+    The closest pair of text and template counts, ties to the lesser licence name.
     """
-    spark = files.sparkSession
-    # Generated columns are computed once; plain ones would be repeated in every expression that uses them.
-    once = lambda column: F.explode(F.array(column))
-    sentence = F.explode(F.split(F.col("text"), r"\n+|(?<=[.!?;])\s+"))
-    sentences = files.select("path", sentence.alias("sentence")).select("path", once(_terms(F.col("sentence"))).alias("terms"))
-    wanted = notices.where("license is not null and text is not null").select("license", "text").distinct()
-    held = wanted.withColumn("term", F.explode(_terms(F.col("text"))))
-    vocabulary = [r.term for r in held.select("term").distinct().collect()]  # the notices' words, not the corpus's
-    known = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)).cast("array<string>"))
-    # Texts are split once: counting, weighing and matching read what is stored here.
-    sentences = stored(sentences.select("path", "terms", known.alias("known")), "sentences")
-    counts = stored(sentences.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")), "terms")
-
-    seen = {r.term: r.n for r in counts.join(F.broadcast(held.select("term").distinct()), "term").collect()}
-    total = sentences.count()
-    rarity = lambda n: F.log((1.0 + total) / (1.0 + n)) + 1  # 1 at least
-    weight = {t: math.log((1 + total) / (1 + seen.get(t, 0))) + 1 for t in vocabulary}
-    weights = spark.createDataFrame(list(weight.items()), "term string, weight double")
-    weight_of = F.create_map(*[F.lit(x) for item in weight.items() for x in item]) if weight else F.lit(None).cast("map<string,double>")
-
-    # By the Cauchy-Schwarz inequality a sentence near a notice has one of the notice's rarest
-    # words: those without which the rest is too short to reach the cosine.
-    telling = set()
-    for row in held.groupBy("license", "text").agg(F.collect_set("term").alias("terms")).collect():
-        rest = sum(weight[t] ** 2 for t in row.terms)
-        least = min_cosine**2 * rest * (1 - 1e-9)
-        for term in sorted(row.terms, key=lambda t: (-weight[t], t)):
-            if rest < least:
-                break
-            telling.add(term)
-            rest -= weight[term] ** 2
-    # Nor is any notice closer than the share of known terms in the sentence, whose other terms weigh 1 at least.
-    squares = F.aggregate("known", F.lit(0.0), lambda s, t: s + F.pow(weight_of[t], 2))
-    matched = sentences.where(F.arrays_overlap("known", F.array(*map(F.lit, sorted(telling))).cast("array<string>")))
-    near = matched.select("path", "terms", "known", once(squares).alias("share"))
-    near = near.where(F.col("share") >= min_cosine**2 * (F.col("share") + F.size("terms") - F.size("known")) * (1 - 1e-9))
-    near = stored(near.distinct(), "near")
-    norms = (
-        near.select("terms").distinct()
-        .select("terms", F.explode("terms").alias("term"))
-        .join(counts, "term")
-        .groupBy("terms")
-        .agg(F.sum(F.pow(rarity(F.col("n")), 2)).alias("norm"))
-    )
-    near = near.join(norms, "terms").select("path", "known", "norm")
-
-    weighed = held.join(F.broadcast(weights), "term")  # one row per word of the notices
-    lengths = weighed.groupBy("license", "text").agg(F.sum(F.pow("weight", 2)).alias("notice_norm"))
-    weighed = weighed.join(lengths, ["license", "text"])
-    per_notice = (
-        near.distinct()
-        .select("path", "norm", "known", F.explode("known").alias("term"))
-        .join(F.broadcast(weighed), "term")
-        .groupBy("path", "known", "norm", "license", "text", "notice_norm")
-        .agg(F.sum(F.pow("weight", 2)).alias("dot"))
-        .select("path", "license", F.round(F.col("dot") / F.sqrt(F.col("norm") * F.col("notice_norm")), 9).alias("cosine"))
-    )
+    known = templates.where("license is not null and text is not null").select("license", "text").distinct()
+    known = stored(known.withColumn("id", F.sha2(F.concat_ws("\n", "license", "text"), 256)), "templates")
+    words = known.select("id", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("held"))
+    words, n = stored(words, "template-words"), known.count()
+    vectors = stored(_weighed(known, words, n).join(known.select("id", "license"), "id"), "template-vectors")
+    lengths = vectors.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("_length"))
+    vectors = vectors.join(lengths, "id").select(F.col("id").alias("_template"), "license", "term", (F.col("weight") / F.col("_length")).alias("_weight"))
+
+    speaks = lambda part: part.rlike(HEADER)
+    pieces = F.concat(F.split("text", r"\n+|(?<=[.!?;])\s+"), F.split("text", r"\n\s*\n"))
+    whole = F.when(_is_license_file(F.col("path")), F.array("text")).otherwise(F.array().cast("array<string>"))
+    named = files.where(F.col("text").rlike(HEADER) | _is_license_file(F.col("path")))
+    units = named.select("path", F.explode(F.array_distinct(F.concat(F.filter(pieces, speaks), whole))).alias("text"))
+    units = stored(units.withColumn("id", F.sha2("text", 256)), "headers")
+
+    # Copies of a header are compared once.
+    weighed = _weighed(units.dropDuplicates(["id"]), words, n)
+    length = weighed.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("_length"))
+    dots = weighed.join(vectors, "term").groupBy("id", "_template", "license").agg(F.sum(F.col("weight") * F.col("_weight")).alias("_dot"))
+    near = dots.join(length, "id").select("id", "license", F.round(F.col("_dot") / F.col("_length"), 9).alias("cosine"))
     best = F.min(F.struct(-F.col("cosine"), "license")).alias("best")
-    found = per_notice.where(F.col("cosine") >= min_cosine).groupBy("path").agg(best)
+    near = near.where(F.col("cosine") >= min_cosine).groupBy("id").agg(best)
+    found = units.select("path", "id").join(near, "id").groupBy("path").agg(F.min("best").alias("best"))
     return found.select("path", F.col("best.license").alias("license"), (-F.col("best.col1")).alias("cosine"))
 
 
-def license_of_files(files: DataFrame, notices: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+def license_of_files(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """One row per file (path, text): path, license, cosine and ``declared_in``.
 
-    ``declared_in`` is the path of the file with the notice: the file itself, or
-    the licence file (LICENSE, LICENCE or COPYING, with any ending) of the
-    nearest directory at or above it. Of several such files in one directory the
-    closest to its notice counts. Without either, license, cosine and
-    declared_in are null. Rows with a null path are left out; rows that repeat a
-    path share one licence.
+    ``declared_in`` is the path of the file that names the licence: the file itself,
+    or the licence file (LICENSE, LICENCE or COPYING, with any ending) of the
+    nearest directory at or above it. Of several in one directory, that closest to
+    its template counts. A licence file close to no template is an unknown licence:
+    files below it get its path, but neither license nor cosine. Without any
+    licence file all three are null. A null or empty text names no licence. Rows
+    with a null path are left out; rows that repeat a path share one licence. No
+    files give no rows.
     """
     files = files.select("path", "text").where("path is not null")
-    own = stored(own_licenses(files, notices, min_cosine), "licenses")
-    name = F.regexp_extract("path", "[^/]*$", 0)
-    declared = own.where(F.upper(name).rlike(r"^(LICEN[SC]E|COPYING)([.\-_].*)?$"))
-    best = F.min(F.struct(-F.col("cosine"), F.col("path"), "license", "cosine")).alias("best")
+    own = stored(own_licenses(files, templates, min_cosine), "licenses")
+    declared = files.where(_is_license_file(F.col("path"))).select("path").distinct().join(own, "path", "left")
+    best = F.min(F.struct(-F.coalesce("cosine", F.lit(0.0)), F.col("path"), "license", "cosine")).alias("best")
     of_directory = declared.groupBy(_directory(F.col("path")).alias("above")).agg(best)
 
     # Inheritance is settled once per directory, whatever the number of its files.
