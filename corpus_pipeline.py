@@ -4,6 +4,11 @@ Toxic documents go, one document of each near-duplicate group stays, documents
 that hold a benchmark item go, and what is left is tokenised. Each stage takes
 ``(spark, docs, folder)``, where ``folder`` holds the tables it needs besides,
 and its result is stored before the next one starts.
+
+Stages decide on rows, not on ids: rows with a null or repeated ``doc_id`` are
+documents like any other, and of equal rows one stays. Null and empty texts are
+near duplicates of each other. Columns besides doc_id, text, lang and source are
+carried along until the last stage. No documents give none.
 """
 
 from __future__ import annotations
@@ -27,17 +32,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_toxicity(docs, model, score="_toxicity").where(F.col("_toxicity") < THRESHOLD).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents stored with a number of their own in ``_row``."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents but for those whose number is a ``doc_id`` of ``rows``."""
+    gone = stored(rows.select(F.col("doc_id").alias("_row")).distinct(), "dropped-rows")
+    return docs.join(gone, "_row", "left_anti").drop("_row")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of every group within four bits, over four-word shingles."""
-    groups = simhash_groups(docs, shingle_words=4, radius=4)
-    repeats = stored(groups.where("doc_id <> component_id").select("doc_id"), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """One document of every group within four bits, over four-word shingles."""
+    rows = numbered(docs)
+    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, radius=4)
+    return without(rows, groups.where("doc_id <> component_id")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = stored(find_benchmark_items(docs, read_input(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_benchmark_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_input(spark, folder, "benchmark"))
+    return without(rows, leaks).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

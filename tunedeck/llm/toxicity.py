@@ -1,10 +1,10 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Features are the n-grams a text holds, each scaled by its naive Bayes log-count
-ratio between toxic and clean examples (Wang and Manning, "Baselines and
-Bigrams", 2012); a logistic regression weighs them. Only n-grams whose share
-differs clearly between the classes take part, so a long clean text gathers no
-score from the many n-grams that mean nothing.
+Features are n-grams that toxic examples hold clearly more often than clean ones,
+each scaled by its naive Bayes log-count ratio (Wang and Manning, "Baselines and
+Bigrams", 2012); a logistic regression weighs them. A text is judged by its
+strongest passage, a few words long: a long text has more places to look at, but
+gathers no score from hints that lie far apart.
 """
 
 from __future__ import annotations
@@ -20,45 +20,81 @@ from pyspark.sql import functions as F
 from tunedeck.session import ensure_checkpoint_dir, ship_package
 from tunedeck.sources.inputs import read_input
 
-NGRAMS = (4, 5, 6)
-BUCKET_BITS = 20
+NGRAMS = (5, 6, 7)
+PASSAGE = 32
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1500
-MIN_Z = 6.0
+# By how many standard errors an n-gram's share must be higher in toxic examples.
+MIN_Z = 5.0
 THRESHOLD = 0.7
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` holds one value per n-gram bucket, nearly all of them 0."""
+    """Sorted 64-bit hashes of the chosen n-grams, their log-count ratios and their weights."""
 
+    grams: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
+    def sieve(self) -> np.ndarray:
+        """Marks the leading bits of the chosen hashes, so that most n-grams are passed over at once."""
+        marks = np.zeros(1 << _SIEVE_BITS, bool)
+        marks[self.grams >> np.uint64(64 - _SIEVE_BITS)] = True
+        return marks
 
-def ngram_buckets(text: str | None) -> np.ndarray:
-    """Buckets of all character n-grams of the lower-cased text, repeats included."""
-    codes = np.frombuffer(f" {text or ''} ".lower().replace("\n", " ").encode("utf-32-le", "replace"), "<u4")
-    grams, found = codes, []
+
+def ngram_hashes(text: str | None) -> Iterator[np.ndarray]:
+    """Per length, the hashes of all character n-grams of the lower-cased text, by place."""
+    codes = np.frombuffer(f" {text or ''} ".lower().replace("\n", " ").encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    grams = codes
     for n in range(2, max(NGRAMS) + 1):
         if len(codes) < n:
-            break
-        grams = grams[:-1] * np.uint32(0x01000193) + codes[n - 1 :]
+            return
+        grams = grams[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1 :]
         if n in NGRAMS:
-            found.append((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS))
-    return np.concatenate(found) if found else np.empty(0, np.uint32)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, how many toxic and clean texts of a task hold it."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for batch in batches:
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts[toxic, np.unique(ngram_buckets(text))] += 1
-    buckets = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(buckets), pa.array(counts[1, buckets]), pa.array(counts[0, buckets])], names=["bucket", "toxic", "clean"]
-    )
+            yield grams * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _find(grams: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash would be in the sorted ``grams``, and whether it is there."""
+    if not len(grams):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    which = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
+    return which, grams[which] == hashes
+
+
+def strongest_passage(text: str | None, grams: np.ndarray, ratios: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """The chosen n-grams, by number, in the passage where their log-count ratios add up to most."""
+    places, found = [], []
+    for hashes in ngram_hashes(text):
+        at = np.flatnonzero(sieve[hashes >> np.uint64(64 - _SIEVE_BITS)])
+        which, same = _find(grams, hashes[at])
+        places.append(at[same])
+        found.append(which[same])
+    if not sum(map(len, found)):
+        return np.empty(0, np.int64)
+    place, which = np.concatenate(places), np.concatenate(found)
+    order = np.argsort(place, kind="stable")
+    place, which = place[order], which[order]
+    total = np.concatenate([[0.0], np.cumsum(ratios[which])])
+    ends = np.searchsorted(place, place + PASSAGE)
+    best = int(np.argmax(total[ends] - total[: len(place)]))
+    return np.unique(which[best : ends[best]])
+
+
+def _counted(chosen: np.ndarray | None = None):
+    """Counts in how many texts of a task each n-gram occurs: all of them, or the ``chosen`` ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.unique(np.concatenate([np.empty(0, np.uint64), *ngram_hashes(t.as_py())])) for t in batch.column(0)]
+            grams = np.concatenate([np.empty(0, np.uint64), *(h if chosen is None else h[_find(chosen, h)[1]] for h in held)])
+            grams, texts = np.unique(grams, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(texts)], names=["gram", "texts"])
+
+    return count
 
 
 def _fit(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.ndarray, steps: int = 500) -> tuple[np.ndarray, float]:
@@ -69,7 +105,7 @@ def _fit(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.nd
         z = np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
         slope = np.append(np.bincount(columns, values * error[rows], len(scale)), error.sum()) / len(labels)
-        slope[:-1] += 1e-6 * weights[:-1]
+        slope[:-1] += 1e-4 * weights[:-1]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     return weights[:-1] * scale, float(weights[-1])
@@ -79,8 +115,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """Learns from documents (doc_id, text) and labels (doc_id, toxic as 0 or 1).
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of
-    their id. Without both classes among them, every text scores the share of
-    toxic examples (0 if there are none).
+    their id. All n-grams count whose share in toxic examples is at least
+    ``MIN_Z`` standard errors higher than in clean ones. Without both classes
+    among the examples, every text scores the share of toxic ones (0 if there are
+    none). A document with several labels, or listed several times, is as many examples.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -92,53 +130,64 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     examples = examples.repartition(min(parts, 16), "doc_id").select("text", "toxic").checkpoint()
     totals = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    nothing = np.empty(0, np.uint64), np.empty(0), np.empty(0)
+    share = toxic / max(1, toxic + clean)
+    prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     if not toxic or not clean:
-        share = toxic / max(1, toxic + clean)
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(max(share, 1e-6) / max(1 - share, 1e-6))))
-
-    counted = examples.mapInArrow(_count, "bucket long, toxic long, clean long").groupBy("bucket").agg(
-        F.sum("toxic").alias("p"), F.sum("clean").alias("q")
-    )
-    both = (F.col("p") + F.col("q")) / (toxic + clean)
-    z = F.abs(F.col("p") / toxic - F.col("q") / clean) / F.sqrt(both * (1 - both) * (1 / toxic + 1 / clean))
-    features = counted.where(both < 1).withColumn("z", z).where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "bucket")
-    features = features.limit(MAX_FEATURES).toPandas()
-    buckets = features["bucket"].to_numpy(np.int64)
-    ratio = np.log((features["p"] + 1) / (toxic + 2)) - np.log((features["q"] + 1) / (clean + 2))
-    column_of = np.full(1 << BUCKET_BITS, -1, np.int32)
-    column_of[buckets] = np.arange(len(buckets))
+        return ToxicityModel(*nothing, prior)
+
+    def texts_with(label: int, grams: np.ndarray | None = None) -> DataFrame:
+        counts = examples.where(F.col("toxic") == label).select("text").mapInArrow(_counted(grams), "gram long, texts long")
+        return counts.groupBy("gram").agg(F.sum("texts").alias("texts"))
+
+    def z(p, q):
+        both = (p + q) / (toxic + clean)
+        return (p / toxic - q / clean) / np.sqrt(both * (1 - both) * (1 / toxic + 1 / clean) + 1e-300)
+
+    # An n-gram in fewer toxic texts than this could not stand out even if no clean text had it.
+    least = int(np.argmax(z(np.arange(1, toxic + 1), 0) >= MIN_Z)) + 1
+    in_toxic = texts_with(1).where(F.col("texts") >= least).toPandas()
+    grams = np.sort(in_toxic["gram"].to_numpy(np.int64).view(np.uint64))
+    in_clean = texts_with(0, grams).toPandas().set_index("gram")["texts"]
+    p = in_toxic.set_index("gram")["texts"].reindex(grams.view(np.int64)).to_numpy(float)
+    q = in_clean.reindex(grams.view(np.int64)).fillna(0).to_numpy(float)
+    stands_out = z(p, q) >= MIN_Z
+    grams, p, q = grams[stands_out], p[stands_out], q[stands_out]
+    if not len(grams):
+        return ToxicityModel(*nothing, prior)
+    ratios = np.log((p + 1) / (toxic + 2)) - np.log((q + 1) / (clean + 2))
+    sieve = ToxicityModel(grams, ratios, ratios, 0.0).sieve()
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [np.unique(column_of[ngram_buckets(t)]) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([x[x >= 0] for x in held], pa.list_(pa.int32())), batch.column(1)], names=["columns", "toxic"])
+            held = [strongest_passage(t.as_py(), grams, ratios, sieve) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32())), batch.column(1)], names=["columns", "toxic"])
 
     table = examples.mapInArrow(select, "columns array<int>, toxic int").toArrow()
     columns = table["columns"].combine_chunks()
     lengths = np.diff(columns.offsets.to_numpy())
     rows = np.repeat(np.arange(len(lengths)), lengths)
-    fitted, bias = _fit(rows, columns.flatten().to_numpy(), ratio.to_numpy(), table["toxic"].to_numpy().astype(float))
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    weights[buckets] = fitted
-    return ToxicityModel(weights, bias)
+    weights, bias = _fit(rows, columns.flatten().to_numpy(), ratios, table["toxic"].to_numpy().astype(float))
+    return ToxicityModel(grams, ratios, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Adds a score from 0 to 1, higher for texts likelier toxic; other columns stay.
 
-    Null and empty texts get the score of a text without features. A column
-    already named like ``score`` is replaced.
+    Null and empty texts get the score of a text without features. Repeated rows
+    score alike, and no rows give none. A column already named like ``score`` is replaced.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the bounded examples make it
 
     @F.arrow_udf("double")
     def score_of(texts: pa.Array) -> pa.Array:
-        weights, sums = shared.value.weights, []
-        for t in texts:
-            buckets = ngram_buckets(t.as_py())
-            sums.append(float(weights[np.unique(buckets[weights[buckets] != 0])].sum()))
-        return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums) + shared.value.bias, -30, 30))), pa.float64())
+        m = shared.value
+        sieve, sums = m.sieve(), np.full(len(texts), m.bias)
+        if len(m.grams):
+            for i, t in enumerate(texts):
+                sums[i] += m.weights[strongest_passage(t.as_py(), m.grams, m.ratios, sieve)].sum()
+        return pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
 
     return docs.withColumn(score, score_of(F.col(text)))
 
