@@ -97,6 +97,14 @@ def _counted(chosen: np.ndarray | None = None):
     return count
 
 
+def _by_gram(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and their counts."""
+    table = counts.toArrow()
+    grams = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], table["texts"].to_numpy()[order].astype(float)
+
+
 def _fit(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.ndarray, steps: int = 500) -> tuple[np.ndarray, float]:
     """Logistic regression with an L2 penalty on sparse rows, by Adam steps over all of them."""
     weights, values = np.zeros(len(scale) + 1), scale[columns]
@@ -118,7 +126,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     their id. All n-grams count whose share in toxic examples is at least
     ``MIN_Z`` standard errors higher than in clean ones. Without both classes
     among the examples, every text scores the share of toxic ones (0 if there are
-    none). A document with several labels, or listed several times, is as many examples.
+    none). Copies of a text with the same label are one example.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -127,7 +135,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    examples = examples.repartition(min(parts, 16), "doc_id").select("text", "toxic").checkpoint()
+    examples = examples.select("text", "toxic").distinct().repartition(min(parts, 16)).checkpoint()
     totals = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     nothing = np.empty(0, np.uint64), np.empty(0), np.empty(0)
@@ -146,11 +154,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     # An n-gram in fewer toxic texts than this could not stand out even if no clean text had it.
     least = int(np.argmax(z(np.arange(1, toxic + 1), 0) >= MIN_Z)) + 1
-    in_toxic = texts_with(1).where(F.col("texts") >= least).toPandas()
-    grams = np.sort(in_toxic["gram"].to_numpy(np.int64).view(np.uint64))
-    in_clean = texts_with(0, grams).toPandas().set_index("gram")["texts"]
-    p = in_toxic.set_index("gram")["texts"].reindex(grams.view(np.int64)).to_numpy(float)
-    q = in_clean.reindex(grams.view(np.int64)).fillna(0).to_numpy(float)
+    in_toxic = texts_with(1).where(F.col("texts") >= least)
+    grams, p = _by_gram(in_toxic)
+    q = np.zeros_like(p)
+    also_clean, texts = _by_gram(texts_with(0, grams))
+    q[np.searchsorted(grams, also_clean)] = texts
     stands_out = z(p, q) >= MIN_Z
     grams, p, q = grams[stands_out], p[stands_out], q[stands_out]
     if not len(grams):
