@@ -271,3 +271,22 @@ def test_models_rank_users_by_what_came_before_the_outcome(spark):
         others = [r[1] for user, r in scores.items() if user % 10 >= 5]
         assert len(at_risk) == 30 and len(others) == 150 and min(at_risk) > max(others)
         assert next(iter(scores.values())).holdout_auc > 0.95
+
+
+def test_export_names_no_one(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir}/odd/play_log.parquet")
+    plays = log.where("page = 'NextSong' and userid <> ''").collect()
+    got = jobs.pseudonymised_plays(spark, f"{data_dir}/odd", "made-up secret").collect()
+    pairs = {}
+    for p in plays:
+        pairs.setdefault((p.gender, p.location.rpartition(", ")[2] if ", " in (p.location or "") else None), set()).add(p.userid)
+    assert len(got) == len(plays) and len({r.user_key for r in got}) == len({p.userid for p in plays})
+    assert {(r.gender, r.state) for r in got} - {(None, None)} == {k for k, users in pairs.items() if len(users) >= 5} - {(None, None)}
+    assert all(r.hour_start.minute == r.hour_start.second == 0 for r in got)
+    assert {r.user_key for r in got}.isdisjoint(r.user_key for r in jobs.pseudonymised_plays(spark, f"{data_dir}/odd").collect())
+
+
+def test_rank_without_transitions(spark, data_dir):
+    from tunedeck.plans.graph import song_graph_rank
+
+    assert song_graph_rank(spark.read.parquet(f"{data_dir}/odd/play_log.parquet").limit(0)).count() == 0

@@ -10,6 +10,7 @@ they read back.
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,13 @@ def most_active_users(spark: SparkSession, folder: str | None, k: int = 10, ware
     return analytics.most_active_users(t["songplay"], t["users"], k)
 
 
+def placement_key_report(spark: SparkSession, folder: str | None, warehouse: Warehouse | None = None) -> DataFrame:
+    """How evenly each column of the star would spread its table's rows over machines."""
+    tables = _star(spark, folder, warehouse)
+    keys = {s.name: s.key for s in schemas.STAR_TABLES if s.key}
+    return analytics.placement_key_report({s.name: tables[s.name] for s in schemas.STAR_TABLES}, keys)
+
+
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with user, song, artist and calendar attributes."""
     return analytics.star_join(*_staged(spark, folder))
@@ -201,6 +209,14 @@ def artist_reach(spark: SparkSession, folder: str) -> DataFrame:
     return activity.artist_reach(_log(spark, folder))
 
 
+def pseudonymised_plays(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """The play history without anything that names a person, written as files of its own and read back.
+
+    Without a secret a random one is used, so that no other export has the same keys.
+    """
+    return stored(activity.pseudonymised_plays(_log(spark, folder), secret or token_hex(32)), "plays-export")
+
+
 def top_songs_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most played songs of each day."""
     return activity.top_songs_per_day(_log(spark, folder), k)

@@ -470,6 +470,25 @@ def page_funnel(play_log: DataFrame) -> DataFrame:
     )
 
 
+def pseudonymised_plays(play_log: DataFrame, secret: str, k: int = 5) -> DataFrame:
+    """Plays for outside analysts, without names, exact places, devices or exact times.
+
+    ``user_key`` replaces the user id: the same in every export with the same
+    secret, which is not part of it. Gender and state stay only where at least
+    ``k`` users share the pair.
+    """
+    state = F.when(F.instr("location", ", ") > 0, F.substring_index("location", ", ", -1))
+    plays = play_log.where(_is_play() & has_user("userid")).select(
+        F.sha2(F.concat(F.lit(f"{secret}:"), "userid"), 256).alias("user_key"),
+        F.date_trunc("hour", epoch_ms_to_start_time("ts")).cast("timestamp_ntz").alias("hour_start"),
+        "level", F.struct("gender", state.alias("state")).alias("_pair"), "artist", "song",
+    )
+    users = plays.select("_pair", "user_key").distinct().groupBy("_pair").count()
+    common = users.where(F.col("count") >= k).select("_pair", F.lit(True).alias("_common"))
+    kept = [F.when(F.col("_common"), F.col(f"_pair.{c}")).alias(c) for c in ("gender", "state")]
+    return plays.join(common, "_pair", "left").select("user_key", "hour_start", "level", *kept, "artist", "song")
+
+
 def sample_plays_by_level(play_log: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample of plays: each play kept independently with ``fraction``.
 

@@ -9,6 +9,8 @@ bounded take-ordered, never a global sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,6 +159,28 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def placement_key_report(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
+    """How evenly each column would spread a table's rows over machines.
+
+    ``top_rows`` are the rows with the column's most frequent value, which all land
+    on one machine if rows are placed by it. ``keys`` names the column by which a
+    table is placed. Values are counted per column before anything else, so a hot
+    one is combined where it is read.
+    """
+    parts = []
+    for name, rows in tables.items():
+        cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in rows.columns]
+        counts = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        no_value = F.col("value").isNull()
+        parts.append(
+            counts.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+                F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(no_value, F.col("n"))), F.lit(0)).alias("null_rows"),
+                F.count("value").alias("distinct_values"), F.coalesce(F.max(F.when(~no_value, F.col("n"))), F.lit(0)).alias("top_rows"),
+            ).withColumn("is_key", F.col("column_name") == keys.get(name, ""))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _catalogue_key_counts(stg_songs: DataFrame) -> DataFrame:
     """Catalogue rows per match key (title, artist_name, whole duration)."""
     return (

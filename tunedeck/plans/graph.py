@@ -51,6 +51,8 @@ def pagerank(
         .checkpoint()
     )
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
         edges.join(out_w, "src")

@@ -17,6 +17,7 @@ REFERENCE_SQL = {
     "build_artist": s.BUILD_ARTIST_SQL,
     "build_time": s.BUILD_TIME_SQL,
     "table_row_counts": s.TABLE_ROW_COUNTS_SQL,
+    "placement_key_report": s.PLACEMENT_KEY_REPORT_SQL,
     "most_played_song": s.MOST_PLAYED_SONG_SQL,
     "most_popular_artist": s.MOST_POPULAR_ARTIST_SQL,
     "most_active_users": s.MOST_ACTIVE_USERS_SQL,

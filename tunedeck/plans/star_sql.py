@@ -71,6 +71,26 @@ UNION ALL SELECT 'time', count(*) FROM time_dim
 """
 )
 
+_STAR_COLUMNS = {
+    "songplay": "songplay_id user_id song_id artist_id session_id start_time level location user_agent",
+    "users": "user_id first_name last_name gender level",
+    "song": "song_id title artist_id year duration",
+    "artist": "artist_id name location latitude longitude",
+    "time": "start_time hour day week month year weekday",
+}
+PLACEMENT_KEY_REPORT_SQL = _with(
+    " UNION ALL ".join(
+        f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, (SELECT count(*) FROM {source}) AS n_rows,
+  (SELECT count(*) FROM {source} WHERE {column} IS NULL) AS null_rows, count(*) AS distinct_values,
+  coalesce(max(n), 0) AS top_rows, {column == f"{table.rstrip('s') if table == 'users' else table}_id"} AS is_key
+FROM (SELECT {column}, count(*) AS n FROM {source} WHERE {column} IS NOT NULL GROUP BY {column})"""
+        for table, columns in _STAR_COLUMNS.items()
+        for source in ["time_dim" if table == "time" else table]
+        for column in columns.split()
+    )
+)
+
 MOST_PLAYED_SONG_SQL = _with(
     """
 , top AS (
