@@ -1,35 +1 @@
-"""Column expressions: calendar parts, keys and text parsing."""
-
-from tunedeck.functions.calendar import (
-    date_in_path,
-    day_of_month,
-    epoch_ms_to_start_time,
-    event_date,
-    floor_seconds,
-    hour_of,
-    iso_week,
-    iso_week_year,
-    month_of,
-    songplay_key,
-    weekday_from_sunday,
-    year_of,
-)
-from tunedeck.functions.text import platform_of, state_codes, user_number
-
-__all__ = [
-    "date_in_path",
-    "day_of_month",
-    "epoch_ms_to_start_time",
-    "event_date",
-    "floor_seconds",
-    "hour_of",
-    "iso_week",
-    "iso_week_year",
-    "month_of",
-    "platform_of",
-    "songplay_key",
-    "state_codes",
-    "user_number",
-    "weekday_from_sunday",
-    "year_of",
-]
+"""Column expressions over the log and the catalogue."""
