@@ -1,6 +1,8 @@
+import re
+
 import pytest
 
-from tunedeck.llm.html_text import extract_main_text, main_text
+from tunedeck.llm.html_text import extract_main_text, main_text, text_blocks
 
 # Made-up pages.
 LONG = "A sentence, with some length to it, that says one thing after another. " * 4
@@ -43,6 +45,41 @@ def test_short_text_among_paragraphs_stays(kind, around):
     assert len(text) == 70 or around.startswith("<div>")
 
 
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Another page {i}</a></li>" for i in range(30)) + "</ul>"
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div><div>{}</div></div>", "<section>{}</section>"])
+def test_ratios_find_an_article_without_names(around):
+    body = f"<h1>Title</h1><p>{LONG}</p><p>{LONG * 3}</p><ul><li>a point</li></ul><p>{LONG}</p>"
+    page = f"<body><div>{LINKS}</div><div>Buy now.</div>{LINKS}{around.format(body)}<div><div>All rights reserved</div></div>{LINKS}</body>"
+    article = ["Title", LONG.strip(), (LONG * 3).strip(), "a point", LONG.strip()]
+    assert main_text(page).split("\n") == article
+    assert len(text_blocks(page)) == 97
+
+
+def test_links_between_paragraphs_are_a_menu_but_not_within_an_article():
+    page = f"<body><{{0}}><p>{LONG}</p>{LINKS}<p>{LONG}</p></{{0}}></body>"
+    assert main_text(page.format("div")).split("\n") == [LONG.strip()] * 2
+    assert len(main_text(page.format("article")).split("\n")) == 32
+
+
+@pytest.mark.parametrize("name", ["discussion", "related-work", "search-results"])
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_sections_with_doubtful_names_stay(name, around):
+    section = f"<section id='{name}'><h2>Heading</h2><p>{LONG}</p></section>"
+    page = f"<body><{around}><p>{LONG}</p>{section}<div class='{name}'>{LINKS}</div></{around}></body>"
+    assert main_text(page).split("\n") == [LONG.strip(), "Heading", LONG.strip()]
+
+
+def test_given_pages_lose_only_text_outside_the_article(data_dir, spark):
+    """Most pages give the same text where no element has a name."""
+    pages = [r.html or "" for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("html").collect()]
+    nameless = [re.sub(r""" (class|id|role)=("[^"]*"|'[^']*'|[^\s>]+)""", "", html) for html in pages]
+    same = sum(main_text(a) == main_text(b) for a, b in zip(pages, nameless))
+    assert same >= 0.9 * len(pages)
+    assert sum("\n".join(b.text for b in text_blocks(n)) == main_text(p) for p, n in zip(pages, nameless)) < 0.1 * len(pages)
+
+
 @pytest.mark.parametrize("html", PAGES)
 def test_main_text(html):
     assert main_text(html) == PAGES[html]

@@ -1,12 +1,17 @@
 """Main text of web pages by tag-path ratios.
 
 Text that belongs together sits under the same path of tags. For every path
-from the root to a text, the text length and punctuation per text node are
-counted; paths are smoothed with those that share their parents, both ratios
-are fused, and paths well below the page's level are dropped, unless they lie
-below an element that holds the article's paragraphs. Elements that are
-page furniture by their tag, role or class do not count, unless they are wrapped
-around the article or most of the text.
+from the root to a text, the text length outside links and the punctuation per
+text node are counted; paths are smoothed with those that share their parents,
+both ratios are fused, and a path counts by the share of its text that is no
+link. Paths at the page's level are the article's paragraphs. The elements that
+hold them keep their short texts too, such as cells and list items; other text
+stays only if its path comes near that level.
+
+Names settle what ratios cannot, such as reader comments as long as the article.
+Elements that are page furniture by their tag, role or class do not count, unless
+they are wrapped around the article or most of the text. Names that sections of an
+article may have as well only count where the text does not read like paragraphs.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +32,8 @@ from tunedeck.sources.inputs import read_input
 KEEP_SHARE = 0.1
 # Paths from this share of that mean on are the article's paragraphs.
 PARAGRAPH_SHARE = 0.5
+# Paths with less of their text outside links are lists of links.
+LOOSE_SHARE = 0.2
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*+>""", re.S
@@ -50,30 +58,46 @@ _FURNITURE_TAGS = {
 }
 # Words in class, id or role that mark page furniture.
 _FURNITURE_WORDS = {
-    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "discussion", "disqus",
-    "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "notification", "pager", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies",
-    "responses", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget",
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "breadcrumb", "breadcrumbs", "comment",
+    "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "gdpr", "masthead",
+    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "pager", "pagination", "popup", "promo", "promoted",
+    "sidebar", "signup", "sponsor", "sponsored", "subscribe", "toolbar",
+}
+# Words that also name sections of articles, as in "related-work" or "search-results".
+_DOUBTFUL_WORDS = {
+    "alert", "banner", "discussion", "login", "notice", "notification", "recommended", "related", "replies",
+    "responses", "search", "share", "sharing", "skip", "social", "widget",
 }
+# Elements whose names say nothing about their text.
+_PAGE_TAGS = {"html", "body", "article", "main"}
 # A start tag of the key ends an open element of these names.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _furniture(tag: str, attributes: str, inside_article: bool) -> int:
+class Block(NamedTuple):
+    """A text with the tags and the numbers of the elements around it, outermost first."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]
+    text: str
+    loose: int  # characters outside links
+    doubtful: int  # the outermost element with a doubtful name, or 0
+
+
+def _names(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    return {
+        word
+        for value in _ROLE.findall(attributes)
+        for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())
+    }
+
+
+def _furniture(tag: str, names: set[str], inside_article: bool) -> int:
     """2 for page furniture, 1 for what is furniture unless it wraps the article, 0 for anything else."""
     if tag in _FURNITURE_TAGS or tag == "header" and not inside_article:
         return 2
-    if tag == "form":
-        return 1
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return 0
-    return int(any(
-        word in _FURNITURE_WORDS
-        for value in _ROLE.findall(attributes)
-        for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())
-    ))
+    return int(tag == "form" or tag not in _PAGE_TAGS and not names.isdisjoint(_FURNITURE_WORDS))
 
 
 def _hidden(tags: list[str], parents: list[int], marks: list[int], sizes: list[int]) -> list[bool]:
@@ -109,26 +133,33 @@ def _hidden(tags: list[str], parents: list[int], marks: list[int], sizes: list[i
     return hidden
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(tag path, text) of every block outside page furniture, in page order.
+def text_blocks(html: str) -> list[Block]:
+    """Every block of text outside page furniture, in page order.
 
     References are decoded and white space is one space. Inline elements and
     line breaks do not end a block; block elements do.
     """
     tags, parents, marks, sizes = [""], [0], [0], [0]  # of every block element; the first is the page
-    stack: list[tuple[str, int, bool]] = []  # open elements: tag, number, and whether they are or lie in furniture of mark 2
-    blocks, held, at, raw, linked = [], [], 0, None, False
+    # Open elements: tag, number, whether they are or lie in furniture of mark 2, and the outermost doubtful one.
+    stack: list[tuple[str, int, bool, int]] = []
+    blocks, held, loose, at, raw, linked = [], [], 0, 0, None, False
 
     def end_block() -> None:
+        nonlocal loose
         text = _SPACE.sub(" ", unescape("".join(held)).replace("\xa0", " ")).strip() if held else ""
         held.clear()
         if text:
-            blocks.append((stack[-1][1] if stack else 0, tuple(tag for tag, *_ in stack), text))
+            path, elements, _, doubtful = zip(*stack) if stack else ((), (), (), (0,))
+            blocks.append(Block(path, elements, text, min(loose, len(text)), doubtful[-1]))
+        loose = 0
 
     def hold(text: str) -> None:
+        nonlocal loose
         held.append(text)
         if not linked:
-            sizes[stack[-1][1] if stack else 0] += len(text.strip())
+            size = len(text.strip())
+            loose += size
+            sizes[stack[-1][1] if stack else 0] += size
 
     for token in _TOKEN.finditer(html):
         closing, tag = token[1], (token[2] or "").lower()
@@ -164,9 +195,13 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             stack.pop()
         while stack and stack[-1][0] in _CLOSES.get(tag, ()):
             stack.pop()
-        mark = _furniture(tag, token[3] or "", any(name in ("article", "main") for name, *_ in stack))
-        parents.append(stack[-1][1] if stack else 0)
-        stack.append((tag, len(tags), mark == 2 or bool(stack and stack[-1][2])))
+        names = _names(token[3]) if "=" in (token[3] or "") else set()
+        mark = _furniture(tag, names, any(name in ("article", "main") for name, *_ in stack))
+        _, parent, within, doubtful = stack[-1] if stack else ("", 0, False, 0)
+        if not doubtful and tag not in _PAGE_TAGS and not names.isdisjoint(_DOUBTFUL_WORDS):
+            doubtful = len(tags)
+        parents.append(parent)
+        stack.append((tag, len(tags), within or mark == 2, doubtful))
         tags.append(tag)
         marks.append(mark)
         sizes.append(0)
@@ -174,49 +209,77 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         hold(html[at:])
     end_block()
     hidden = _hidden(tags, parents, marks, sizes)
-    return [(path, text) for i, path, text in blocks if not hidden[i]]
+    return [b for b in blocks if not (b.elements and hidden[b.elements[-1]])]
+
+
+class _Ratio:
+    """Text length outside links, punctuation and number of the texts added."""
+
+    def __init__(self) -> None:
+        self.loose = self.chars = self.marks = self.nodes = 0
+
+    def add(self, block: Block) -> None:
+        self.loose += block.loose
+        self.chars += len(block.text)
+        self.marks += len(_PUNCTUATION.findall(block.text))
+        self.nodes += 1
+
+    def fused(self) -> float:
+        return self.loose / self.nodes * (1 + self.marks / self.nodes) if self.nodes else 0.0
+
+    def loose_share(self) -> float:
+        return self.loose / self.chars if self.chars else 0.0
+
+
+def path_ratios(blocks: list[Block]) -> tuple[dict[tuple[str, ...], float], float]:
+    """The fused and smoothed ratio of every path, and the page's level: their mean over the text outside links."""
+    own, under = defaultdict(_Ratio), defaultdict(_Ratio)
+    for block in blocks:
+        own[block.path].add(block)
+        under[block.path[:-1]].add(block)
+    smoothed = {}
+    for path, ratio in own.items():
+        around = [under[p].fused() if p in under else 0.0 for p in (path[:-1], path[:-2])]
+        share = ratio.loose_share()
+        smoothed[path] = (ratio.fused() + around[0] / 2 + around[1] / 4) * (share if share >= LOOSE_SHARE else 0)
+    total = sum(r.loose for r in own.values())
+    return smoothed, sum(smoothed[p] * r.loose for p, r in own.items()) / total if total else 0.0
+
+
+def _article_blocks(blocks: list[Block]) -> list[bool]:
+    """Whether each block belongs to the article by the ratio of its path or of the paragraphs it lies among."""
+    ratios, level = path_ratios(blocks)
+    articles, holders = set(), set()  # numbers of article elements with paragraphs, and of other parents of paragraphs
+    for path, elements, *_ in blocks:
+        if elements and ratios[path] >= PARAGRAPH_SHARE * level:
+            articles.update(n for tag, n in zip(path, elements) if tag in ("article", "main"))
+            if len(path) > 1 and path[-2] not in ("html", "body"):
+                holders.add(elements[-2])
+    doubtful = defaultdict(_Ratio)
+    for block in blocks:
+        doubtful[block.doubtful].add(block)
 
+    def stays(block: Block) -> bool:
+        in_article = not articles.isdisjoint(block.elements)
+        if block.doubtful and (articles and not in_article or doubtful[block.doubtful].fused() < KEEP_SHARE * level):
+            return False
+        if in_article:
+            return True
+        # Cells, list items and captions are short, but belong to the paragraphs around them; lists of links do not.
+        among = ratios[block.path] > 0 and not holders.isdisjoint(block.elements)
+        return among or ratios[block.path] >= (PARAGRAPH_SHARE if articles else KEEP_SHARE) * level
 
-def _paragraph_holders(paths: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """The parents of the given paths, and the article or main element around each."""
-    holders = {path[:-1] for path in paths}
-    for path in paths:
-        holders.update(path[: i + 1] for i, tag in enumerate(path) if tag in ("article", "main") and not {"article", "main"} & {*path[i + 1 :]})
-    return holders
+    return [stays(block) for block in blocks]
 
 
 def main_text(html: str | None) -> str:
     """The page's article, one block a line; empty for a null or empty page."""
     blocks = text_blocks(html or "")
-    length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
-        length[path] += len(text)
-        marks[path] += len(_PUNCTUATION.findall(text))
-        nodes[path] += 1
-    under = defaultdict(lambda: [0, 0, 0])
-    for path in nodes:
-        for i, value in enumerate((length[path], marks[path], nodes[path])):
-            under[path[:-1]][i] += value
-
-    def ratio(n_chars: int, n_marks: int, n_nodes: int) -> float:
-        return n_chars / n_nodes * (1 + n_marks / n_nodes) if n_nodes else 0.0
-
-    fused = {}
-    for path in nodes:
-        parent, grandparent = under.get(path[:-1], (0, 0, 0)), under.get(path[:-2], (0, 0, 0))
-        fused[path] = ratio(length[path], marks[path], nodes[path]) + ratio(*parent) / 2 + ratio(*grandparent) / 4
-    total = sum(length.values())
-    level = sum(fused[p] * length[p] for p in nodes) / total if total else 0.0
-    holders = _paragraph_holders([p for p in nodes if fused[p] >= PARAGRAPH_SHARE * level])
-    # Cells, list items and captions are short, however deep they lie, but belong to the paragraphs around them.
-    stays = {p: fused[p] >= KEEP_SHARE * level or any(p[:i] in holders for i in range(len(p))) for p in nodes}
     kept, below = [], False
-    for path, text in reversed(blocks):
-        heading = bool(path) and path[-1] in _HEADINGS
-        keep = stays[path] or heading and below
-        if keep:
-            kept.append(text)
-        below = keep
+    for block, keep in zip(reversed(blocks), reversed(_article_blocks(blocks))):
+        below = keep or below and bool(block.path) and block.path[-1] in _HEADINGS
+        if below:
+            kept.append(block.text)
     return "\n".join(reversed(kept))
 
 
