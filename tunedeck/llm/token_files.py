@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunedeck.llm.stores import open_store
 from tunedeck.llm.word_memo import WordMemo
 from tunedeck.session import new_run_dir, ship_package
 from tunedeck.sources.inputs import read_input
@@ -38,6 +39,8 @@ INDEX_SCHEMA = (
 SAMPLE_DOCS = 500
 DICTIONARY_BYTES = 64 * 1024
 LEVEL = 3
+# About as much of a file is fetched in one request.
+READ_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=2)
@@ -91,8 +94,6 @@ def write_token_files(
     run again writes a file of its own, and the index names only the files of
     tasks whose rows it took, so a lost executor leaves no wrong entry.
     """
-    from pyarrow import fs
-
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -100,7 +101,7 @@ def write_token_files(
     docs = docs.select("doc_id", "text")
     dictionary = _train_dictionary(docs, tokenizer.value, end_id, sample_docs)
     digest = hashlib.sha256(dictionary).hexdigest()
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = open_store(folder)
     store.create_dir(path, recursive=True)
     with store.open_output_stream(f"{path}/dictionary.zstd") as out:
         out.write(dictionary)
@@ -108,7 +109,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         pack = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         width = _memo(tokenizer.value)[1]
         name, out, tokens, offset = f"{uuid.uuid4().hex}.ids", None, 0, 0
@@ -143,6 +144,24 @@ def write_token_files(
     in_order.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
 
 
+def _frames(store, path: str, rows: list[dict]) -> Iterator[bytes]:
+    """The compressed frame of each index row. Frames that follow one another are fetched in one request."""
+    first, opened, data = 0, None, None
+    while first < len(rows):
+        last, name, begin = first, rows[first]["file"], rows[first]["byte_offset"]
+        end = begin + rows[first]["byte_length"]
+        while last + 1 < len(rows) and (rows[last + 1]["file"], rows[last + 1]["byte_offset"]) == (name, end) and end - begin < READ_BYTES:
+            last += 1
+            end += rows[last]["byte_length"]
+        if name != opened:
+            opened, data = name, store.open_input_file(f"{path}/{name}")
+        fetched = data.read_at(end - begin, begin)
+        for row in rows[first : last + 1]:
+            at = row["byte_offset"] - begin
+            yield fetched[at : at + row["byte_length"]]
+        first = last + 1
+
+
 def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """Documents of a store: doc_id, start, n_tokens and their ids as packed 32-bit integers.
 
@@ -150,8 +169,6 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     ``wanted`` (doc_id) limits the read to those documents; only their frames
     are fetched.
     """
-    from pyarrow import fs
-
     ship_package(spark)
     index = spark.read.parquet(f"{folder}/index")
     files = index.groupBy("file").agg(F.min("doc_id").alias("_first"), F.sum("n_tokens").alias("_tokens"), F.max("file_start").alias("_last"))
@@ -164,29 +181,21 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         with store.open_input_stream(f"{path}/dictionary.zstd") as f:
             dictionary = f.read()
         digest = hashlib.sha256(dictionary).hexdigest()
         unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
-        name, data = None, None
         for batch in batches:
-            ids = []
-            for row in batch.select(["file", "byte_offset", "byte_length", "id_bytes", "dictionary_sha256"]).to_pylist():
-                if row["dictionary_sha256"] != digest:
-                    raise ValueError(f"{row['file']} was written with another dictionary")
-                if row["file"] != name:
-                    if data:
-                        data.close()
-                    name, data = row["file"], store.open_input_file(f"{path}/{row['file']}")
-                frame = data.read_at(row["byte_length"], row["byte_offset"])
-                ids.append(np.frombuffer(unpack(frame), f"<u{row['id_bytes']}").astype("<u4").tobytes())
+            rows = batch.select(["file", "byte_offset", "byte_length", "id_bytes", "dictionary_sha256"]).to_pylist()
+            if other := next((r["file"] for r in rows if r["dictionary_sha256"] != digest), None):
+                raise ValueError(f"{other} was written with another dictionary")
+            frames = map(unpack, _frames(store, path, rows))
+            ids = [np.frombuffer(frame, f"<u{row['id_bytes']}").astype("<u4").tobytes() for row, frame in zip(rows, frames)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("file"), batch.column("file_start"), batch.column("n_tokens"), pa.array(ids, pa.binary())],
                 names=["doc_id", "file", "file_start", "n_tokens", "ids"],
             )
-        if data:
-            data.close()
 
     rows = index.mapInArrow(read, "doc_id long, file string, file_start long, n_tokens long, ids binary")
     return rows.join(F.broadcast(bases), "file").select(

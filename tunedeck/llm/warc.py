@@ -3,7 +3,7 @@
     register_warc(spark)
     spark.read.format("warc").load(folder).where("record_type = 'response'")
 
-One archive file is one read partition. Comparisons of ``record_type`` and the
+One archive file, plain or ``.gz``, is one read partition. Comparisons of ``record_type`` and the
 other header columns with constants are pushed into the reader. It parses a
 record's headers first and steps over the body of a record that is not wanted,
 or of every record when the option ``payload`` is ``false``.
@@ -11,6 +11,7 @@ or of every record when the option ``payload`` is ``false``.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualNullSafe, EqualTo, Filter, In, InputPartition
 
+from tunedeck.llm.stores import open_store
 from tunedeck.session import new_run_dir, ship_package, stored
 from tunedeck.sources.inputs import read_input
 
@@ -111,18 +113,16 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         from pyarrow import fs
 
-        store, path = fs.FileSystem.from_uri(self._folder)
+        store, path = open_store(self._folder)
         files = store.get_file_info(fs.FileSelector(path, recursive=True))
         return [_File(f.path) for f in files if f.is_file and f.size and not f.base_name.startswith(("_", "."))]
 
     def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         if partition is None:  # an archive without records has no partitions
             return
-        store, _ = fs.FileSystem.from_uri(self._folder)
+        store, _ = open_store(self._folder)
         rows, held = [], 0
-        with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as data:
+        with self._open(store, partition.path) as data:
             while headers := self._headers(data, b"WARC/"):
                 length = int(headers["content-length"])
                 if any(headers.get(name) not in values for name, values in self._wanted):
@@ -143,6 +143,12 @@ class WarcReader(DataSourceReader):
         if rows:
             yield self._batch(rows)
 
+    @staticmethod
+    def _open(store, path: str) -> io.BufferedReader:
+        """The archive's bytes; a compressed one may hold one gzip member per record."""
+        data = store.open_input_file(path)
+        return io.BufferedReader(gzip.GzipFile(fileobj=data) if path.endswith(".gz") else data, 1 << 20)
+
     @staticmethod
     def _headers(data: io.BufferedReader, first: bytes) -> dict[str, str]:
         """The header block at the read position, names in lower case; empty at the file's end."""
@@ -189,15 +195,18 @@ def archive_pages(pages: DataFrame, folder: str) -> None:
     """Writes (page_id, url, html) rows as an archive in which every payload is stored once.
 
     Of pages with the same bytes, the one with the least id is a response and
-    the others are revisits of it. Only page ids and digests are compared; the
-    list of revisits is stored first, so that Spark knows its size when it
-    plans the join with the pages.
+    the others are revisits of it. Rows that repeat that page's id and bytes are
+    responses too, as are pages without an id; pages that share an id but not
+    their bytes are told apart. A null html counts as empty, and other columns
+    are left out. Only page ids and digests are compared; the list of revisits is
+    stored first, so that Spark knows its size when it plans the join with the pages.
     """
-    digests = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
+    digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest")
+    digests = pages.select("page_id", digest)
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
     repeated = digests.join(first.where("copies > 1"), "digest").where("page_id > first")
-    listed = stored(repeated.select("page_id", "first"), "revisits")
-    captures = pages.select("page_id", "url", "html").join(listed, "page_id", "left")
+    listed = stored(repeated.select("page_id", "digest", "first").distinct(), "revisits")
+    captures = pages.select("page_id", "url", "html", digest).join(listed, ["page_id", "digest"], "left")
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     write_warc(
         captures.select(
