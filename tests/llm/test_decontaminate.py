@@ -20,6 +20,8 @@ def _plain(text, items):
     words, found = re.findall(r"\w+", (text or "").lower()), {}
     for item_id, item in items:
         target = re.findall(r"\w+", (item or "").lower())
+        if len(target) < 5 and len(target) != len(words):
+            continue
         n, best = min(5, len(target)), 0
         starts = range(max(1, len(words) - len(target) + 1)) if set(target) & set(words) else []
         for s in starts:
@@ -51,6 +53,14 @@ def test_finds_what_brute_force_finds():
     assert n_found > 10
 
 
+def test_short_items_are_found_only_as_whole_texts():
+    index = BenchmarkIndex([(1, "Paris"), (2, "the capital of France"), (3, "What is the capital of France?")])
+    found = lambda text: [i for i, *_ in index.find(text)]
+    assert found("paris!") == [1] and found("The capital of France.") == [2]
+    assert found("We went to Paris, the capital of France, last year.") == []
+    assert found("Asked: what is the capital of France? Paris.") == [3]
+
+
 def test_hamming_index_finds_every_near_fingerprint():
     rng = np.random.default_rng(2)
     held = rng.integers(0, 2**63, 300, np.uint64)

@@ -118,7 +118,7 @@ class BenchmarkIndex:
         known = np.fromiter(map(self._hash_of.get, words, [0] * len(words)), np.uint64, len(words))
         starts = defaultdict(set)
         for n, values in self._known.items():
-            if n > len(words):
+            if n > len(words) or n < SHINGLE_WORDS and n != len(words):
                 continue
             # Only a window that shares a shingle with an item can be similar to it.
             full = np.flatnonzero(np.convolve(known == 0, np.ones(n, int), "valid") == 0)
@@ -164,7 +164,8 @@ def find_benchmark_items(
 
     Words are compared in lower case, without punctuation. ``first_word`` and
     ``n_words`` give the most similar window, the first of equals. Null and
-    empty texts hold nothing, and an item without words is never found. Of items
+    empty texts hold nothing, and an item without words is never found. An item of
+    fewer than five words, such as a name, is found only where it is the whole text. Of items
     that share an id, the best window counts. The documents are read once for
     every ``items_at_once`` items, which bounds what executors are sent.
     """
