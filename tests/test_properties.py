@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tunedeck import jobs, steps
@@ -273,6 +274,19 @@ def test_models_rank_users_by_what_came_before_the_outcome(spark):
         assert next(iter(scores.values())).holdout_auc > 0.95
 
 
+@pytest.mark.parametrize(("model", "outcome"), [("churn_prediction", "Cancellation Confirmation")])
+def test_models_score_in_a_session_that_observed_counts(spark, model, outcome):
+    from tunedeck.plans import models
+
+    # A made-up log of two fortnights in which every other user has the outcome.
+    rows = [(str(u), p * 14 * 86_400_000 + n, "NextSong") for u in range(60) for p in range(2) for n in range(u % 7 + 1)]
+    rows += [(str(u), 14 * 86_400_000 + 20, outcome) for u in range(0, 60, 2)] + [("", 2 * 14 * 86_400_000 - 1, "Home")]
+    log = spark.createDataFrame(rows, "userid string, ts bigint, page string").selectExpr("*", "'free' as level", "1L as sessionid")
+    seen = Observation()
+    assert log.observe(seen, F.count("*").alias("n")).count() == seen.get["n"] == len(rows)
+    assert {r.user_id for r in getattr(models, model)(log).collect()} == set(range(1, 60, 2))
+
+
 def test_export_names_no_one(spark, data_dir):
     log = spark.read.parquet(f"{data_dir}/odd/play_log.parquet")
     plays = log.where("page = 'NextSong' and userid <> ''").collect()
