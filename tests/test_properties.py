@@ -274,7 +274,7 @@ def test_models_rank_users_by_what_came_before_the_outcome(spark):
         assert next(iter(scores.values())).holdout_auc > 0.95
 
 
-@pytest.mark.parametrize(("model", "outcome"), [("churn_prediction", "Cancellation Confirmation")])
+@pytest.mark.parametrize(("model", "outcome"), [("churn_prediction", "Cancellation Confirmation"), ("upgrade_propensity", "Submit Upgrade")])
 def test_models_score_in_a_session_that_observed_counts(spark, model, outcome):
     from tunedeck.plans import models
 
