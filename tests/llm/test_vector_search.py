@@ -25,3 +25,12 @@ def test_equals_brute_force(spark):
         got = [tuple(r) for r in top_k(vectors, vectors.where("vec_id % 5 = 0"), k).collect()]
         assert len(got) == len(set(got)) and set(got) == _plain(rows, k)
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_query_copies_do_not_pass_through_the_driver(spark):
+    vectors = spark.range(200).selectExpr("id as vec_id", "array(id, -70000 * id, id * 1048576) as vector")
+    found = top_k(vectors, vectors.where("vec_id % 5 = 0"), 3)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = {i: (i, -70000 * i, i << 20) for i in range(200)}
+    for r in found.collect():
+        assert r.score == sum(a * b for a, b in zip(rows[r.query_id], rows[r.vec_id]))

@@ -1,7 +1,7 @@
 """Exact top-k inner-product search with vector-approximation files.
 
 Vectors are packed into blocks that keep two forms: one-byte grid cells per
-component, and the exact integers. A search scans the cells, which bound every
+component, and the exact integers in the narrowest type that holds them. A search scans the cells, which bound every
 score from both sides, then reads exact vectors in the order of their upper
 bounds until no unread one can enter the best k.
 """
@@ -20,7 +20,7 @@ from tunedeck.sources.inputs import read_input
 
 SCALE = 1024
 BLOCK_ROWS = 2048
-_BLOCK = "dims int, ids binary, low long, width long, cells binary, vectors binary"
+_BLOCK = "dims int, ids binary, low long, width long, cells binary, vectors binary, type string"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,9 +37,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 low = int(exact.min(initial=0))
                 width = (int(exact.max(initial=0)) - low) // 256 + 1
                 cells = ((exact - low) // width).astype(np.uint8)
-                block = [dims, ids[rows].tobytes(), low, width, cells.tobytes(), exact.astype("<i8").tobytes()]
+                high = int(exact.max(initial=0))
+                narrowest = next(t for t in ("<i2", "<i4", "<i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+                block = [dims, ids[rows].tobytes(), low, width, cells.tobytes(), exact.astype(narrowest).tobytes(), narrowest]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([v], t) for v, t in zip(block, (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                    [pa.array([v], t) for v, t in zip(block, (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.string()))],
                     names=[c.split()[0] for c in _BLOCK.split(", ")],
                 )
 
@@ -82,7 +84,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both take (vec_id, vector) with integer components. A query is never its own
     answer, and only vectors of its own length are candidates. Returns query_id,
     rank from 1, vec_id and score. Query blocks meet each slice of the vectors in
-    one task, which keeps only k rows per query.
+    one task, which keeps only k rows per query. Both sides are shuffled there: query
+    blocks are copied once per slice, too much to pass through the driver.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -92,7 +95,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     blocks = blocks.withColumn("slice", F.pmod(F.xxhash64("ids"), F.lit(slices)))
     asked = queries.select("vec_id", "vector").repartition("vec_id").mapInArrow(_pack, _BLOCK)
     asked = asked.select(
-        "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+        "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("type").alias("query_type"),
         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
     )
 
@@ -118,9 +121,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     asked_for = r["query_ids"].as_buffer().to_pybytes()
                     wanted = np.frombuffer(asked_for, "<i8")
                     best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(wanted)
-                    query_rows = np.frombuffer(r["queries"].as_buffer(), "<i8").reshape(len(wanted), -1)
+                    query_rows = np.frombuffer(r["queries"].as_buffer(), r["query_type"].as_py()).reshape(len(wanted), -1).astype(np.int64)
                 ids, low, width = np.frombuffer(r["ids"].as_buffer(), "<i8"), r["low"].as_py(), r["width"].as_py()
-                exact = np.frombuffer(r["vectors"].as_buffer(), "<i8").reshape(len(ids), -1)
+                exact = np.frombuffer(r["vectors"].as_buffer(), r["type"].as_py()).reshape(len(ids), -1)
                 cells = np.frombuffer(r["cells"].as_buffer(), np.uint8).reshape(len(ids), -1)
                 wide = query_rows.astype(np.float64)
                 corner = (cells.astype(np.float64) @ wide.T) * width + low * wide.sum(axis=1)
@@ -130,8 +133,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         if len(wanted):
             yield answers()
 
-    pairs = asked.join(blocks, ["slice", "dims"])
-    found = pairs.select("query_ids", "queries", *names[1:]).mapInArrow(search, "query_id long, vec_id long, score long")
+    pairs = asked.hint("merge").join(blocks, ["slice", "dims"])
+    found = pairs.select("query_ids", "queries", "query_type", *names[1:]).mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
