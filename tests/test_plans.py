@@ -41,6 +41,21 @@ def test_star_join_shuffles_the_fact_for_the_match_and_the_users_only(spark, sma
     assert sum("Exchange hashpartitioning" in line for line in _over_fact(plan)) == 2
 
 
+def test_plays_are_not_sorted_to_match_a_large_catalogue(spark, small):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    inputs = Inputs(spark, small)
+    events, songs = star.stage_parsed_events(inputs.play_log), star.stage_song_catalog(inputs.song_catalog)
+    expected = star.build_songplay(events, songs).count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.build_songplay(events, songs)
+        plan = _plan(fact)
+        assert "ShuffledHashJoin" in plan and "Sort " not in plan
+        assert fact.count() == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def _over_fact(plan: str) -> list[str]:
     """Lines of the plan on the path from its root to the scan that reads user agents."""
     lines = plan.splitlines()
