@@ -56,6 +56,17 @@ def test_plays_are_not_sorted_to_match_a_large_catalogue(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_star_join_does_not_sort_the_fact(spark, small):
+    old, expected = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), sorted(map(str, jobs.star_join(spark, small).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = jobs.star_join(spark, small)
+        assert not any("Sort" in line for line in _over_fact(_plan(joined)))
+        assert sorted(map(str, joined.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def _over_fact(plan: str) -> list[str]:
     """Lines of the plan on the path from its root to the scan that reads user agents."""
     lines = plan.splitlines()

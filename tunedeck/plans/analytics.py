@@ -20,6 +20,7 @@ from tunedeck.operators.star import (
     build_songplay,
     build_users,
     calendar_parts,
+    held_in_memory,
     one_row_per_key,
     plays,
 )
@@ -108,7 +109,7 @@ def star_join(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
     Each dimension is first cut to one row per key, so the left joins keep the
     fact's row count. Song and artist labels are attached to the catalogue before
     plays are matched with it, so the fact is shuffled for the match and for the
-    users at most. Calendar parts are a pure function of start_time.
+    users at most, and never sorted. Calendar parts are a pure function of start_time.
     """
     u = one_row_per_key(build_users(stg_events), "user_id").select("user_id", "first_name", "last_name", "gender")
     s = one_row_per_key(build_song(stg_songs), "song_id").select(
@@ -118,7 +119,7 @@ def star_join(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
         "artist_id", F.struct(F.col("name").alias("artist_name"), F.col("location").alias("artist_location")).alias("_artist")
     )
     labelled = stg_songs.join(s, "song_id", "left").join(a, "artist_id", "left")
-    joined = build_songplay(stg_events, labelled, keep=("_song", "_artist")).join(u, "user_id", "left")
+    joined = build_songplay(stg_events, labelled, keep=("_song", "_artist")).join(held_in_memory(u), "user_id", "left")
     return joined.select(
         "songplay_id", "start_time", "user_id", "first_name", "last_name", "gender", "level",
         "song_id", "_song.title", "_song.song_year", "_song.duration", "artist_id", "_artist.artist_name",
