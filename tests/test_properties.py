@@ -40,6 +40,17 @@ def test_pagerank_matches_power_iteration(spark, small, log):
         assert got[node] == pytest.approx(r[i], abs=1e-9)
 
 
+def test_pagerank_settles_in_few_iterations_where_nodes_have_no_links(spark, monkeypatch):
+    from tunedeck.plans.graph import pagerank
+
+    edges = spark.createDataFrame([(i, (i * i + 7 * j) % 97, 1.0) for i in range(80) for j in range(1, 5)], "src long, dst long, w double")
+    kind, stored = type(edges), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: stored.append(1) or checkpoint(df))
+    assert pagerank(edges, check_every=10).agg(F.sum("rank")).first()[0] == pytest.approx(1.0)
+    assert len(stored) <= 7  # nodes, links, and the ranks of every tenth iteration
+
+
 @pytest.mark.parametrize("hubs, min_shared", [(64, 3), (1, 3), (2, 5)])
 def test_components_match_union_find(spark, small, log, hubs, min_shared):
     from tunedeck.plans import graph

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunedeck.functions.text import has_user
 from tunedeck.operators.components import component_labels
 from tunedeck.operators.star import plays
-from tunedeck.plans.sessions import song_transitions
+from tunedeck.plans.sessions import numbered_transitions
 from tunedeck.session import ensure_checkpoint_dir, stored
 
 
@@ -24,9 +24,9 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
-    """PageRank of a weighted directed graph given as (src, dst, w) with string ids.
+    """PageRank of a weighted directed graph given as (src, dst, w); number ids keep its shuffles small.
 
     rank(s) = (1-d)/N + d * (sum_{u->s} rank(u) w(u,s)/out(u) + sum_{u dangling} rank(u)/N).
 
@@ -37,6 +37,10 @@ def pagerank(
     iterations the ranks are checkpointed and the run stops once the L1 change
     since the last checkpoint is below ``tol``; one scalar sum normalises the
     result to 1.
+
+    The total of x settles slowest, by the factor d per iteration. At the fixed
+    point it is (1-d) + d * (the total of nodes with links), so each checkpoint
+    scales x to hold this. The fixed point stays the same and is reached sooner.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -44,9 +48,10 @@ def pagerank(
     # each iteration shuffles only the contributions it aggregates by destination.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
+        edges.select(F.col("src").alias("node"), F.lit(True).alias("leads"))
+        .union(edges.select("dst", F.lit(False)))
+        .groupBy("node")
+        .agg(F.max("leads").alias("leads"))
         .repartition(parts, "node")
         .checkpoint()
     )
@@ -61,8 +66,12 @@ def pagerank(
         .checkpoint()
     )
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    last = ranks
+
+    def balanced(ranks: DataFrame) -> DataFrame:
+        total, leading = ranks.agg(F.sum("rank"), F.coalesce(F.sum(F.when(F.col("leads"), F.col("rank"))), F.lit(0.0))).first()
+        return ranks.withColumn("rank", F.col("rank") * F.lit((1.0 - damping) / (total - damping * leading)))
+
+    ranks = last = balanced(nodes.withColumn("rank", F.lit(1.0 / n)))
     for i in itertools.count(1):
         contrib = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -70,12 +79,12 @@ def pagerank(
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         ranks = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
+            "node", "leads", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         if i % check_every == 0:
-            ranks = ranks.checkpoint()
+            ranks = balanced(ranks.checkpoint())
             delta = (
-                ranks.join(last.withColumnRenamed("rank", "old"), "node")
+                ranks.join(last.select("node", F.col("rank").alias("old")), "node")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
                 .collect()[0]["d"]
             )
@@ -88,22 +97,9 @@ def pagerank(
 
 def song_graph_rank(play_log: DataFrame) -> DataFrame:
     """Stationary visit probability of songs in the graph of next-song transitions."""
-    sep = "\u0000"
-    edges = (
-        song_transitions(play_log)
-        .groupBy("from_artist", "from_song", "to_artist", "to_song")
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-        .select(
-            F.concat_ws(sep, "from_artist", "from_song").alias("src"),
-            F.concat_ws(sep, "to_artist", "to_song").alias("dst"),
-            "w",
-        )
-    )
-    ranks = pagerank(edges)
-    parts = F.split(F.col("node"), sep, 2)
-    return ranks.select(
-        parts.getItem(0).alias("artist"), parts.getItem(1).alias("song"), F.col("rank")
-    )
+    steps, songs = numbered_transitions(play_log)
+    ranks = pagerank(steps.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    return songs.join(ranks, F.col("song_no") == F.col("node")).select("artist", "song", "rank")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tunedeck.functions.calendar import event_date
 from tunedeck.functions.text import has_user, user_number
 from tunedeck.operators.sequence import HOUR_MS, hour_chunk, with_previous
-from tunedeck.operators.star import plays
+from tunedeck.operators.star import held_in_memory, plays
 from tunedeck.schemas import PLAY_LOG_COLUMNS
+from tunedeck.session import stored
 
 GAP_MS = 1_800_000
 
@@ -177,6 +178,15 @@ def latest_of(rows: DataFrame) -> DataFrame:
     )
 
 
+def numbered_songs(song_plays: DataFrame) -> DataFrame:
+    """(artist, song, song_no) of every song played; numbers ascend as artist and song do.
+
+    A number stands for two long texts where many rows per song are shuffled.
+    """
+    songs = song_plays.select("artist", "song").distinct().orderBy("artist", "song")
+    return stored(songs.withColumn("song_no", F.monotonically_increasing_id()), "numbered-songs")
+
+
 def _distinct_song_plays(play_log: DataFrame) -> DataFrame:
     event_cols = [c for c in PLAY_LOG_COLUMNS if c != "src_file"]
     return (
@@ -199,6 +209,15 @@ def song_transitions(play_log: DataFrame) -> DataFrame:
     )
 
 
+def numbered_transitions(play_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The steps of ``song_transitions`` as (src, dst) song numbers, and the songs they stand for."""
+    p = _distinct_song_plays(play_log)
+    songs = numbered_songs(plays(play_log).where("artist is not null and song is not null"))
+    p = p.join(held_in_memory(songs), ["artist", "song"]).select("sessionid", "ts", "iteminsession", "song_no")
+    prev = with_previous(stored(p, "numbered-plays"), ["sessionid"], ["ts", "iteminsession"], ["song_no"])
+    return prev.where("prev_song_no is not null").select(F.col("prev_song_no").alias("src"), F.col("song_no").alias("dst")), songs
+
+
 def next_song_transitions(play_log: DataFrame, min_count: int = 5) -> DataFrame:
     return (
         song_transitions(play_log)
