@@ -67,6 +67,17 @@ def test_star_join_does_not_sort_the_fact(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_song_pairs_are_shuffled_as_numbers(spark, small):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.co_listened_song_pairs(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    grouped = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "sessions" not in line]
+    assert grouped and not any("artist_a" in line and "artist_b" in line for line in grouped)
+
+
 def _over_fact(plan: str) -> list[str]:
     """Lines of the plan on the path from its root to the scan that reads user agents."""
     lines = plan.splitlines()

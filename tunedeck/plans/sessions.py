@@ -233,29 +233,26 @@ def co_listened_song_pairs(play_log: DataFrame, min_sessions: int = 5) -> DataFr
     A song in fewer than ``min_sessions`` sessions cannot be in a qualifying pair,
     so such songs are removed before the session self-join (exact pruning). The
     self-join is an equi-join on the session; pair counts are combined map-side.
+    Songs are numbers until the qualifying pairs are known, as every pair of every
+    session may have to be shuffled.
     """
-    sess = (
-        plays(play_log)
-        .where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-        .select("sessionid", "artist", "song")
-        .distinct()
-    )
-    support = sess.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("_n"))
-    frequent = sess.join(
-        support.where(F.col("_n") >= min_sessions).select("artist", "song"), ["artist", "song"], "left_semi"
-    )
-    a = frequent.select("sessionid", F.col("artist").alias("artist_a"), F.col("song").alias("song_a"))
-    b = frequent.select("sessionid", F.col("artist").alias("artist_b"), F.col("song").alias("song_b"))
-    first_before = (F.col("artist_a") < F.col("artist_b")) | (
-        (F.col("artist_a") == F.col("artist_b")) & (F.col("song_a") < F.col("song_b"))
-    )
-    return (
+    p = plays(play_log).where(F.col("artist").isNotNull() & F.col("song").isNotNull()).select("sessionid", "artist", "song")
+    songs = numbered_songs(p)
+    heard = stored(p.join(held_in_memory(songs), ["artist", "song"]).select("sessionid", "song_no").distinct(), "heard-songs")
+    support = heard.groupBy("song_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_sessions)
+    frequent = heard.join(support, "song_no", "left_semi")
+    a, b = (frequent.select("sessionid", F.col("song_no").alias(n)) for n in ("_a", "_b"))
+    pairs = (
         a.join(b, "sessionid")
-        .where(first_before)
-        .groupBy("artist_a", "song_a", "artist_b", "song_b")
+        .where("_a < _b")
+        .groupBy("_a", "_b")
         .agg(F.count(F.lit(1)).alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )
+    for side in ("a", "b"):
+        names = songs.select(F.col("artist").alias(f"artist_{side}"), F.col("song").alias(f"song_{side}"), F.col("song_no").alias(f"_{side}"))
+        pairs = pairs.join(held_in_memory(names), f"_{side}")
+    return pairs.select("artist_a", "song_a", "artist_b", "song_b", "sessions")
 
 
 def approx_session_length_quantiles(play_log: DataFrame, accuracy: int = 10_000) -> DataFrame:
