@@ -34,6 +34,7 @@ from tunedeck.sources import json_load
 from tunedeck.sources.files import FileInputs
 from tunedeck.sources.inputs import Inputs, file_dates, split_by_file_date
 
+PLAYS_PER_TASK = 250_000  # about 100 MB of song plays to sort
 QUARANTINE_LINE_KEYS = ("src_file", "line_no")
 QUARANTINE_FILE_KEYS = ("src_file",)
 
@@ -205,7 +206,8 @@ def populate_unique_star(wh: Warehouse) -> None:
     Fails if a key repeats or a play names a user, song or artist without a row.
     """
     ev, so = wh.table(schemas.STG_EVENTS), wh.table(schemas.STG_SONGS)
-    wh.overwrite(schemas.SONGPLAY, star.one_row_per_play(star.build_songplay(ev, so)))
+    parts = star.plays(ev).count() // PLAYS_PER_TASK + 1
+    wh.overwrite(schemas.SONGPLAY, star.one_row_per_play(star.build_songplay(ev, so), parts))
     dimensions = {schemas.USERS: star.build_users(ev), schemas.SONG: star.build_song(so), schemas.ARTIST: star.build_artist(so)}
     for spec, rows in dimensions.items():
         wh.overwrite(spec, star.one_row_per_key(rows, spec.key))
@@ -215,7 +217,8 @@ def populate_unique_star(wh: Warehouse) -> None:
     if not repeated.isEmpty():
         raise ValueError(f"repeated keys in {wh.database}: {repeated.take(5)}")
     for spec in dimensions:
-        unknown = plays.where(F.col(spec.key).isNotNull()).join(wh.table(spec), spec.key, "left_anti")
+        known = star.held_in_memory(wh.table(spec).select(spec.key))
+        unknown = plays.where(F.col(spec.key).isNotNull()).join(known, spec.key, "left_anti")
         if not unknown.isEmpty():
             raise ValueError(f"plays in {wh.database} without a row in {spec.name}: {unknown.take(5)}")
 
