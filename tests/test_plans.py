@@ -3,6 +3,8 @@ without a global sort."""
 
 from tunedeck import jobs
 from tunedeck.operators import star
+from tunedeck.plans import pipeline, upkeep
+from tunedeck.plans.versions import Change, VersionedWarehouse
 from tunedeck.sources.inputs import Inputs
 
 
@@ -78,6 +80,19 @@ def test_song_pairs_are_shuffled_as_numbers(spark, small):
     assert grouped and not any("artist_a" in line and "artist_b" in line for line in grouped)
 
 
+def test_erasure_shuffles_an_event_once_at_most(spark, data_dir, monkeypatch):
+    wh, plans = VersionedWarehouse.fresh(spark, "erasure-plan"), {}
+    pipeline.run_elt(wh, Inputs(spark, f"{data_dir}/odd"), raw=False)
+    overwrite, old = Change.overwrite, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(Change, "overwrite", lambda self, spec, df: plans.update({spec.name: _plan(df)}) or overwrite(self, spec, df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        upkeep.erase_cancelled_users(wh)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert sum("Exchange hashpartitioning" in line for line in _over_fact(plans["stg_events"])) == 1
+
+
 def _over_fact(plan: str) -> list[str]:
     """Lines of the plan on the path from its root to the scan that reads user agents."""
     lines = plan.splitlines()
