@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tunedeck import jobs, schemas
+from tunedeck.operators import star
 from tunedeck.plans import pipeline, upkeep
 from tunedeck.plans.versions import VersionedWarehouse
 from tunedeck.plans.warehouse import Warehouse
@@ -34,6 +35,15 @@ def test_late_catalogue_files_end_like_a_load_with_them(spark, odd):
             assert rows(late.table(spec)) == rows(whole.table(spec)), (spec.name, again)
 
 
+def test_unique_star_is_sorted_in_shares_of_bounded_size(spark, odd, monkeypatch):
+    parts, one_row = [], star.one_row_per_play
+    monkeypatch.setattr(pipeline, "PLAYS_PER_TASK", 100)
+    monkeypatch.setattr(star, "one_row_per_play", lambda rows, n: parts.append((n, one_row(rows, n).rdd.getNumPartitions())) or one_row(rows, n))
+    jobs.unique_key_star(spark, odd)
+    (wanted, got), n_plays = parts[0], star.plays(Inputs(spark, odd).play_log).count()
+    assert wanted == got == n_plays // 100 + 1 > 1
+
+
 def test_erasure_leaves_exactly_the_other_users(spark, odd):
     wh = VersionedWarehouse.fresh(spark, "erasure-test")
     pipeline.run_elt(wh, Inputs(spark, odd), raw=False)
