@@ -35,6 +35,18 @@ def test_late_catalogue_files_end_like_a_load_with_them(spark, odd):
             assert rows(late.table(spec)) == rows(whole.table(spec)), (spec.name, again)
 
 
+def test_late_catalogue_files_match_only_the_plays_they_change_anew(spark, odd, monkeypatch):
+    wh, inputs, matched = VersionedWarehouse.fresh(spark, "late-few"), Inputs(spark, odd), []
+    with wh.change() as first:
+        pipeline.run_elt(first, inputs, raw=False)
+    build = star.build_songplay
+    monkeypatch.setattr(star, "build_songplay", lambda events, *a, **k: matched.append(star.plays(events).count()) or build(events, *a, **k))
+    with wh.change() as change:
+        upkeep.add_catalogue_files(change, inputs.song_docs)
+    looked_up, rebuilt = matched
+    assert 0 < rebuilt < looked_up
+
+
 def test_unique_star_is_sorted_in_shares_of_bounded_size(spark, odd, monkeypatch):
     parts, one_row = [], star.one_row_per_play
     monkeypatch.setattr(pipeline, "PLAYS_PER_TASK", 100)
