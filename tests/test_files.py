@@ -6,7 +6,7 @@ import pytest
 
 from tunedeck import jobs, schemas
 from tunedeck.plans.versions import VersionedWarehouse
-from tunedeck.sources.files import list_files, scan_files, scan_lines
+from tunedeck.sources.files import FileInputs, list_files, scan_files, scan_lines
 
 
 @pytest.fixture
@@ -39,6 +39,24 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, tiny_splits):
     assert {r.length for r in list_files(spark, str(tmp_path), "logs/").collect()} >= {11, 5002}
 
 
+def test_new_files_are_found_by_folder(spark, tmp_path):
+    names = [f"songs/{n}.json" for n in ("a/1", "a/2", "b/1", "b/2", "b/c/3", "d/e/1", "d/e/2", "d/f/1")]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+
+    def new(*known, prefix="songs/"):
+        inputs = FileInputs(spark, str(tmp_path), songs=prefix, known_songs=spark.createDataFrame([(k,) for k in known], "src_file string"))
+        paths = inputs._new(prefix, inputs.known_songs)
+        assert sorted(r.body for r in inputs.song_docs.collect()) == sorted(n for n in names if n.startswith(prefix) and n not in known)
+        return paths and sorted(p[p.index("songs/"):] for p in paths)
+
+    assert new() is None
+    assert new("songs/a/1.json", "songs/d/f/1.json") == ["songs/a/2.json", "songs/b", "songs/d/e"]
+    assert new("songs/b/1.json", prefix="songs/b") == ["songs/b/2.json", "songs/b/c"]
+    assert new(*names) == []
+
+
 def test_files_that_arrive_later(spark, tmp_path):
     """Made-up plays and songs; songs arrive after the plays that name them, and the other way round."""
     def write(path, text):

@@ -35,9 +35,17 @@ def _below(root: str, path: Column) -> Column:
     return F.regexp_replace(path, "^.*?\\Q" + re.sub("^[a-z0-9]+:/*", "/", root.rstrip("/")) + "\\E/", "")
 
 
+def _selected(root: str, prefix: str) -> str:
+    """The folder that a prefix names, which Spark lists as one, or a pattern if it ends inside a name.
+
+    As anywhere in a folder, hidden files and folders are left out.
+    """
+    return f"{root.rstrip('/')}/{prefix}" + ("" if prefix.endswith("/") else "*")
+
+
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """(src_file, path, length) of every file whose path below ``root`` starts with ``prefix``; none is opened."""
-    files = _found(spark, "binaryFile", f"{root.rstrip('/')}/{prefix}*", "path string, length long")
+    files = _found(spark, "binaryFile", _selected(root, prefix), "path string, length long")
     return files.select(_below(root, F.col("_metadata.file_path")).alias("src_file"), "path", "length")
 
 
@@ -56,7 +64,7 @@ def scan_files(spark: SparkSession, root: str, prefix: str = "", paths: list[str
 
     A final newline ends the text and is not part of it.
     """
-    raw = _found(spark, "text", f"{root.rstrip('/')}/{prefix}*" if paths is None else paths, "value string", wholetext="true")
+    raw = _found(spark, "text", _selected(root, prefix) if paths is None else paths, "value string", wholetext="true")
     return raw.select(
         _below(root, F.col("_metadata.file_path")).alias("src_file"), F.regexp_replace("value", "\\n\\z", "").alias("body")
     )
@@ -69,7 +77,7 @@ def scan_lines(spark: SparkSession, root: str, prefix: str = "", paths: list[str
     read; a line's number is its place in its block plus the lines of all blocks
     before it.
     """
-    raw = _found(spark, "text", f"{root.rstrip('/')}/{prefix}*" if paths is None else paths, "value string", lineSep="\n")
+    raw = _found(spark, "text", _selected(root, prefix) if paths is None else paths, "value string", lineSep="\n")
     lines = stored(
         raw.select(
             _below(root, F.col("_metadata.file_path")).alias("src_file"), F.col("_metadata.file_block_start").alias("_block"),
@@ -101,10 +109,24 @@ class FileInputs:
     known_songs: DataFrame | None = None
 
     def _new(self, prefix: str, known: DataFrame | None) -> list[str] | None:
-        """Paths of the files that are not known: a list like the one Spark keeps of the files it reads."""
-        if known is not None:
-            new = list_files(self.spark, self.root, prefix).join(known, "src_file", "left_anti")
-            return [r["path"] for r in new.select("path").collect()]
+        """Where the files lie that are not known; None if that is the whole prefix.
+
+        Folders without a known file are named as a whole, and only files beside known ones one by one.
+        """
+        if known is None or known.isEmpty():
+            return None
+        files = list_files(self.spark, self.root, prefix).join(known.select("src_file", F.lit(True).alias("_known")), "src_file", "left")
+        files = files.select("path", F.coalesce("_known", F.lit(False)).alias("_known"), F.regexp_extract("path", "^(.*)/", 1).alias("_folder"))
+        steps = F.split(_below(self.root, F.col("_folder")), "/")
+        above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+        within = F.filter(above, lambda folder: F.startswith(F.concat(folder, F.lit("/")), F.lit(prefix)))
+        folders = stored(files.groupBy("_folder").agg(F.bool_or("_known").alias("_known")).withColumn("_within", within), "folders")
+        each = folders.select("_folder", "_known", F.posexplode("_within").alias("_depth", "_whole"))
+        new = each.groupBy("_whole").agg(F.bool_or("_known").alias("_known")).where("not _known").join(each.drop("_known"), "_whole")
+        top = new.groupBy("_folder").agg(F.min_by("_whole", "_depth").alias("_whole"))
+        beside = files.where("not _known").join(top, "_folder", "left_anti")
+        whole = [f"{self.root.rstrip('/')}/{r['_whole']}" for r in top.select("_whole").distinct().collect()]
+        return whole + [r["path"] for r in beside.select("path").collect()]
 
     @cached_property
     def log_lines(self) -> DataFrame:
