@@ -104,3 +104,13 @@ def _over_fact(plan: str) -> list[str]:
             path.append(line)
             depth = indent(line)
     return path
+
+
+def test_values_are_counted_in_shares_of_bounded_size(spark):
+    from tunedeck.plans.analytics import value_counts
+
+    rows = spark.range(1000).selectExpr("id", "if(id % 4 = 0, null, 'often') as word")
+    counts = value_counts(rows, 7)
+    assert counts.rdd.getNumPartitions() == 7
+    got = {(r.column_name, r.value): r.n for r in counts.collect()}
+    assert got == {("word", None): 250, ("word", "often"): 750} | {("id", str(i)): 1 for i in range(1000)}

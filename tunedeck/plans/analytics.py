@@ -160,18 +160,33 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+VALUES_PER_TASK = 1_000_000  # about 100 MB of distinct values to count
+HOT_VALUE_SHARES = 64
+
+
+def value_counts(rows: DataFrame, parts: int) -> DataFrame:
+    """How often each value stands in each column, as (column_name, value, n).
+
+    Values are dealt to ``parts`` tasks, so that what a task counts does not grow
+    with the table. A frequent value is first counted in shares of its rows.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in rows.columns]
+    share = F.pmod(F.hash(*rows.columns), F.lit(HOT_VALUE_SHARES)).alias("_share")
+    value = ("column_name", "value")
+    shares = rows.select(share, F.inline(F.array(*cells))).repartition(parts, *value, "_share").groupBy(*value, "_share").agg(F.count("*").alias("n"))
+    return shares.repartition(parts, *value).groupBy(*value).agg(F.sum("n").alias("n"))
+
+
 def placement_key_report(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """How evenly each column would spread a table's rows over machines.
 
     ``top_rows`` are the rows with the column's most frequent value, which all land
     on one machine if rows are placed by it. ``keys`` names the column by which a
-    table is placed. Values are counted per column before anything else, so a hot
-    one is combined where it is read.
+    table is placed.
     """
     parts = []
     for name, rows in tables.items():
-        cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in rows.columns]
-        counts = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        counts = value_counts(rows, rows.count() * len(rows.columns) // VALUES_PER_TASK + 1)
         no_value = F.col("value").isNull()
         parts.append(
             counts.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
