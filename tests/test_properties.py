@@ -315,3 +315,25 @@ def test_rank_without_transitions(spark, data_dir):
     from tunedeck.plans.graph import song_graph_rank
 
     assert song_graph_rank(spark.read.parquet(f"{data_dir}/odd/play_log.parquet").limit(0)).count() == 0
+
+
+def test_recommendations_need_a_part_of_a_large_catalogue_only(spark):
+    """With cells of 50 songs a user meets a fifth of 4,000, and still gets the best; one user has played all but 12."""
+    import numpy as np
+
+    from tunedeck.operators.recommend import best_unseen
+
+    made = np.random.default_rng(5)
+    groups = made.normal(size=(40, 8))
+    items, users = (groups[made.integers(0, 40, n)] + 0.3 * made.normal(size=(n, 8)) for n in (4000, 60))
+    seen = {(u, int(i)) for u in range(1, 60) for i in made.choice(4000, 20, False)} | {(0, i) for i in range(12, 4000)}
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>") for m in (users, items)]
+    rows = best_unseen(*tables, spark.createDataFrame(sorted(seen), "user int, item int"), 10, cell_items=50).collect()
+    found = {(r["user"], r["item"]) for r in rows}
+    scores = users @ items.T
+    for u, i in seen:
+        scores[u, i] = -np.inf
+    best = {(u, int(i)) for u in range(60) for i in np.argsort(-scores[u])[:10]}
+    assert len(found) == 600 and not found & seen
+    assert len(found & best) >= 0.9 * 600
+    assert all(abs(r["score"] - scores[r["user"], r["item"]]) < 1e-4 for r in rows)
