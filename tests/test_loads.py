@@ -92,6 +92,43 @@ def test_second_run_compounds(spark, golden):
     }
 
 
+@pytest.fixture
+def parses(monkeypatch):
+    """Names of the raw inputs that were parsed, in order."""
+    from tunedeck.plans import pipeline
+
+    done = []
+    for name in ("parse_log_lines", "parse_song_docs"):
+        parse = getattr(pipeline, name)
+        monkeypatch.setattr(pipeline, name, lambda inputs, name=name, parse=parse: done.append(name) or parse(inputs))
+    return done
+
+
+def test_second_run_does_not_parse_again(spark, golden_with_bad, parses):
+    jobs.rerun_without_reset(spark, golden_with_bad)
+    assert sorted(parses) == ["parse_log_lines", "parse_song_docs"]
+
+
+def test_loads_of_shared_records_fill_the_same_tables(spark, tmp_path_factory):
+    """Lines and files here are made up: bad ones, ones without ids and ones that come twice."""
+    from tunedeck.plans import pipeline
+    from tunedeck.sources.inputs import Inputs
+
+    folder = str(tmp_path_factory.mktemp("shared-records"))
+    nameless = ['{"page":"NextSong","level":"free","sessionId":7,"ts":1}', '{"page":"NextSong","userId":1}', "{}"]
+    _write_inputs(spark, folder, [*LOG_LINES, *LOG_LINES[:2], *BAD_LINES, *nameless], [*SONG_DOCS, SONG_DOCS[0], "", '{"title":"t"}', "{"])
+    inputs, tables = Inputs(spark, folder), (*schemas.ALL_TABLES, *schemas.QUARANTINE_TABLES, schemas.LOAD_TOTALS)
+
+    def rows(records):
+        wh = Warehouse.fresh(spark, "shared-records")
+        for _ in range(2):
+            pipeline.run_elt(wh, inputs, records=records)
+        return {s.name: sorted(map(str, wh.table(s).collect())) for s in tables}
+
+    shared = rows(pipeline.RawRecords(inputs))
+    assert shared == rows(None) and all(shared.values())
+
+
 def test_refresh_and_restart_equal_one_run(spark, golden):
     one = _counts(jobs.run_elt(spark, golden))
     assert _counts(jobs.refresh_star(spark, golden)) == one

rerun_without_reset: the second load uses the records parsed by the first

Symptom: Loading the same raw inputs twice parsed every log line and catalogue file twice.
Evidence: At 303,000 log lines and 1.7 million split events, parsing the lines took 19 and 22 of 139 task seconds, once per load.
Fix: Parsed records are stored once and shared by both loads. Each load still appends to every table and to load_totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1942 -> 1546 s, shuffle 5.91 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.52 GB, longest task 82 -> 82 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9372 -> 6405 s, shuffle 35.54 -> 35.54 GB, spill 0.00 -> 0.00 GB, read 35.75 -> 34.50 GB, longest task 74 -> 46 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1954 -> 1392 s, shuffle 5.94 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 5.49 GB, longest task 93 -> 81 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -481,8 +481,9 @@ def rerun_without_reset(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "rerun")
     wh.reset()
     inputs = Inputs(spark, folder)
-    pipeline.run_elt(wh, inputs)
-    return pipeline.run_elt(wh, inputs)
+    records = pipeline.RawRecords(inputs)
+    pipeline.run_elt(wh, inputs, records=records)
+    return pipeline.run_elt(wh, inputs, records=records)
 
 
 def refresh_star(spark: SparkSession, folder: str, runs: int = 2, warehouse: Warehouse | None = None) -> DataFrame:

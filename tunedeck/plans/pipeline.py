@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -62,29 +62,59 @@ def parse_song_docs(inputs: Inputs | FileInputs) -> DataFrame:
     return json_load.parse_documents_by_name(inputs.song_docs, schemas.STG_SONGS)
 
 
-def parsed_once(wh: Warehouse, parsed: DataFrame, table: TableSpec) -> DataFrame:
-    """Parsed records, stored, so that good and bad ones are written without parsing again.
+@dataclass(frozen=True)
+class ParsedRecords:
+    """Parsed records of one raw input, stored, and how many of them are good and bad."""
 
-    How many are good and bad is counted while they are stored and added to ``load_totals``.
-    """
+    table: TableSpec
+    rows: DataFrame
+    good: int
+    bad: int
+
+
+def parsed_records(parsed: DataFrame, table: TableSpec) -> ParsedRecords:
+    """Store parsed records, so that good and bad ones are written without parsing again; both are counted meanwhile."""
     seen, bad = Observation(), F.col("_reason").isNotNull()
     counted = parsed.observe(seen, F.count_if(~bad).alias("good"), F.count_if(bad).alias("bad"))
     rows = stored(counted, f"parsed-{table.name}")
-    totals = [(table.name, seen.get["good"], seen.get["bad"])]
+    return ParsedRecords(table, rows, seen.get["good"], seen.get["bad"])
+
+
+class RawRecords:
+    """The raw log lines and catalogue files of some inputs, parsed when a load first needs them.
+
+    Loads that share this object load the same records without parsing them again.
+    """
+
+    def __init__(self, inputs: Inputs | FileInputs):
+        self.inputs = inputs
+
+    @cached_property
+    def lines(self) -> ParsedRecords:
+        return parsed_records(parse_log_lines(self.inputs), schemas.STG_EVENTS)
+
+    @cached_property
+    def docs(self) -> ParsedRecords:
+        return parsed_records(parse_song_docs(self.inputs), schemas.STG_SONGS)
+
+
+def begin_load(wh: Warehouse, records: ParsedRecords) -> DataFrame:
+    """The records to load; ``load_totals`` gets how many are good and bad."""
+    totals = [(records.table.name, records.good, records.bad)]
     wh.append(schemas.LOAD_TOTALS, wh.spark.createDataFrame(totals, schemas.LOAD_TOTALS.schema))
-    return rows
+    return records.rows
 
 
 def load_event_staging(wh: Warehouse, inputs: Inputs | FileInputs) -> None:
     """Append good log lines to stg_events and bad ones to quarantine; ``load_totals`` gets the counts."""
-    parsed = parsed_once(wh, parse_log_lines(inputs), schemas.STG_EVENTS)
+    parsed = begin_load(wh, RawRecords(inputs).lines)
     wh.append(schemas.STG_EVENTS, json_load.good_rows(parsed, schemas.STG_EVENTS))
     wh.append(schemas.BAD_LOG_LINES, json_load.bad_rows(parsed, QUARANTINE_LINE_KEYS))
 
 
 def load_song_staging(wh: Warehouse, inputs: Inputs | FileInputs) -> None:
     """Append the records of good catalogue files to stg_songs and bad files to quarantine; ``load_totals`` gets the counts."""
-    parsed = parsed_once(wh, parse_song_docs(inputs), schemas.STG_SONGS)
+    parsed = begin_load(wh, RawRecords(inputs).docs)
     wh.append(schemas.STG_SONGS, json_load.good_rows(parsed, schemas.STG_SONGS))
     wh.append(schemas.BAD_SONG_FILES, json_load.bad_rows(parsed, QUARANTINE_FILE_KEYS))
 
@@ -119,14 +149,18 @@ def stage_typed_inputs(wh: Warehouse, inputs: Inputs) -> None:
     wh.append(schemas.STG_SONGS, star.stage_song_catalog(inputs.song_catalog))
 
 
-def load_staging(wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, typed: bool = True) -> None:
+def load_staging(
+    wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, typed: bool = True, records: RawRecords | None = None
+) -> None:
     """Events, then songs, from the raw and/or the typed inputs.
 
     Each staging table gets one append holding both sources, and each raw input
-    is parsed once for its good rows and its quarantine.
+    is parsed once for its good rows and its quarantine. ``records`` are the raw
+    inputs' records where several loads share them.
     """
-    parsed_lines = parsed_once(wh, parse_log_lines(inputs), schemas.STG_EVENTS) if raw else None
-    parsed_docs = parsed_once(wh, parse_song_docs(inputs), schemas.STG_SONGS) if raw else None
+    records = records or RawRecords(inputs)
+    parsed_lines = begin_load(wh, records.lines) if raw else None
+    parsed_docs = begin_load(wh, records.docs) if raw else None
     events, songs = [], []
     if typed:
         events.append(star.stage_parsed_events(inputs.play_log))
@@ -223,9 +257,11 @@ def populate_unique_star(wh: Warehouse) -> None:
             raise ValueError(f"plays in {wh.database} without a row in {spec.name}: {unknown.take(5)}")
 
 
-def run_elt(wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, typed: bool = True) -> DataFrame:
+def run_elt(
+    wh: Warehouse, inputs: Inputs | FileInputs, raw: bool = True, typed: bool = True, records: RawRecords | None = None
+) -> DataFrame:
     """Load staging, then populate the star; appends only. Returns row counts."""
-    load_staging(wh, inputs, raw=raw, typed=typed)
+    load_staging(wh, inputs, raw=raw, typed=typed, records=records)
     populate_star(wh)
     return wh.row_counts()
 
@@ -263,15 +299,15 @@ class Refresh:
         self.wh.append(STEPS_TABLE, self.wh.spark.createDataFrame(row, STEPS_TABLE.schema))
 
     def steps(self):
-        inputs, wh = self.inputs, self.wh
+        inputs, wh, records = self.inputs, self.wh, RawRecords(self.inputs)
 
         @cache
         def lines():
-            return parsed_once(wh, parse_log_lines(inputs), schemas.STG_EVENTS)
+            return begin_load(wh, records.lines)
 
         @cache
         def docs():
-            return parsed_once(wh, parse_song_docs(inputs), schemas.STG_SONGS)
+            return begin_load(wh, records.docs)
 
         def staged_events():
             return star.stage_parsed_events(inputs.play_log).unionByName(json_load.good_rows(lines(), schemas.STG_EVENTS))
