@@ -109,6 +109,14 @@ def test_second_run_does_not_parse_again(spark, golden_with_bad, parses):
     assert sorted(parses) == ["parse_log_lines", "parse_song_docs"]
 
 
+def test_repeated_refresh_parses_once_and_counts_every_load(spark, golden_with_bad, parses):
+    wh = Warehouse.fresh(spark, "refresh-totals")
+    jobs.refresh_star(spark, golden_with_bad, runs=2, warehouse=wh)
+    assert sorted(parses) == ["parse_log_lines", "parse_song_docs"]
+    assert sorted(map(tuple, wh.table(schemas.LOAD_TOTALS).collect())) == [("stg_events", 8, 4)] * 2 + [("stg_songs", 7, 2)] * 2
+    assert (wh.table(schemas.BAD_LOG_LINES).count(), wh.table(schemas.BAD_SONG_FILES).count()) == (4, 2)
+
+
 def test_loads_of_shared_records_fill_the_same_tables(spark, tmp_path_factory):
     """Lines and files here are made up: bad ones, ones without ids and ones that come twice."""
     from tunedeck.plans import pipeline

@@ -279,14 +279,17 @@ class Refresh:
 
     ``stop_before`` stops the run before a step starts; ``stop_during`` makes that
     step's write job fail part-way through, after some tasks have written.
+    ``records`` are the raw inputs' records where several refreshes share them.
     """
 
     wh: Warehouse
     inputs: Inputs
     run_id: str = ""
+    records: RawRecords | None = None
 
     def __post_init__(self):
         self.run_id = self.run_id or uuid.uuid4().hex
+        self.records = self.records or RawRecords(self.inputs)
 
     def done_steps(self) -> set[str]:
         if not self.wh.exists(STEPS_TABLE):
@@ -299,7 +302,7 @@ class Refresh:
         self.wh.append(STEPS_TABLE, self.wh.spark.createDataFrame(row, STEPS_TABLE.schema))
 
     def steps(self):
-        inputs, wh, records = self.inputs, self.wh, RawRecords(self.inputs)
+        inputs, wh, records = self.inputs, self.wh, self.records
 
         @cache
         def lines():
