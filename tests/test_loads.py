@@ -169,6 +169,30 @@ def test_numbers_keep_their_text(spark):
     assert [r.registration for r in _staged_lines(spark, ['{"registration":"%s"}' % t for t in texts])] == texts
 
 
+def test_numbers_out_of_range_or_cut_short_are_bad(spark):
+    """The values are made up for the test."""
+    good = {"152.92036": 152, "-0.9": 0, "999999999999999999.9": 10**18 - 1, "": None, "1e2": 100}
+    bad = ["1000000000000000000", "-1e18", "1e30", "x", " ", "NaN"]
+    rows = _staged_lines(spark, ['{"length":"%s"}' % v for v in [*good, *bad]])
+    assert [(r.length, r._reason) for r in rows[: len(good)]] == [(v, None) for v in good.values()]
+    assert [r._reason for r in rows[len(good) :]] == ["bad value for length"] * len(bad)
+    whole = {"7": 7, "-7": -7, "": None}
+    rows = _staged_lines(spark, ['{"status":"%s"}' % v for v in [*whole, "7.0", "2147483648", " 7", "x"]])
+    assert [(r.status, r._reason) for r in rows[:3]] == [(v, None) for v in whole.values()]
+    assert [r._reason for r in rows[3:]] == ["bad value for status"] * 4
+
+
+def test_each_decimal_is_converted_once_to_judge_and_once_to_keep_it(spark):
+    lines = spark.createDataFrame([("f", 1, LOG_LINES[0])], "src_file string, line_no int, line string")
+    parsed = json_load.parse_lines_by_paths(lines, schemas.STG_EVENTS, [f"$['{k}']" for k in schemas.EVENT_JSON_KEYS])
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("length as decimal(38,18))") == 2
+
+
 def test_documents_of_several_objects(spark):
     bodies = {
         '{"title":"a} {b"}{"title":"c"}': ["a} {b", "c"], '{"title":"a"}\n\n{"title":"b"}\n': ["a", "b"], '{"title":"}{"}': ["}{"],
